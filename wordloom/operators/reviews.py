@@ -89,7 +89,13 @@ def review_polarity_union(lines: DataFrame) -> DataFrame:
 def classify_distinct_lines(lines: DataFrame) -> DataFrame:
     """Distinct values with their parse and the first reason the ingest
     rejects them ('empty', 'field_count', 'rating'), or a null reason."""
-    parsed = with_fields(review_dedup(lines))
+    return classify_values(review_dedup(lines))
+
+
+def classify_values(distinct: DataFrame) -> DataFrame:
+    """Parse already-distinct values (``value``, ``line_id``, ...) and add the
+    first reason the ingest rejects each, or a null reason."""
+    parsed = with_fields(distinct)
     reason = (
         F.when(is_blank(F.col("value")), F.lit("empty"))
         .when(F.col("n_fields") != 2, F.lit("field_count"))
@@ -98,7 +104,7 @@ def classify_distinct_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def clean_reviews(classified: DataFrame) -> DataFrame:
+def clean_reviews(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Kept rows of :func:`classify_distinct_lines` in the clean review schema."""
     return classified.where(F.col("reason").isNull()).select(
         "line_id",
@@ -106,6 +112,7 @@ def clean_reviews(classified: DataFrame) -> DataFrame:
         F.col("rating_raw").cast("double").alias("rating"),
         polarity_of(F.col("rating_raw")).alias("polarity"),
         "text",
+        *extra,
     )
 
 

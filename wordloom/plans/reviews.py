@@ -297,3 +297,29 @@ def review_text_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     preds = score_texts(read_table(spark, data_dir, "score_requests"), f, model, apply_idf=False)
     preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     return spark.read.parquet(f"{out_dir}/predictions")
+
+
+# ------------------------------------------------------------------ persisted scoring model
+
+
+def save_scoring_model(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+    """Fit on all clean reviews and persist what scoring needs: the
+    dictionary, the IDF table with N, and the model tables."""
+    f, model = fit_full_model(spark, data_dir)
+    segment.dictionary_words(read_table(spark, data_dir, "seg_dictionary")).write.mode("overwrite").parquet(
+        f"{model_dir}/dictionary")
+    f.idf.write.mode("overwrite").parquet(f"{model_dir}/idf")
+    model.classes.write.mode("overwrite").parquet(f"{model_dir}/classes")
+    model.theta.write.mode("overwrite").parquet(f"{model_dir}/theta")
+
+
+def load_scoring_model(spark: SparkSession, model_dir: str) -> tuple[ReviewFeatures, bayes.NaiveBayesModel]:
+    d = segment.load_dictionary(spark.read.parquet(f"{model_dir}/dictionary"))
+    idf = spark.read.parquet(f"{model_dir}/idf")
+    classes = spark.read.parquet(f"{model_dir}/classes")
+    n_docs = int(classes.select(F.sum("n_c")).first()[0] or 0)
+    labels = sorted(r.label for r in classes.select("label").collect())
+    model = bayes.NaiveBayesModel(classes=classes, theta=spark.read.parquet(f"{model_dir}/theta"), labels=labels)
+    empty = spark.createDataFrame([], "line_id long, label double")
+    f = ReviewFeatures(examples=empty, tf=empty, idf=idf, weights=empty, dictionary=d, n_docs=n_docs)
+    return f, model

@@ -556,3 +556,43 @@ def _v_array(model: LsaModel) -> np.ndarray:
     for r in model.v.collect():
         out[r.term_id] = r.v
     return out
+
+
+# ------------------------------------------------------------------ approximate statistics
+
+
+def _corpus_term_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _term_tables(spark, data_dir)
+    return t.term_rows.join(t.corpus.select("doc_id"), "doc_id", "left_semi")
+
+
+def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wordloom.operators import approx
+
+    return approx.approx_document_frequency(_corpus_term_rows(spark, data_dir))
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wordloom.operators import approx
+
+    return approx.approx_top_terms(_corpus_term_rows(spark, data_dir), NUM_TERMS)
+
+
+def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct-term estimates over every article record (not only current
+    revisions), per dump and overall. A record repeated word for word in a
+    later dump counts once, in the dump that first carried it."""
+    from wordloom.operators import approx
+
+    arts = _article_records(spark, data_dir)
+    first = arts.groupBy("page_id", "revision_id").agg(F.min("record_id").alias("record_id"))
+    arts = arts.join(first, ["page_id", "revision_id", "record_id"], "left_semi")
+    stop_words, lexicon = _side(spark, data_dir)
+    docs = arts.select(F.col("record_id").alias("doc_id"), "dump_name",
+                       wiki.plain_text(F.col("title"), F.col("body")).alias("text"))
+    lem = terms.lemmatize(terms.sentence_tokens(docs), lexicon, lexicon.count())
+    rows = terms.term_filter(lem, terms.stopword_table(stop_words), stop_words.count())
+    rows = rows.join(docs.select("doc_id", "dump_name"), "doc_id").select(
+        "dump_name", F.col("doc_id").alias("record_key"), "term")
+    with_empty = docs.select("dump_name", F.col("doc_id").alias("record_key"), F.lit(None).cast("string").alias("term"))
+    return approx.approx_distinct_terms(rows.unionByName(with_empty))
