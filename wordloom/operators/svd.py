@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,38 +35,34 @@ CHUNK_BYTES = 1 << 20
 # Up to this many partitions, partial products are merged on the driver
 # (at most this many n x b blocks); above it they are summed by a shuffle.
 DRIVER_MERGE_PARTITIONS = 16
-# Entries multiplied at once inside a task (bounds task memory).
-ENTRIES_PER_STEP = 1 << 18
+# Bytes of one dense block of matrix rows inside a task.
+STEP_BYTES = 1 << 26
 RANK_TOL = 1e-9
 
+log = logging.getLogger(__name__)
+
+
+def _dense_blocks(batch: pa.RecordBatch, n: int):
+    """Yield (doc_ids, dense rows) for slices of a batch of packed rows.
 
-def _row_chunks(batch: pa.RecordBatch):
-    """Yield (doc_ids, row_index, cols, vals, n_rows) for slices of a batch
-    holding at most about ``ENTRIES_PER_STEP`` entries."""
+    Rows are densified a few hundred at a time (bounded by ``STEP_BYTES``) so
+    the products run as BLAS matrix multiplications; that is far faster than
+    gathering one b-wide row per stored entry.
+    """
     ids = batch.column(batch.schema.get_field_index("term_ids"))
     ws = batch.column(batch.schema.get_field_index("weights"))
     docs = batch.column(batch.schema.get_field_index("doc_id")).to_numpy(zero_copy_only=False)
     lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    cols_all = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    vals_all = ws.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    cols = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    vals = ws.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     offsets = np.concatenate([[0], np.cumsum(lengths)])
-    start = 0
-    n = len(lengths)
-    while start < n:
-        end = start + 1
-        while end < n and offsets[end + 1] - offsets[start] <= ENTRIES_PER_STEP:
-            end += 1
-        lo, hi = offsets[start], offsets[end]
-        rows = np.repeat(np.arange(end - start), lengths[start:end])
-        yield docs[start:end], rows, cols_all[lo:hi], vals_all[lo:hi], end - start
-        start = end
-
-
-def _times(rows, cols, vals, x, n_rows):
-    """(A_chunk · x) for a chunk given in coordinate form."""
-    out = np.zeros((n_rows, x.shape[1]))
-    np.add.at(out, rows, vals[:, None] * x[cols])
-    return out
+    step = int(min(1024, max(8, STEP_BYTES // (8 * max(1, n)))))
+    for s in range(0, len(lengths), step):
+        e = min(len(lengths), s + step)
+        lo, hi = offsets[s], offsets[e]
+        block = np.zeros((e - s, n))
+        block[np.repeat(np.arange(e - s), lengths[s:e]), cols[lo:hi]] = vals[lo:hi]
+        yield docs[s:e], block
 
 
 def _gram_partials(bx, n: int, chunk_rows: int):
@@ -72,13 +70,10 @@ def _gram_partials(bx, n: int, chunk_rows: int):
         x = bx.value
         z = None
         for batch in batches:
-            for _, rows, cols, vals, n_rows in _row_chunks(batch):
-                if len(cols) == 0:
-                    continue
-                y = _times(rows, cols, vals, x, n_rows)
+            for _, a in _dense_blocks(batch, n):
                 if z is None:
                     z = np.zeros((n, x.shape[1]))
-                np.add.at(z, cols, vals[:, None] * y[rows])
+                z += a.T @ (a @ x)
         if z is None:
             return
         for c in range(0, n, chunk_rows):
@@ -114,9 +109,12 @@ def gram_product(spark: SparkSession, matrix: DataFrame, x: np.ndarray, n_partit
         if n_partitions is not None and n_partitions > DRIVER_MERGE_PARTITIONS:
             parts = parts.groupBy("chunk").applyInPandas(_sum_chunks, "chunk int, data binary")
         z = np.zeros((n, b))
-        for row in parts.toLocalIterator() if n_partitions and n_partitions > DRIVER_MERGE_PARTITIONS else parts.collect():
-            c = row.chunk * chunk_rows
-            block = np.frombuffer(row.data, dtype=np.float64).reshape(-1, b)
+        table = parts.toArrow()
+        chunks = table.column("chunk").to_pylist()
+        datas = table.column("data")
+        for i, chunk in enumerate(chunks):
+            c = chunk * chunk_rows
+            block = np.frombuffer(datas[i].as_buffer(), dtype=np.float64).reshape(-1, b)
             z[c:c + block.shape[0]] += block
         return z
     finally:
@@ -128,9 +126,8 @@ def _tsqr_partials(bv):
         v = bv.value
         blocks = []
         for batch in batches:
-            for _, rows, cols, vals, n_rows in _row_chunks(batch):
-                c = _times(rows, cols, vals, v, n_rows)
-                blocks.append(c)
+            for _, a in _dense_blocks(batch, v.shape[0]):
+                blocks.append(a @ v)
                 if sum(bl.shape[0] for bl in blocks) > 4 * v.shape[1] + 1024:
                     blocks = [np.linalg.qr(np.vstack(blocks), mode="r")]
         if blocks:
@@ -209,34 +206,37 @@ def _finish(spark, matrix, v_cand: np.ndarray, k: int, passes: int, converged: b
 
 
 def block_lanczos(spark: SparkSession, matrix: DataFrame, n: int, k: int, block: int | None = None,
-                  tol: float = 1e-10, max_passes: int = 60, seed: int = 0,
+                  tol: float = 1e-8, max_passes: int = 60, seed: int = 0,
                   n_partitions: int | None = None) -> SvdResult:
     """Top-k right singular vectors and values of A by block Krylov iteration
     on AᵀA with Rayleigh–Ritz extraction.
 
     Stops when every wanted Ritz pair has residual ``‖AᵀA·v − θ·v‖ ≤ tol·θ₁``
     or when the basis spans all of A's column space (then the result is
-    exact up to rounding).
+    exact up to rounding). The final singular values come from A itself
+    (:func:`tsqr_r`), so they are accurate well below ``tol``.
     """
     if n == 0 or k <= 0:
         return SvdResult(np.zeros(0), np.zeros((n, 0)), 0, True)
     rng = np.random.default_rng(seed)
-    b = min(n, block or max(k + 10, 16))
-    basis: list[np.ndarray] = []
-    images: list[np.ndarray] = []
+    b = min(n, block or max(2 * k, 32))
+    q = np.zeros((n, 0))
+    zall = np.zeros((n, 0))
+    t = np.zeros((0, 0))
     nxt = _orthonormal(rng.standard_normal((n, b)), [], 1e-12)
     passes = 0
     converged = False
     want = min(k, n)
+    w = np.zeros((0, 0))
     while True:
         z = gram_product(spark, matrix, nxt, n_partitions)
         passes += 1
-        basis.append(nxt)
-        images.append(z)
-        q = np.hstack(basis)
-        zall = np.hstack(images)
-        t = q.T @ zall
-        t = (t + t.T) / 2
+        # Extend the projected matrix T = Qᵀ·AᵀA·Q by the new block only.
+        cross = q.T @ z
+        corner = nxt.T @ z
+        t = np.block([[t, cross], [cross.T, (corner + corner.T) / 2]])
+        q = np.hstack([q, nxt])
+        zall = np.hstack([zall, z])
         theta, w = np.linalg.eigh(t)
         order = np.argsort(theta)[::-1]
         theta, w = theta[order], w[:, order]
@@ -245,16 +245,17 @@ def block_lanczos(spark: SparkSession, matrix: DataFrame, n: int, k: int, block:
             converged = True
             break
         m = min(want, q.shape[1])
-        ritz = q @ w[:, :m]
-        resid = np.linalg.norm(zall @ w[:, :m] - ritz * theta[:m], axis=0)
+        resid = np.linalg.norm(zall @ w[:, :m] - (q @ w[:, :m]) * theta[:m], axis=0)
         significant = theta[:m] > RANK_TOL**2 * top
+        log.info("svd pass %d: basis %d, worst residual %.3g", passes, q.shape[1],
+                 float(np.max(resid[significant]) / top) if np.any(significant) else 0.0)
         if q.shape[1] >= want and np.all(resid[significant] <= tol * top):
             converged = True
             break
         if q.shape[1] >= n or passes >= max_passes:
             converged = q.shape[1] >= n
             break
-        nxt = _orthonormal(z, basis, 1e-10 * np.sqrt(top))
+        nxt = _orthonormal(z, [q], 1e-10 * np.sqrt(top))
         if nxt.shape[1] == 0:
             converged = True
             break
@@ -286,18 +287,13 @@ def _u_rows(bv, bs):
         v = bv.value
         s = bs.value
         inv = np.where(s > 0, 1.0 / np.where(s > 0, s, 1.0), 0.0)
+        k = v.shape[1]
         for batch in batches:
-            out_ids, out_vecs = [], []
-            for docs, rows, cols, vals, n_rows in _row_chunks(batch):
-                us = _times(rows, cols, vals, v, n_rows) if len(cols) else np.zeros((n_rows, v.shape[1]))
-                out_ids.append(docs)
-                out_vecs.append(us * inv)
-            if out_ids:
-                ids = np.concatenate(out_ids)
-                vecs = np.vstack(out_vecs)
-                arr = pa.FixedSizeListArray.from_arrays(pa.array(vecs.ravel()), v.shape[1]) if v.shape[1] else None
-                col = pa.array([list(r) for r in vecs], type=pa.list_(pa.float64())) if arr is None else arr.cast(pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([pa.array(ids, type=pa.int64()), col], names=["doc_id", "u"])
+            for docs, a in _dense_blocks(batch, v.shape[0]):
+                u = (a @ v) * inv
+                offsets = pa.array(np.arange(len(docs) + 1, dtype=np.int32) * k)
+                col = pa.ListArray.from_arrays(offsets, pa.array(u.ravel(), type=pa.float64()))
+                yield pa.RecordBatch.from_arrays([pa.array(docs, type=pa.int64()), col], names=["doc_id", "u"])
 
     return run
 

@@ -33,18 +33,27 @@ INTEGER = "^[+-]?[0-9]+$"
 WS = "[ \\t\\n\\r]"
 
 
+def _trim_ws(c: Column) -> Column:
+    return F.trim(c, F.lit(" \t\n\r"))
+
+
 def _int_field(c: Column) -> Column:
-    t = F.regexp_replace(c, "^" + WS + "+|" + WS + "+$", "")
+    t = _trim_ws(c)
     return F.when(t.rlike(INTEGER), t.try_cast("long"))
 
 
+def _occurrences(s: Column, literal: str) -> Column:
+    return (F.length(s) - F.length(F.replace(s, F.lit(literal), F.lit("")))) / len(literal)
+
+
 def _single_page_element(xml: Column) -> Column:
     """The trimmed text is one element named page: it opens with the only
-    ``<page`` start tag and closes with the only ``</page>`` end tag."""
-    t = F.regexp_replace(xml, "^" + WS + "+|" + WS + "+$", "")
-    opens = F.size(F.split(t, "<page[ \\t\\r\\n/>]")) - 1
-    closes = F.size(F.split(t, "</page" + WS + "*>")) - 1
-    return t.rlike("^<page(" + WS + "[^<>]*)?>") & t.rlike("</page" + WS + "*>$") & (opens == 1) & (closes == 1)
+    ``<page`` start tag and closes with the only ``</page>`` end tag.
+    Literal searches keep this linear in the record size."""
+    t = _trim_ws(xml)
+    head = F.substring(t, 1, 6)
+    opens_page = (head == "<page>") | ((F.substring(t, 1, 5) == "<page") & F.substring(t, 6, 1).isin(" ", "\t", "\n", "\r"))
+    return opens_page & t.endswith(F.lit("</page>")) & (_occurrences(t, "<page") == 1) & (_occurrences(t, "</page>") == 1)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
