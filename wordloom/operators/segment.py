@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import ASCII_WS, HAN_OR_LATIN_RUN
 
 # Dictionaries up to this many words are inlined as hash sets in the plan.
-MAX_INLINE_WORDS = 2_000_000
+MAX_INLINE_WORDS = 500_000
 
 
 @dataclass(frozen=True)

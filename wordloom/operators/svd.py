@@ -24,6 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import logging
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -156,21 +157,15 @@ def tsqr_r(spark: SparkSession, matrix: DataFrame, v: np.ndarray) -> np.ndarray:
 
 
 def _orthonormal(block: np.ndarray, basis: list[np.ndarray], drop_tol: float) -> np.ndarray:
-    """Orthonormalise ``block`` against ``basis`` (twice) and itself, dropping
-    directions already spanned."""
+    """Orthonormalise ``block`` against ``basis`` and itself (classical
+    Gram–Schmidt applied twice, then QR), dropping directions already spanned."""
     for _ in range(2):
         for q in basis:
             block = block - q @ (q.T @ block)
     if block.shape[1] == 0:
         return block
     qm, r = np.linalg.qr(block)
-    keep = np.abs(np.diag(r)) > drop_tol
-    qm = qm[:, keep]
-    for q in basis:
-        qm = qm - q @ (q.T @ qm)
-    if qm.shape[1]:
-        qm, _ = np.linalg.qr(qm)
-    return qm
+    return qm[:, np.abs(np.diag(r)) > drop_tol]
 
 
 @dataclass
@@ -229,7 +224,9 @@ def block_lanczos(spark: SparkSession, matrix: DataFrame, n: int, k: int, block:
     want = min(k, n)
     w = np.zeros((0, 0))
     while True:
+        t0 = time.time()
         z = gram_product(spark, matrix, nxt, n_partitions)
+        t1 = time.time()
         passes += 1
         # Extend the projected matrix T = Qᵀ·AᵀA·Q by the new block only.
         cross = q.T @ z
@@ -247,8 +244,8 @@ def block_lanczos(spark: SparkSession, matrix: DataFrame, n: int, k: int, block:
         m = min(want, q.shape[1])
         resid = np.linalg.norm(zall @ w[:, :m] - (q @ w[:, :m]) * theta[:m], axis=0)
         significant = theta[:m] > RANK_TOL**2 * top
-        log.info("svd pass %d: basis %d, worst residual %.3g", passes, q.shape[1],
-                 float(np.max(resid[significant]) / top) if np.any(significant) else 0.0)
+        log.info("svd pass %d: basis %d, worst residual %.3g (pass %.1fs, driver %.1fs)", passes, q.shape[1],
+                 float(np.max(resid[significant]) / top) if np.any(significant) else 0.0, t1 - t0, time.time() - t1)
         if q.shape[1] >= want and np.all(resid[significant] <= tol * top):
             converged = True
             break

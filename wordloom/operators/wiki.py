@@ -87,7 +87,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         *[c for c in records.columns if c != "page_xml"],
         reason.alias("reason"),
         page_id.alias("page_id"),
-        ns.cast("int").alias("ns"),
+        ns.try_cast("int").alias("ns"),
         F.col("p.title").alias("title"),
         F.col("p.redirect._title").alias("redirect_title"),
         revision_id.alias("revision_id"),
@@ -153,18 +153,19 @@ def _strip_templates(s: Column) -> Column:
 
 
 def _unescape_numeric(s: Column) -> Column:
+    """Replace numeric character references by their characters; a
+    reference to no valid code point is left as it is."""
     parts = F.split(s, NUMERIC_REF, -1)
     codes = F.regexp_extract_all(s, F.lit(NUMERIC_REF), 1)
-    chars = F.transform(
-        codes,
-        lambda c: F.decode(
-            F.unhex(F.lpad(F.hex(
-                F.when(c.startswith("x") | c.startswith("X"), F.conv(F.substring(c, 2, 10), 16, 10).cast("long"))
-                .otherwise(c.cast("long"))
-            ), 8, "0")),
-            "UTF-32",
-        ),
-    )
+
+    def char(c: Column) -> Column:
+        code = F.when(c.startswith("x") | c.startswith("X"), F.conv(F.substring(c, 2, 10), 16, 10).cast("long")).otherwise(
+            c.cast("long"))
+        valid = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(
+            F.concat(F.lit("&#"), c, F.lit(";")))
+
+    chars = F.transform(codes, char)
     joined = F.array_join(F.zip_with(parts, F.concat(chars, F.array(F.lit(""))), lambda p, c: F.concat(p, c)), "")
     return F.when(s.contains("&#"), joined).otherwise(s)
 

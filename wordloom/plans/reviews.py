@@ -126,21 +126,28 @@ class ReviewFeatures:
 
 
 def review_features(spark: SparkSession, clean: DataFrame, seg_dictionary: DataFrame,
-                    label_col: str = "rating", num_features: int = features.NUM_FEATURES) -> ReviewFeatures:
+                    label_col: str = "rating", num_features: int = features.NUM_FEATURES,
+                    out_dir: str | None = None) -> ReviewFeatures:
     """Segment, hash and IDF-weight the clean reviews.
 
     IDF is fitted over all kept reviews. N counts every review, including
-    those without words.
+    those without words. The bucket counts are written once below ``out_dir``
+    and every later stage (IDF, training, evaluation) reads them back.
     """
+    out_dir = out_dir or new_output_dir(spark, "review-features")
     d = segment.load_dictionary(seg_dictionary)
     examples = clean.select("line_id", F.col(label_col).cast("double").alias("label"), "text")
     words = segment.segment_words(examples, d, keep=("label",))
-    tf = features.hashing_tf(words, keep=("label",), num_features=num_features)
-    n_docs = clean.count()
+    features.hashing_tf(words, keep=("label",), num_features=num_features).write.mode("overwrite").parquet(
+        f"{out_dir}/tf")
+    tf = spark.read.parquet(f"{out_dir}/tf")
+    examples.select("line_id", "label").write.mode("overwrite").parquet(f"{out_dir}/examples")
+    examples = spark.read.parquet(f"{out_dir}/examples")
+    n_docs = examples.count()
     idf = features.bucket_idf(tf, F.lit(n_docs))
     weights = features.tfidf_weights(tf, idf, bounded_rows=num_features).where(F.col("weight") != 0)
     return ReviewFeatures(
-        examples=examples.select("line_id", "label"), tf=tf, idf=idf,
+        examples=examples, tf=tf, idf=idf,
         weights=weights.select("line_id", "label", "bucket", "weight"), dictionary=d, n_docs=n_docs,
     )
 
@@ -323,3 +330,55 @@ def load_scoring_model(spark: SparkSession, model_dir: str) -> tuple[ReviewFeatu
     empty = spark.createDataFrame([], "line_id long, label double")
     f = ReviewFeatures(examples=empty, tf=empty, idf=idf, weights=empty, dictionary=d, n_docs=n_docs)
     return f, model
+
+
+# ------------------------------------------------------------------ SQL statements of the review rules
+# DuckDB statements over a view named review_lines; tests compare the jobs
+# above with them.
+
+_SPLIT_SQL = """
+    d AS (SELECT value, min(line_id) AS line_id, count(*) AS copies FROM review_lines GROUP BY value),
+    p AS (SELECT line_id, value, copies, regexp_split_to_array(value, '[ \\t\\n\\x0B\\f\\r]+') AS parts FROM d),
+    f AS (SELECT line_id, value, copies, parts,
+                 CASE WHEN value = '' THEN 1
+                      WHEN regexp_full_match(value, '[ \\t\\n\\x0B\\f\\r]+') THEN 0
+                      WHEN regexp_matches(value, '[ \\t\\n\\x0B\\f\\r]$') THEN len(parts) - 1
+                      ELSE len(parts) END AS n
+          FROM p)"""
+
+REVIEW_SCAN_SQL = "SELECT line_id, source_file, line_no, value FROM review_lines"
+
+DISTINCT_LINES_SQL = "SELECT value, min(line_id) AS line_id, count(*) AS copies FROM review_lines GROUP BY value"
+
+DUPLICATE_LINES_SQL = """
+SELECT value, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id,
+       count(DISTINCT source_file) AS n_files
+FROM review_lines GROUP BY value HAVING count(*) >= 2"""
+
+CLEAN_REVIEWS_SQL = f"""
+WITH {_SPLIT_SQL}
+SELECT line_id, parts[1] AS rating_raw, CAST(parts[1] AS DOUBLE) AS rating,
+       CASE WHEN parts[1] = '5' THEN 'positive' ELSE 'negative' END AS polarity, parts[2] AS text
+FROM f WHERE n = 2 AND parts[1] IN ('1', '2', '3', '5')"""
+
+POSITIVE_REVIEWS_SQL = f"""
+WITH {_SPLIT_SQL}
+SELECT line_id, parts[1] AS rating_raw, parts[2] AS text FROM f WHERE n = 2 AND parts[1] = '5'"""
+
+POLARITY_UNION_SQL = f"""
+WITH {_SPLIT_SQL}
+SELECT line_id, parts[1] AS rating_raw,
+       CASE WHEN parts[1] = '5' THEN 'positive' ELSE 'negative' END AS polarity, parts[2] AS text
+FROM f WHERE n = 2 AND parts[1] IN ('1', '2', '3', '5')"""
+
+REJECTED_LINES_SQL = f"""
+WITH {_SPLIT_SQL}
+SELECT line_id, value,
+       CASE WHEN regexp_full_match(value, '[ \\t\\n\\x0B\\f\\r]*') THEN 'empty'
+            WHEN n <> 2 THEN 'field_count' ELSE 'rating' END AS reason
+FROM f WHERE NOT (n = 2 AND parts[1] IN ('1', '2', '3', '5'))"""
+
+PREVIEW_SQL = f"""
+WITH {_SPLIT_SQL}, c AS (SELECT line_id, parts[1] AS rating_raw, parts[2] AS text
+                          FROM f WHERE n = 2 AND parts[1] IN ('1', '2', '3', '5'))
+SELECT line_id, rating_raw, text, (SELECT count(*) FROM c) AS n_rows FROM c ORDER BY line_id LIMIT 10"""

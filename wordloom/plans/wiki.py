@@ -110,7 +110,10 @@ def upsert_dumps(spark: SparkSession, records: DataFrame, out_dir: str, one_by_o
     """
     pages = wiki.valid_pages(wiki.parse_records(records))
     if one_by_one:
-        dumps = [r.dump_name for r in records.select("dump_name").distinct().collect()]
+        # Parse once; each dump's merge then reads only its own records.
+        pages.write.mode("overwrite").parquet(f"{out_dir}/valid_pages")
+        pages = spark.read.parquet(f"{out_dir}/valid_pages")
+        dumps = [r.dump_name for r in pages.select("dump_name").distinct().collect()]
         dumps.sort(key=lambda d: (wiki_dump_date(d), d))
         state = None
         for i, d in enumerate(dumps):
@@ -596,3 +599,10 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         "dump_name", F.col("doc_id").alias("record_key"), "term")
     with_empty = docs.select("dump_name", F.col("doc_id").alias("record_key"), F.lit(None).cast("string").alias("term"))
     return approx.approx_distinct_terms(rows.unionByName(with_empty))
+
+
+# DuckDB statement over a view named stop_words; tests compare
+# :func:`stopword_table` with it.
+STOPWORD_TABLE_SQL = """
+SELECT DISTINCT regexp_replace(word, '^\\s+|\\s+$', '', 'g') AS word FROM stop_words
+WHERE regexp_replace(word, '^\\s+|\\s+$', '', 'g') <> ''"""

@@ -49,6 +49,11 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
     )
 
 
+def utc_hour(ts):
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def read_lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -113,7 +118,7 @@ def review_stream_rating_counts(spark: SparkSession, source_dir: str, out_dir: s
     def sink(batch: DataFrame, batch_id: int) -> None:
         kept = reviews.clean_reviews(reviews.classify_values(batch), extra=("collected_at",))
         kept.where(F.col("collected_at").isNotNull()).groupBy(
-            F.date_trunc("hour", F.col("collected_at")).alias("window_start"), "rating_raw"
+            utc_hour(F.col("collected_at")).alias("window_start"), "rating_raw"
         ).agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
     q = (
