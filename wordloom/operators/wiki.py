@@ -63,8 +63,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     or 'bad_number' (the first that applies), else null. Identical records
     get identical verdicts, since the verdict depends on the text alone.
     """
+    # The parse is produced by a one-element generator so that filters on its
+    # fields are not pushed below it, which would repeat the parse per field.
     p = F.from_xml(F.col("page_xml"), PAGE_SCHEMA, XML_OPTIONS)
-    df = records.withColumn("p", p)
+    df = records.select("*", F.explode(F.array(p)).alias("p"))
     rev = F.col("p.revision")
     well_formed = (
         F.col("p").isNotNull() & F.col("p._corrupt_record").isNull() & _single_page_element(F.col("page_xml"))
