@@ -606,3 +606,12 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 STOPWORD_TABLE_SQL = """
 SELECT DISTINCT regexp_replace(word, '^\\s+|\\s+$', '', 'g') AS word FROM stop_words
 WHERE regexp_replace(word, '^\\s+|\\s+$', '', 'g') <> ''"""
+
+
+def approx_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About ten nearest documents per corpus document in concept space."""
+    from wordloom.operators import approx
+
+    model = build_model(spark, data_dir)
+    units = search_model(spark, model).doc_units
+    return approx.similar_documents(spark, units, m=10)
