@@ -108,7 +108,14 @@ def gram_product(spark: SparkSession, matrix: DataFrame, x: np.ndarray, n_partit
             _gram_partials(bx, n, chunk_rows), "chunk int, data binary"
         )
         if n_partitions is not None and n_partitions > DRIVER_MERGE_PARTITIONS:
-            parts = parts.groupBy("chunk").applyInPandas(_sum_chunks, "chunk int, data binary")
+            # Two-level sum: first within groups of about √P tasks, then
+            # across groups, so no group ever holds more than √P chunks.
+            fan = max(2, int(np.ceil(np.sqrt(n_partitions))))
+            parts = (
+                parts.withColumn("g", F.spark_partition_id() % fan)
+                .groupBy("chunk", "g").applyInPandas(_sum_chunks, "chunk int, data binary")
+                .groupBy("chunk").applyInPandas(_sum_chunks, "chunk int, data binary")
+            )
         z = np.zeros((n, b))
         table = parts.toArrow()
         chunks = table.column("chunk").to_pylist()
