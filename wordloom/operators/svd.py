@@ -148,13 +148,29 @@ def _tsqr_partials(bv):
     return run
 
 
-def tsqr_r(spark: SparkSession, matrix: DataFrame, v: np.ndarray) -> np.ndarray:
+def _stack_r(k: int):
+    def run(pdf):
+        import pandas as pd
+
+        blocks = [np.frombuffer(b, dtype=np.float64).reshape(int(n), k) for n, b in zip(pdf["rows"], pdf["data"])]
+        r = np.linalg.qr(np.vstack(blocks), mode="r")
+        return pd.DataFrame({"rows": [r.shape[0]], "data": [np.ascontiguousarray(r).tobytes()]})
+
+    return run
+
+
+def tsqr_r(spark: SparkSession, matrix: DataFrame, v: np.ndarray, n_partitions: int | None = None) -> np.ndarray:
     """R factor of ``A·v`` by tall-skinny QR: each task reduces its rows to
-    a k x k triangle and the driver stacks the (partition-count many) triangles."""
+    a k x k triangle; with many tasks the triangles are first combined in
+    groups of about √P, and the driver stacks what remains."""
     k = v.shape[1]
     bv = spark.sparkContext.broadcast(np.ascontiguousarray(v))
     try:
         parts = matrix.select("doc_id", "term_ids", "weights").mapInArrow(_tsqr_partials(bv), "rows int, data binary")
+        if n_partitions is not None and n_partitions > DRIVER_MERGE_PARTITIONS:
+            fan = max(2, int(np.ceil(np.sqrt(n_partitions))))
+            parts = parts.withColumn("g", F.spark_partition_id() % fan).groupBy("g").applyInPandas(
+                _stack_r(k), "rows int, data binary")
         stack = [np.frombuffer(r.data, dtype=np.float64).reshape(r.rows, k) for r in parts.toLocalIterator()]
     finally:
         bv.unpersist()
@@ -190,12 +206,13 @@ def _fix_signs(v: np.ndarray) -> np.ndarray:
     return v * signs
 
 
-def _finish(spark, matrix, v_cand: np.ndarray, k: int, passes: int, converged: bool) -> SvdResult:
+def _finish(spark, matrix, v_cand: np.ndarray, k: int, passes: int, converged: bool,
+            n_partitions: int | None = None) -> SvdResult:
     """Singular values from the R factor of A·V (accurate down to zero), the
     rank cut, and the sign rule."""
     if v_cand.shape[1] == 0:
         return SvdResult(np.zeros(0), np.zeros((v_cand.shape[0], 0)), passes, converged)
-    r = tsqr_r(spark, matrix, v_cand)
+    r = tsqr_r(spark, matrix, v_cand, n_partitions)
     if r.shape[0] < v_cand.shape[1]:
         r = np.vstack([r, np.zeros((v_cand.shape[1] - r.shape[0], v_cand.shape[1]))])
     _, s, wt = np.linalg.svd(r)
@@ -264,7 +281,7 @@ def block_lanczos(spark: SparkSession, matrix: DataFrame, n: int, k: int, block:
             converged = True
             break
     m = min(want, q.shape[1])
-    return _finish(spark, matrix, q @ w[:, :m], k, passes, converged)
+    return _finish(spark, matrix, q @ w[:, :m], k, passes, converged, n_partitions)
 
 
 def randomized_svd(spark: SparkSession, matrix: DataFrame, n: int, k: int, oversample: int = 20,
@@ -283,7 +300,7 @@ def randomized_svd(spark: SparkSession, matrix: DataFrame, n: int, k: int, overs
         q = _orthonormal(z, [], 1e-12 * max(1.0, float(np.abs(z).max())))
         if q.shape[1] == 0:
             break
-    return _finish(spark, matrix, q, k, passes, False)
+    return _finish(spark, matrix, q, k, passes, False, n_partitions)
 
 
 def _u_rows(bv, bs):
