@@ -29,12 +29,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and checkpoints below it, so that every executor
-    and a restarted driver can read them. It must be set by the caller.
+    and a restarted driver can read them. On a cluster it must be set by the
+    caller. A local-mode session (one machine) without one gets a fresh
+    temporary folder, set as its checkpoint folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = sc.getConf().get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for their tables"
