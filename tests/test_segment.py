@@ -55,3 +55,19 @@ def test_hash_buckets(spark):
     df = spark.createDataFrame([("abcd",), ("hello",), ("电影",)], "w string")
     got = [r.b for r in df.select(bucket_of(df.w, 1 << 20).alias("b")).collect()]
     assert got == [58828, 165160, 149849]
+
+
+def test_join_path_matches_inline(spark):
+    rng = random.Random(3)
+    alphabet = "甲乙丙丁戊己庚辛"
+    words = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(2, 6))) for _ in range(80)})
+    dict_df = spark.createDataFrame([(w,) for w in words] + [("ab",)], "word string")
+    texts = spark.createDataFrame(
+        [(i, "".join(rng.choice(alphabet + "，x1") for _ in range(rng.randint(0, 40)))) for i in range(150)]
+        + [(999, None)], "line_id long, text string")
+    inline = segment.load_dictionary(dict_df)
+    joined = segment.load_dictionary(dict_df, max_words=10)
+    assert joined.table is not None and inline.table is None
+    a = sorted(tuple(r) for r in segment.segment_words(texts, inline).collect())
+    b = sorted(tuple(r) for r in segment.segment_words(texts, joined).collect())
+    assert a == b

@@ -10,7 +10,8 @@ The whole segmentation is one column expression: the dictionary becomes
 per-length ``IN`` sets (hash sets inside the JVM), the longest match at each
 position is an array ``transform`` and the greedy walk is an ``aggregate``.
 No shuffle, no Python on the row path. The dictionary is a fixed side table;
-its size is checked before it is inlined into the plan.
+its size is checked before it is inlined into the plan, and a larger one is
+matched through a join instead.
 """
 
 from __future__ import annotations
@@ -28,13 +29,16 @@ MAX_INLINE_WORDS = 500_000
 
 @dataclass(frozen=True)
 class SegDictionary:
-    """Dictionary words grouped by length (in code points)."""
+    """Dictionary words grouped by length (in code points), or, for a
+    dictionary too large to inline, the distributed word table."""
 
     by_length: dict[int, list[str]]
+    table: DataFrame | None = None
+    longest: int = 1
 
     @property
     def max_len(self) -> int:
-        return max(self.by_length, default=1)
+        return max(self.by_length, default=self.longest)
 
     @property
     def size(self) -> int:
@@ -56,9 +60,8 @@ def load_dictionary(seg_dictionary: DataFrame, max_words: int = MAX_INLINE_WORDS
     words = dictionary_words(seg_dictionary).withColumn("len", F.length("word"))
     n = words.count()
     if n > max_words:
-        raise ValueError(
-            f"segmentation dictionary has {n} words, above the inline limit {max_words}"
-        )
+        longest = words.agg(F.max("len")).first()[0] or 1
+        return SegDictionary({}, table=words.where(F.col("len") >= 2), longest=int(longest))
     by_length: dict[int, list[str]] = {}
     for row in words.collect():
         if row.len >= 2:
@@ -99,12 +102,17 @@ def segment_sql(text_sql: str, d: SegDictionary) -> str:
         f"'run', r, 'latin', r RLIKE '^[A-Za-z0-9]', "
         f"'lens', CASE WHEN r RLIKE '^[A-Za-z0-9]' THEN NULL ELSE {_longest_match_sql('r', d)} END))"
     )
-    walk = (
-        "aggregate(sequence(1, length(x.run)), named_struct('nxt', 1, 'out', CAST(array() AS array<string>)), "
-        "(acc, j) -> IF(j = acc.nxt, named_struct('nxt', j + element_at(x.lens, j), "
-        "'out', concat(acc.out, array(substring(x.run, j, element_at(x.lens, j))))), acc), acc -> acc.out)"
+    return f"flatten(transform({info}, x -> IF(x.latin, array(lower(x.run)), {_walk_sql('x.run', 'x.lens')})))"
+
+
+def _walk_sql(run: str, lens: str) -> str:
+    """SQL for the greedy left-to-right walk over a Han run given the
+    longest-match length at each position."""
+    return (
+        f"aggregate(sequence(1, length({run})), named_struct('nxt', 1, 'out', CAST(array() AS array<string>)), "
+        f"(acc, j) -> IF(j = acc.nxt, named_struct('nxt', j + element_at({lens}, j), "
+        f"'out', concat(acc.out, array(substring({run}, j, element_at({lens}, j))))), acc), acc -> acc.out)"
     )
-    return f"flatten(transform({info}, x -> IF(x.latin, array(lower(x.run)), {walk})))"
 
 
 def segment_column(text_col: str, d: SegDictionary) -> Column:
@@ -112,9 +120,45 @@ def segment_column(text_col: str, d: SegDictionary) -> Column:
     return F.expr(segment_sql(f"`{text_col}`", d))
 
 
+def _segment_by_join(texts: DataFrame, d: SegDictionary, id_col: str, text_col: str,
+                     keep: tuple[str, ...]) -> DataFrame:
+    """Segmentation for a dictionary too large to inline: every candidate
+    substring (position x length up to the longest word) is matched against
+    the word table by a join the planner sizes itself, and the longest match
+    per position is fed to the same greedy walk."""
+    runs = texts.select(
+        id_col, *keep,
+        F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(HAN_OR_LATIN_RUN), 1)).alias("run_idx", "run"),
+    )
+    han = runs.where(~F.col("run").rlike("^[A-Za-z0-9]"))
+    pos = han.select(id_col, "run_idx", "run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("i"))
+    room = F.least(F.lit(d.max_len), F.length("run") - F.col("i") + 1)
+    cand = pos.select(
+        id_col, "run_idx", "run", "i",
+        F.explode(F.when(room >= 2, F.sequence(F.lit(2), room)).otherwise(F.array().cast("array<int>"))).alias("len"),
+    ).select(id_col, "run_idx", "i", "len", F.col("run").substr(F.col("i"), F.col("len")).alias("word"))
+    matched = cand.join(d.table.select("word"), "word").groupBy(id_col, "run_idx", "i").agg(F.max("len").alias("len"))
+    longest = matched.groupBy(id_col, "run_idx").agg(
+        F.map_from_entries(F.collect_list(F.struct("i", "len"))).alias("m"))
+    han_words = han.join(longest, [id_col, "run_idx"], "left").select(
+        id_col, *keep, "run_idx",
+        F.expr(_walk_sql("run", "transform(sequence(1, length(run)), i -> coalesce(try_element_at(m, i), 1))"))
+        .alias("words"),
+    )
+    latin_words = runs.where(F.col("run").rlike("^[A-Za-z0-9]")).select(
+        id_col, *keep, "run_idx", F.array(F.lower("run")).alias("words"))
+    per_text = han_words.unionByName(latin_words).groupBy(id_col, *keep).agg(
+        F.array_sort(F.collect_list(F.struct("run_idx", "words"))).alias("runs"))
+    return per_text.select(
+        id_col, *keep, F.posexplode(F.flatten(F.transform("runs", lambda r: r["words"]))).alias("pos", "word")
+    ).select(id_col, *keep, F.col("pos").cast("int").alias("pos"), "word")
+
+
 def segment_words(texts: DataFrame, d: SegDictionary, id_col: str = "line_id", text_col: str = "text",
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word: id, 0-based position within the text and word."""
+    if d.table is not None:
+        return _segment_by_join(texts, d, id_col, text_col, keep)
     return texts.select(
         id_col, *keep, F.posexplode(segment_column(text_col, d)).alias("pos", "word")
     ).select(id_col, *keep, F.col("pos").cast("int").alias("pos"), "word")
