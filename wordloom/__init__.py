@@ -20,7 +20,7 @@ def _ship_by_value() -> None:
     batch operators) run on executors that do not have it installed."""
     try:
         from pyspark import cloudpickle
-    except ImportError:  # pragma: no cover - pyspark without its bundled pickler
+    except ImportError:
         return
     import sys
 
