@@ -95,3 +95,18 @@ def test_svd_matches_numpy_truncated(spark):
     assert np.allclose(um.T @ um, np.eye(7), atol=1e-8)
     idx = np.argmax(np.abs(res.v), axis=0)
     assert np.all(res.v[idx, np.arange(7)] > 0)
+
+
+def test_svd_rank_deficient_wide_block(spark):
+    from wordloom.operators import svd
+
+    rng = np.random.default_rng(9)
+    base = (rng.random((12, 60)) < 0.3) * rng.random((12, 60))
+    a = np.vstack([base, base[:6] * 2.0, np.zeros((3, 60))])  # rank 12, with zero rows
+    rows = [(i, [int(j) for j in np.flatnonzero(a[i])], [float(v) for v in a[i][a[i] > 0]]) for i in range(len(a))]
+    packed = spark.createDataFrame(rows, "doc_id long, term_ids array<int>, weights array<double>").repartition(3)
+    res = svd.block_lanczos(spark, packed, 60, 20, block=9)
+    s = np.linalg.svd(a, compute_uv=False)
+    assert len(res.sigma) == 12
+    assert np.allclose(res.sigma, s[:12], rtol=1e-9)
+    assert res.converged

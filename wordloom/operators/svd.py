@@ -180,15 +180,22 @@ def tsqr_r(spark: SparkSession, matrix: DataFrame, v: np.ndarray, n_partitions:
 
 
 def _orthonormal(block: np.ndarray, basis: list[np.ndarray], drop_tol: float) -> np.ndarray:
-    """Orthonormalise ``block`` against ``basis`` and itself (classical
-    Gram–Schmidt applied twice, then QR), dropping directions already spanned."""
+    """Orthonormalise ``block`` against ``basis`` (classical Gram–Schmidt
+    applied twice) and itself, dropping directions already spanned; the kept
+    directions are projected once more and re-orthonormalised, so the basis
+    stays orthogonal to rounding even when most of the block cancels."""
     for _ in range(2):
         for q in basis:
             block = block - q @ (q.T @ block)
     if block.shape[1] == 0:
         return block
     qm, r = np.linalg.qr(block)
-    return qm[:, np.abs(np.diag(r)) > drop_tol]
+    qm = qm[:, np.abs(np.diag(r)) > drop_tol]
+    if qm.shape[1] and basis:
+        for q in basis:
+            qm = qm - q @ (q.T @ qm)
+        qm, _ = np.linalg.qr(qm)
+    return qm
 
 
 @dataclass
