@@ -67,13 +67,15 @@ def lexicon_map(lexicon: DataFrame) -> DataFrame:
 def lemmatize(tokens: DataFrame, lexicon: DataFrame, lexicon_rows: int, id_col: str = "doc_id") -> DataFrame:
     """Replace each token by the lexicon lemma of the exact form, else of the
     lower-cased form, else by the lower-cased token."""
-    lex = lexicon_map(lexicon)
-    exact = maybe_broadcast(lex.select(F.col("form").alias("_f1"), F.col("lemma").alias("_l1")), lexicon_rows)
-    lowered = maybe_broadcast(lex.select(F.col("form").alias("_f2"), F.col("lemma").alias("_l2")), lexicon_rows)
-    t = tokens.withColumn("_lower", F.lower(F.col("token")))
-    joined = t.join(exact, F.col("token") == F.col("_f1"), "left").join(lowered, F.col("_lower") == F.col("_f2"), "left")
+    # Both lookups join the same broadcast plan, which Spark may reuse.
+    lex = maybe_broadcast(lexicon_map(lexicon), lexicon_rows)
+    exact, lowered = lex.alias("exact"), lex.alias("lowered")
+    t = tokens.withColumn("_lower", F.lower(F.col("token"))).alias("t")
+    joined = t.join(exact, F.col("t.token") == F.col("exact.form"), "left").join(
+        lowered, F.col("t._lower") == F.col("lowered.form"), "left")
     return joined.select(
-        id_col, "token_no", F.coalesce(F.col("_l1"), F.col("_l2"), F.col("_lower")).alias("lemma")
+        F.col(f"t.{id_col}").alias(id_col), F.col("t.token_no").alias("token_no"),
+        F.coalesce(F.col("exact.lemma"), F.col("lowered.lemma"), F.col("t._lower")).alias("lemma"),
     )
 
 
