@@ -16,6 +16,9 @@ CASES = [
     (R.review_rejects, R.REJECTED_LINES_SQL),
     (R.corpus_preview, R.PREVIEW_SQL),
     (W.stopword_table, W.STOPWORD_TABLE_SQL),
+    (R.review_parse, R.PARSED_LINES_SQL),
+    (R.review_rating_profile, R.RATING_PROFILE_SQL),
+    (R.train_test_assignment, R.TRAIN_TEST_SPLIT_SQL),
 ]
 
 

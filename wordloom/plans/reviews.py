@@ -382,3 +382,35 @@ PREVIEW_SQL = f"""
 WITH {_SPLIT_SQL}, c AS (SELECT line_id, parts[1] AS rating_raw, parts[2] AS text
                           FROM f WHERE n = 2 AND parts[1] IN ('1', '2', '3', '5'))
 SELECT line_id, rating_raw, text, (SELECT count(*) FROM c) AS n_rows FROM c ORDER BY line_id LIMIT 10"""
+
+PARSED_LINES_SQL = """
+WITH p AS (SELECT line_id, value, regexp_split_to_array(value, '[ \\t\\n\\x0B\\f\\r]+') AS parts FROM review_lines),
+f AS (SELECT line_id, value, parts,
+             CASE WHEN value = '' THEN 1
+                  WHEN regexp_full_match(value, '[ \\t\\n\\x0B\\f\\r]+') THEN 0
+                  WHEN regexp_matches(value, '[ \\t\\n\\x0B\\f\\r]$') THEN len(parts) - 1
+                  ELSE len(parts) END AS n
+      FROM p)
+SELECT line_id, n AS n_fields,
+       CASE WHEN n = 2 THEN parts[1] END AS rating_raw,
+       CASE WHEN n = 2 AND regexp_full_match(parts[1], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+            THEN CAST(parts[1] AS DOUBLE) END AS rating,
+       CASE WHEN n = 2 THEN parts[2] END AS text,
+       n = 2 AS ok
+FROM f"""
+
+RATING_PROFILE_SQL = f"""
+WITH {_SPLIT_SQL}
+SELECT CASE WHEN parts[1] <> '' THEN parts[1] END AS token,
+       CAST(sum(CASE WHEN n = 2 THEN copies ELSE 0 END) AS BIGINT) AS n_fields_2,
+       CAST(sum(copies) AS BIGINT) AS n_lines,
+       count(*) AS n_distinct,
+       count(*) FILTER (WHERE n = 2 AND parts[1] IN ('1', '2', '3', '5')) AS n_kept
+FROM f GROUP BY 1"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH {_SPLIT_SQL}
+SELECT line_id,
+       CASE WHEN CAST(('0x' || substr(md5('{SEED}:' || CAST(line_id AS VARCHAR)), 1, 13)) AS BIGINT) / 4503599627370496.0
+                 < {WEIGHTS[0] / sum(WEIGHTS)} THEN 'train' ELSE 'test' END AS split
+FROM f WHERE n = 2 AND parts[1] IN ('1', '2', '3', '5')"""
