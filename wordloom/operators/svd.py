@@ -291,8 +291,8 @@ def block_lanczos(spark: SparkSession, matrix: DataFrame, n: int, k: int, block:
     return _finish(spark, matrix, q @ w[:, :m], k, passes, converged, n_partitions)
 
 
-def randomized_svd(spark: SparkSession, matrix: DataFrame, n: int, k: int, oversample: int = 20,
-                   power_iters: int = 3, seed: int = 0, n_partitions: int | None = None) -> SvdResult:
+def randomized_svd(spark: SparkSession, matrix: DataFrame, n: int, k: int, oversample: int = 30,
+                   power_iters: int = 4, seed: int = 0, n_partitions: int | None = None) -> SvdResult:
     """Randomised subspace iteration (Halko, Martinsson and Tropp): a fixed
     number of passes, ``power_iters`` + 2, whatever the spectrum."""
     if n == 0 or k <= 0:
