@@ -67,3 +67,26 @@ def test_split_is_seeded_and_partition_free(spark):
     assert abs(share - 0.7) <= 3 * math.sqrt(0.21 / n)
     c = {r.line_id: r.split for r in split.train_test_split(df, seed=1).collect()}
     assert c != a
+
+
+def test_scoring_new_texts(spark):
+    from wordloom.plans.reviews import review_features, score_texts
+
+    # Made-up clean reviews and requests.
+    clean = spark.createDataFrame(
+        [(1, "5", 5.0, "positive", "好看好看"), (2, "5", 5.0, "positive", "很好看"), (3, "5", 5.0, "positive", "好看"),
+         (4, "1", 1.0, "negative", "难看"), (5, "1", 1.0, "negative", "太难看")],
+        "line_id long, rating_raw string, rating double, polarity string, text string")
+    words = spark.createDataFrame([("好看",), ("难看",)], "word string")
+    f = review_features(spark, clean, words)
+    model = bayes.nb_train(f.examples, f.weights)
+    reqs = spark.createDataFrame(
+        [(1, None), (2, ""), (3, "   "), (4, "难看难看"), (5, " 难看难看 "), (6, "好看"), (7, "OK!")],
+        "request_id long, text string")
+    for apply_idf in (True, False):
+        got = {r.request_id: r.prediction for r in score_texts(reqs, f, model, apply_idf=apply_idf).collect()}
+        assert got[1] is None
+        assert got[2] == got[3] == 5.0  # no words: the largest prior
+        assert got[4] == got[5] == 1.0
+        assert got[6] == 5.0
+        assert got[7] in (1.0, 5.0)
