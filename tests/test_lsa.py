@@ -110,3 +110,20 @@ def test_svd_rank_deficient_wide_block(spark):
     assert len(res.sigma) == 12
     assert np.allclose(res.sigma, s[:12], rtol=1e-9)
     assert res.converged
+
+
+def test_request_resolution(spark):
+    from wordloom.operators import search
+
+    m = matrix(spark)
+    # Made-up search requests covering every status.
+    reqs = spark.createDataFrame(
+        [(1, "nope", "cat", None, None, 5), (2, None, "cat", None, None, 5), (3, "term_terms", None, None, None, 5),
+         (4, " Term_Docs ", "Cat", None, None, 5), (5, "term_docs", "cat", None, None, 5),
+         (6, "doc_docs", None, "doc-1", None, 5), (7, "terms_docs", None, None, [], 5),
+         (8, "terms_docs", None, None, ["cat", "cat", "dog", "zzz"], 5), (9, "doc_docs", None, "doc-9", None, 5)],
+        "request_id long, kind string, term string, title string, terms array<string>, top_n int")
+    got = {r.request_id: (r.kind, r.status, r.n_targets) for r in search.request_resolution(reqs, m.vocab, m.terms.corpus).collect()}
+    assert got == {1: (None, "bad_kind", 0), 2: (None, "bad_kind", 0), 3: ("term_terms", "missing", 0),
+                   4: ("term_docs", "unknown", 0), 5: ("term_docs", "ok", 1), 6: ("doc_docs", "ok", 1),
+                   7: ("terms_docs", "missing", 0), 8: ("terms_docs", "ok", 2), 9: ("doc_docs", "unknown", 0)}
