@@ -89,3 +89,25 @@ def test_incremental_upsert_equals_all_at_once(spark, tiny):
     a = sorted(one.select(*cols).collect())
     assert a == sorted(once.select(*cols).collect()) == sorted(twice.select(*cols).collect())
     assert one.select("page_id").distinct().count() == one.count()
+
+
+def test_upsert_rules(spark):
+    # Made-up dump records: page 1 gets a newer revision, then its old one
+    # reappears later; page 2 becomes a redirect; page 3 repeats word for word.
+    recs = [
+        ("zzwiki-20260101-a.xml", page(pid="1", rev="10", ts="2026-01-01T00:00:00Z", body="old text")),
+        ("zzwiki-20260201-a.xml", page(pid="1", rev="11", ts="2026-01-20T00:00:00Z", body="new text")),
+        ("zzwiki-20260301-a.xml", page(pid="1", rev="10", ts="2026-01-01T00:00:00Z", body="old text")),
+        ("zzwiki-20260101-a.xml", page(title="Two", pid="2", rev="20", body="two")),
+        ("zzwiki-20260201-a.xml", page(title="Two", pid="2", rev="21", ts="2026-02-01T00:00:00Z", body="#REDIRECT [[X]]")),
+        ("zzwiki-20260101-a.xml", page(title="Three", pid="3", rev="30", body="three")),
+        ("zzwiki-20260201-a.xml", page(title="Three", pid="3", rev="30", body="three")),
+    ]
+    df = spark.createDataFrame([(i, d, i, x) for i, (d, x) in enumerate(recs)],
+                               "record_id long, dump_name string, byte_offset long, page_xml string")
+    root = f"{shared_dir(spark)}/test-rules-{uuid.uuid4().hex[:8]}"
+    got = {r.page_id: r for r in W.upsert_dumps(spark, df, root, one_by_one=True).collect()}
+    assert set(got) == {1, 3}
+    assert got[1].revision_id == 11 and got[1].text == "Lake\nnew text"
+    assert got[1].first_seen_dump == "zzwiki-20260201-a.xml"
+    assert got[3].first_seen_dump == "zzwiki-20260101-a.xml"
