@@ -127,3 +127,13 @@ def test_request_resolution(spark):
     assert got == {1: (None, "bad_kind", 0), 2: (None, "bad_kind", 0), 3: ("term_terms", "missing", 0),
                    4: ("term_docs", "unknown", 0), 5: ("term_docs", "ok", 1), 6: ("doc_docs", "ok", 1),
                    7: ("terms_docs", "missing", 0), 8: ("terms_docs", "ok", 2), 9: ("doc_docs", "unknown", 0)}
+
+
+def test_vocabulary_cut_leaves_empty_rows(spark):
+    base = matrix(spark)
+    m = W.build_matrix(spark, base.terms, f"{shared_dir(spark)}/test-cut-{uuid.uuid4().hex[:8]}", num_terms=2)
+    assert [r.term for r in m.vocab.orderBy("term_id").collect()] == ["pet", "car"]
+    rows = {r.doc_id: (list(r.term_ids), list(r.weights)) for r in m.packed.collect()}
+    assert len(rows) == 6 and rows[1] == ([], [])
+    assert rows[5][0] == [0, 1]
+    assert all(r.n_docs == 6 for r in m.idf.collect())
