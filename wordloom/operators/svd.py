@@ -335,15 +335,16 @@ def u_factor(spark: SparkSession, matrix: DataFrame, result: SvdResult) -> DataF
 
 def v_factor(spark: SparkSession, result: SvdResult) -> DataFrame:
     """V as rows (term_id, v), built from the driver's n x k' array."""
-    import pandas as pd
-
-    pdf = pd.DataFrame({"term_id": np.arange(result.v.shape[0], dtype=np.int32),
-                        "v": [row for row in result.v]})
-    return spark.createDataFrame(pdf, "term_id int, v array<double>")
+    n, k = result.v.shape
+    offsets = pa.array(np.arange(n + 1, dtype=np.int32) * k)
+    v = pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(result.v, dtype=np.float64).ravel()))
+    return spark.createDataFrame(
+        pa.table({"term_id": pa.array(np.arange(n, dtype=np.int32)), "v": v}), "term_id int, v array<double>")
 
 
 def sigma_table(spark: SparkSession, result: SvdResult) -> DataFrame:
-    import pandas as pd
-
-    pdf = pd.DataFrame({"concept": np.arange(len(result.sigma), dtype=np.int32), "sigma": result.sigma.astype(float)})
-    return spark.createDataFrame(pdf, "concept int, sigma double")
+    """Singular values as rows (concept, sigma), largest first."""
+    sigma = np.asarray(result.sigma, dtype=np.float64)
+    return spark.createDataFrame(
+        pa.table({"concept": pa.array(np.arange(len(sigma), dtype=np.int32)), "sigma": pa.array(sigma)}),
+        "concept int, sigma double")

@@ -19,7 +19,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wordl
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "16g")
         .getOrCreate()
     )
