@@ -42,9 +42,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     """Remove passages of 20 words or more that an earlier document holds, or
     the same one before. Texts without any keep their white space; documents of
     which nothing is left go."""
-    found = substrings.remove_repeats(docs.withColumn("original", F.col("text")))
-    text = F.when(F.size("removed") > 0, F.col("text")).otherwise(F.col("original"))
-    return found.withColumn("text", text).where("text != ''").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = substrings.remove_repeats(docs, tidy=False).where("text != ''")
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

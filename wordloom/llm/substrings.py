@@ -49,12 +49,13 @@ def _later(hashed: np.ndarray, ids: np.ndarray, block: np.ndarray) -> np.ndarray
     return out
 
 
-def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text", tidy: bool = True) -> DataFrame:
     """Remove each word covered by a window of ``width`` words that also starts
     earlier: in a document with a smaller id, or earlier in the same document.
 
     Words are runs without ASCII white space. The text becomes its kept words
-    joined by one blank. New columns: ``n_words`` before removal, and
+    joined by one blank; with ``tidy`` off, a text that loses no word stays as it
+    is. New columns: ``n_words`` before removal, and
     ``removed``, the maximal intervals (start, end) of removed words; they
     replace columns of these names. Other columns stay. Null texts stay null and
     have no words; null ids come last. Of rows with one id, the order of their
@@ -96,14 +97,14 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", tex
         gone = np.cumsum(change)[: w.words[-1]] > 0
         texts, spans, ends = [], [], [0]
         for text, a, b in zip(w.table.column(text_col), w.words.tolist(), w.words[1:].tolist()):
-            kept = text.as_buffer().to_pybytes().split() if text.is_valid else []
-            own = gone[a:b]
+            text, own = text.as_buffer().to_pybytes() if text.is_valid else None, gone[a:b]
             if own.any():
-                kept = compress(kept, (~own).tolist())
-                edge = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2)
-                spans.append(edge)
+                text = b" ".join(compress(text.split(), (~own).tolist()))
+                spans.append(np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2))
+            elif tidy and text:
+                text = b" ".join(text.split())
             ends.append(ends[-1] + (len(spans[-1]) if own.any() else 0))
-            texts.append(b" ".join(kept) if text.is_valid else None)
+            texts.append(text)
         edge = np.concatenate(spans).astype(np.int64) if spans else np.empty((0, 2), np.int64)
         removed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
             [pa.array(np.ascontiguousarray(edge[:, 0])), pa.array(np.ascontiguousarray(edge[:, 1]))], ["start", "end"]))
