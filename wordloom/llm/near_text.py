@@ -22,7 +22,7 @@ from wordloom.llm.components import connected_components
 from wordloom.session import new_output_dir
 from wordloom.sources.tables import read_table
 
-SKETCHES, SAMPLE, TILE = 16, 3, 1024
+SKETCHES, SAMPLE, TILE = 16, 3, 512
 _FACTORS = chunks.mix(np.arange(101, 101 + SKETCHES, dtype=np.uint64)) | np.uint64(1)
 _PLACE = np.uint64(28)
 
@@ -161,27 +161,30 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     # Copies share all sketches, so one of each key stands for them.
-    firsts = sketches.where("key is not null and id is not null").groupBy("key").agg(F.min("id").alias("first"))
+    sketches.where("key is not null and id is not null").groupBy("key").agg(F.min("id").alias("first")).write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts")  # read back, so that joins can split a text with many copies
     members = sketches.join(firsts.select(F.col("first").alias("id"), "key"), ["id", "key"]).select(
-        "id", "sketches", F.posexplode("sketches").alias("own", "sketch"))
+        "id", F.posexplode("sketches").alias("own", "sketch"))
     groups = members.groupBy("own", "sketch").count().where("count > 1")
     # A large group is split into parts, and each pair of parts is a tile.
     parts = F.ceil(F.col("count") / TILE).cast("int")
     mine = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     tiles = (members.join(groups, ["own", "sketch"]).withColumn("parts", parts).withColumn("part", mine)
              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-             .groupBy("id").agg(F.first("sketches").alias("sketches"), F.collect_list(F.struct(
+             .groupBy("id").agg(F.collect_list(F.struct(
                  "own", "sketch", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))).alias("tiles")))
 
     def runs_of(batches):
         for part in chunks.slices(batches, "text"):
             _, _, runs, ends = _runs(part.column("text"), width)
             packed = [(runs[a:b] >> np.uint64(32)).astype("<u4").tobytes() for a, b in zip(ends.tolist(), ends[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("sketches"), part.column("tiles"), pa.array(packed, pa.binary())],
-                                             ["id", "sketches", "tiles", "runs"])
+            own = np.zeros((len(packed), SKETCHES), np.uint64)
+            own[np.diff(ends) > 0] = _sketches(runs, ends)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([x.tobytes() for x in own], pa.binary()), part.column("tiles"),
+                                              pa.array(packed, pa.binary())], ["id", "sketches", "tiles", "runs"])
 
     kind = tiles.schema["tiles"].dataType.simpleString()
-    tiled = docs.join(tiles, "id").mapInArrow(runs_of, f"id long, sketches array<long>, tiles {kind}, runs binary").select(
+    tiled = docs.join(tiles, "id").mapInArrow(runs_of, f"id long, sketches binary, tiles {kind}, runs binary").select(
         "id", "sketches", "runs", F.explode("tiles").alias("t")).select("id", "sketches", "runs", "t.*")
 
     def link(batches):
@@ -190,7 +193,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
         def close():
             if len(rows) > 1:
                 part = np.array([r["part"] if r["low"] != r["high"] else 0 for r in rows])
-                yield from _links([r["id"] for r in rows], part, np.array([r["sketches"] for r in rows]), rows[0]["own"],
+                yield from _links([r["id"] for r in rows], part, np.frombuffer(b"".join(r["sketches"] for r in rows), np.uint64).reshape(len(rows), -1), rows[0]["own"],
                                   [np.frombuffer(r["runs"], "<u4") for r in rows], similarity)
 
         for batch in batches:
