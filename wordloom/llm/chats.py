@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordloom.session import new_output_dir
 from wordloom.sources.tables import read_table
 
 #: Turns whose hashes one task adds up at a time.
@@ -58,7 +59,9 @@ def render(turns: DataFrame) -> DataFrame:
     Repeated rows are repeated turns. Other columns are ignored; an empty table
     gives no rows.
     """
-    turns = _prefixes(turns.select("conv_id", "turn", "role", "text").where("conv_id is not null"))
+    spark, folder = turns.sparkSession, new_output_dir(turns.sparkSession, "chats")
+    _prefixes(turns.select("conv_id", "turn", "role", "text").where("conv_id is not null")).write.parquet(folder)
+    turns = spark.read.parquet(folder)
     last = turns.groupBy("conv_id").agg(F.max(F.struct("position", "prefix1", "prefix2")).alias("last")).select("conv_id", "last.*")
     # Equal conversations first become one row, and equal beginnings too: a
     # popular one is then no hot key in the joins.
