@@ -116,13 +116,16 @@ def identify(docs: DataFrame, learn: str, per_language: int = 1500, epochs: int
                 at = np.flatnonzero(x)
                 rows.append((at, x[at], languages.index(names[i])))
         if rows:
-            w = _follow_the_leader(rows, len(languages), epochs)
-            yield pa.RecordBatch.from_arrays([pa.array([len(rows)]), pa.array([w.tobytes()], pa.binary())], ["n", "weights"])
-
-    parts = learned.where(draw < share).repartition(trainers, F.xxhash64("text")).mapInArrow(fit, "n long, weights binary").toArrow()
+            w = _follow_the_leader(rows, len(languages), epochs).ravel() * len(rows)
+            at = np.flatnonzero(w)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(w[at], len(rows)))], ["at", "value"])
+
+    # The trainers' weights are averaged by their numbers of texts, which stand at -1.
+    found = learned.where(draw < share).repartition(trainers, F.xxhash64("text")).mapInArrow(fit, "at long, value double").groupBy("at").agg(
+        F.sum("value").alias("value")).toArrow()
+    at, value = found.column("at").to_numpy(), found.column("value").to_numpy()
     weights = np.zeros((1 << BITS, max(len(languages), 1)))
-    for n, w in zip(parts.column("n").to_pylist(), parts.column("weights")):
-        weights += np.frombuffer(w.as_buffer()).reshape(weights.shape) * (n / sum(parts.column("n").to_pylist()))
+    weights.ravel()[at[at >= 0]] = value[at >= 0] / value[at < 0].sum() if len(at) else 0
     model = spark.sparkContext.broadcast((idf, weights))
 
     def margins(batches):
