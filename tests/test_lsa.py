@@ -71,6 +71,35 @@ def test_truncated_searches(spark):
     assert [i for _, i in ranks] == [1, 2, 3, 5, 4, 6]
 
 
+def test_written_model_answers_without_refitting(spark):
+    model = W.fit_lsa(spark, matrix(spark), 2)
+    later = spark.newSession()
+    sm = W.load_search_model(later, model.matrix.out_dir)
+    # Made-up search requests.
+    reqs = later.createDataFrame(
+        [(1, "term_terms", "cat", None, None, 2), (2, "doc_docs", None, "doc-1", None, 2), (3, "term_docs", "cat", None, None, 1)],
+        "request_id long, kind string, term string, title string, terms array<string>, top_n int")
+    with_self = W.answer_requests(later, sm, reqs).collect()
+    assert sorted((r.request_id, r.rank, r.result_name) for r in with_self) == [
+        (1, 1, "cat"), (1, 2, "dog"), (2, 1, "doc-1"), (2, 2, "doc-2"), (3, 1, "doc-1")]
+    without = W.answer_requests(later, sm, reqs, include_self=False).collect()
+    assert sorted((r.request_id, r.rank, r.result_name) for r in without) == [
+        (1, 1, "dog"), (1, 2, "pet"), (2, 1, "doc-2"), (2, 2, "doc-3"), (3, 1, "doc-1")]
+    unknown = later.createDataFrame([(1, "terms_docs", None, None, ["cat", "zzz"], 2)], reqs.schema)
+    with pytest.raises(ValueError, match="zzz"):
+        W.answer_requests(later, sm, unknown, on_unknown="error")
+
+
+def test_equal_scores_keep_the_smallest_ids(spark, monkeypatch):
+    from wordloom.operators import search
+
+    monkeypatch.setattr(search, "BLOCK_ROWS", 40)
+    queries = spark.createDataFrame([(q, [1.0, 0.0], 3) for q in range(50)], "qkey long, vec array<double>, top_n int")
+    items = spark.createDataFrame([(i, [0.5, float(i)]) for i in range(100, 0, -1)], "id long, vec array<double>")
+    got = search.top_by_dot(spark, queries, items, 2).collect()
+    assert sorted((r.qkey, r.rank, r.id, r.score) for r in got) == [(q, i, i, 0.5) for q in range(50) for i in (1, 2, 3)]
+
+
 def test_randomized_close_to_exact(spark):
     m = matrix(spark)
     exact = W.fit_lsa(spark, m, 4)
@@ -97,6 +126,18 @@ def test_svd_matches_numpy_truncated(spark):
     assert np.all(res.v[idx, np.arange(7)] > 0)
 
 
+def test_svd_converges_with_a_small_basis(spark):
+    from wordloom.operators import svd
+
+    rng = np.random.default_rng(3)
+    a = (rng.random((90, 70)) < 0.3) * rng.random((90, 70))
+    rows = [(i, [int(j) for j in np.flatnonzero(a[i])], [float(v) for v in a[i][a[i] > 0]]) for i in range(90)]
+    packed = spark.createDataFrame(rows, "doc_id long, term_ids array<int>, weights array<double>").coalesce(2)
+    res = svd.block_lanczos(spark, packed, 70, 3, block=6, basis_blocks=4)
+    assert res.converged
+    assert np.allclose(res.sigma, np.linalg.svd(a, compute_uv=False)[:3], rtol=1e-8)
+
+
 def test_svd_rank_deficient_wide_block(spark):
     from wordloom.operators import svd
 

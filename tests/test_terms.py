@@ -17,7 +17,7 @@ def test_lemmatize_rules(spark):
     lex = spark.createDataFrame(
         [("cats", "cat", "NNS"), ("ran", "run", "VBD"), ("ran", "ran", "NN"), ("Paris", "Paris", "NNP"),
          ("dogs", "dog", "NNS"), ("dogs", "dog", "NNS")], "form string, lemma string, pos string")
-    got = {r.token_no: r.lemma for r in terms.lemmatize(toks, lex, 6).collect()}
+    got = {r.token_no: r.lemma for r in terms.lemmatize(toks, lex).collect()}
     assert got == {0: "cat", 1: "ran", 2: "Paris", 3: "dog"}
 
 
@@ -26,7 +26,7 @@ def test_term_filter_order(spark):
         [(1, i, w) for i, w in enumerate(["the", "The", "ox", "Cats", "cats", "mp3", "well-known", "café", "𝒜𝒷𝒸"])],
         "doc_id long, token_no int, lemma string")
     stops = terms.stopword_table(spark.createDataFrame([("the",), (" the ",), ("",)], "word string"))
-    got = [r.term for r in terms.term_filter(lem, stops, 3).orderBy("token_no").collect()]
+    got = [r.term for r in terms.term_filter(lem, stops).orderBy("token_no").collect()]
     assert got == ["the", "cats", "cats", "café", "𝒜𝒷𝒸".lower()]
 
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.features import NUM_FEATURES, maybe_broadcast
+from wordloom.operators.features import NUM_FEATURES
 
 
 @dataclass
@@ -101,7 +101,6 @@ def nb_predict(model: NaiveBayesModel, examples: DataFrame, features: DataFrame,
     pivot = deltas.groupBy("bucket").agg(
         *[F.max(F.when(F.col("label") == lab, F.col("delta"))).alias(f"d{i}") for i, lab in enumerate(labels)]
     )
-    pivot = maybe_broadcast(pivot, model.num_features)
     per_feature = features.select(id_col, "bucket", F.col(value_col).alias("x")).join(pivot, "bucket", "left")
     sums = per_feature.groupBy(id_col).agg(
         F.sum("x").alias("x_total"),

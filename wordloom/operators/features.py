@@ -17,21 +17,11 @@ from wordloom.functions.text import bucket_of
 
 NUM_FEATURES = 1 << 20
 
-# Side tables up to this many rows are broadcast to every task.
-BROADCAST_ROWS = 5_000_000
-
 
 def smoothed_idf(n_docs: Column, df: Column) -> Column:
     return F.log((n_docs + F.lit(1)) / (df + F.lit(1)))
 
 
-def maybe_broadcast(df: DataFrame, bounded_rows: int) -> DataFrame:
-    """Broadcast a side whose row count is bounded by construction
-    (a vocabulary, the hash space, a class count); leave larger ones to the
-    planner's size-based choice."""
-    return F.broadcast(df) if bounded_rows <= BROADCAST_ROWS else df
-
-
 # ---------------------------------------------------------------- hashed features
 
 
@@ -60,11 +50,10 @@ def bucket_idf(tf: DataFrame, n_docs: Column, id_col: str = "line_id") -> DataFr
 
 
 def tfidf_weights(tf: DataFrame, idf: DataFrame, default_idf: Column | None = None,
-                  key: str = "bucket", bounded_rows: int = NUM_FEATURES) -> DataFrame:
+                  key: str = "bucket") -> DataFrame:
     """Multiply counts by IDF. A feature without an IDF row uses ``default_idf``
     (``ln(N + 1)`` for a bucket no training document used)."""
-    side = maybe_broadcast(idf.select(key, "idf"), bounded_rows)
-    joined = tf.join(side, key, "left")
+    joined = tf.join(idf.select(key, "idf"), key, "left")
     idf_col = F.col("idf") if default_idf is None else F.coalesce(F.col("idf"), default_idf)
     return joined.withColumn("weight", F.col("count") * idf_col).drop("idf")
 
@@ -99,10 +88,9 @@ def vocabulary(stats: DataFrame, num_terms: int = 20_000) -> DataFrame:
     )
 
 
-def term_counts(doc_term_counts: DataFrame, vocab: DataFrame, num_terms: int, id_col: str = "doc_id") -> DataFrame:
+def term_counts(doc_term_counts: DataFrame, vocab: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Per-document counts of vocabulary terms; other terms are ignored."""
-    side = maybe_broadcast(vocab.select("term", "term_id"), num_terms)
-    return doc_term_counts.join(side, "term").select(id_col, "term_id", "count")
+    return doc_term_counts.join(vocab.select("term", "term_id"), "term").select(id_col, "term_id", "count")
 
 
 def term_idf(vocab: DataFrame, n_docs: Column) -> DataFrame:
@@ -112,10 +100,9 @@ def term_idf(vocab: DataFrame, n_docs: Column) -> DataFrame:
     ).withColumn("idf", smoothed_idf(F.col("n_docs"), F.col("df")))
 
 
-def term_tfidf(counts: DataFrame, idf: DataFrame, num_terms: int, id_col: str = "doc_id") -> DataFrame:
+def term_tfidf(counts: DataFrame, idf: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """count x idf per (document, vocabulary term); zero weights are kept."""
-    side = maybe_broadcast(idf.select("term_id", "idf"), num_terms)
-    return counts.join(side, "term_id").select(
+    return counts.join(idf.select("term_id", "idf"), "term_id").select(
         id_col, "term_id", (F.col("count") * F.col("idf")).alias("weight")
     )
 

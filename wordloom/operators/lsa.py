@@ -62,7 +62,7 @@ def concept_top(factor: DataFrame, id_col: str, vec_col: str, num_concepts: int,
 
 def concept_top_terms(v: DataFrame, vocab: DataFrame, num_concepts: int = 10, num_terms: int = 10) -> DataFrame:
     top = concept_top(v, "term_id", "v", num_concepts, num_terms)
-    return top.join(F.broadcast(vocab.select("term_id", "term")), "term_id").select(
+    return top.join(vocab.select("term_id", "term"), "term_id").select(
         "concept", "rank", "term_id", "term", "weight"
     )
 

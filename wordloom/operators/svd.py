@@ -33,22 +33,19 @@ from pyspark.sql import functions as F
 
 # Target size of one partial-product chunk sent through the shuffle.
 CHUNK_BYTES = 1 << 20
-# Up to this many partitions, partial products are merged on the driver
-# (at most this many n x b blocks); above it they are summed by a shuffle.
-DRIVER_MERGE_PARTITIONS = 16
-# Bytes of one dense block of matrix rows inside a task.
-STEP_BYTES = 1 << 26
+# Matrix rows multiplied at once inside a task.
+STEP_ROWS = 128
 RANK_TOL = 1e-9
 
 log = logging.getLogger(__name__)
 
 
-def _dense_blocks(batch: pa.RecordBatch, n: int):
-    """Yield (doc_ids, dense rows) for slices of a batch of packed rows.
+def _dense_blocks(batch: pa.RecordBatch):
+    """Yield (doc_ids, columns, dense rows) for slices of a batch of packed rows.
 
-    Rows are densified a few hundred at a time (bounded by ``STEP_BYTES``) so
-    the products run as BLAS matrix multiplications; that is far faster than
-    gathering one b-wide row per stored entry.
+    The dense rows hold only the columns that occur in the slice, so products
+    run as BLAS matrix multiplications over far fewer columns than there are
+    terms.
     """
     ids = batch.column(batch.schema.get_field_index("term_ids"))
     ws = batch.column(batch.schema.get_field_index("weights"))
@@ -57,13 +54,13 @@ def _dense_blocks(batch: pa.RecordBatch, n: int):
     cols = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     vals = ws.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     offsets = np.concatenate([[0], np.cumsum(lengths)])
-    step = int(min(1024, max(8, STEP_BYTES // (8 * max(1, n)))))
-    for s in range(0, len(lengths), step):
-        e = min(len(lengths), s + step)
+    for s in range(0, len(lengths), STEP_ROWS):
+        e = min(len(lengths), s + STEP_ROWS)
         lo, hi = offsets[s], offsets[e]
-        block = np.zeros((e - s, n))
-        block[np.repeat(np.arange(e - s), lengths[s:e]), cols[lo:hi]] = vals[lo:hi]
-        yield docs[s:e], block
+        used, place = np.unique(cols[lo:hi], return_inverse=True)
+        block = np.zeros((e - s, len(used)))
+        block[np.repeat(np.arange(e - s), lengths[s:e]), place] = vals[lo:hi]
+        yield docs[s:e], used, block
 
 
 def _gram_partials(bx, n: int, chunk_rows: int):
@@ -71,10 +68,10 @@ def _gram_partials(bx, n: int, chunk_rows: int):
         x = bx.value
         z = None
         for batch in batches:
-            for _, a in _dense_blocks(batch, n):
+            for _, used, a in _dense_blocks(batch):
                 if z is None:
                     z = np.zeros((n, x.shape[1]))
-                z += a.T @ (a @ x)
+                z[used] += a.T @ (a @ x[used])
         if z is None:
             return
         for c in range(0, n, chunk_rows):
@@ -98,8 +95,17 @@ def _sum_chunks(pdf):
     return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "data": [total.tobytes()]})
 
 
-def gram_product(spark: SparkSession, matrix: DataFrame, x: np.ndarray, n_partitions: int | None = None) -> np.ndarray:
-    """``AᵀA·x`` for an n x b block ``x``, in one pass over the rows of A."""
+def _fan(matrix: DataFrame) -> int:
+    """About the square root of the number of partitions."""
+    return max(1, int(np.ceil(np.sqrt(matrix.rdd.getNumPartitions()))))
+
+
+def gram_product(spark: SparkSession, matrix: DataFrame, x: np.ndarray) -> np.ndarray:
+    """``AᵀA·x`` for an n x b block ``x``, in one pass over the rows of A.
+
+    The tasks' partial products are summed in two levels: first within groups
+    of about √P tasks, then across groups, so no group holds more than √P chunks.
+    """
     n, b = x.shape
     chunk_rows = max(1, CHUNK_BYTES // (8 * b))
     bx = spark.sparkContext.broadcast(np.ascontiguousarray(x))
@@ -107,15 +113,11 @@ def gram_product(spark: SparkSession, matrix: DataFrame, x: np.ndarray, n_partit
         parts = matrix.select("doc_id", "term_ids", "weights").mapInArrow(
             _gram_partials(bx, n, chunk_rows), "chunk int, data binary"
         )
-        if n_partitions is not None and n_partitions > DRIVER_MERGE_PARTITIONS:
-            # Two-level sum: first within groups of about √P tasks, then
-            # across groups, so no group ever holds more than √P chunks.
-            fan = max(2, int(np.ceil(np.sqrt(n_partitions))))
-            parts = (
-                parts.withColumn("g", F.spark_partition_id() % fan)
-                .groupBy("chunk", "g").applyInPandas(_sum_chunks, "chunk int, data binary")
-                .groupBy("chunk").applyInPandas(_sum_chunks, "chunk int, data binary")
-            )
+        parts = (
+            parts.withColumn("g", F.spark_partition_id() % _fan(matrix))
+            .groupBy("chunk", "g").applyInPandas(_sum_chunks, "chunk int, data binary")
+            .groupBy("chunk").applyInPandas(_sum_chunks, "chunk int, data binary")
+        )
         z = np.zeros((n, b))
         table = parts.toArrow()
         chunks = table.column("chunk").to_pylist()
@@ -134,8 +136,8 @@ def _tsqr_partials(bv):
         v = bv.value
         blocks = []
         for batch in batches:
-            for _, a in _dense_blocks(batch, v.shape[0]):
-                blocks.append(a @ v)
+            for _, used, a in _dense_blocks(batch):
+                blocks.append(a @ v[used])
                 if sum(bl.shape[0] for bl in blocks) > 4 * v.shape[1] + 1024:
                     blocks = [np.linalg.qr(np.vstack(blocks), mode="r")]
         if blocks:
@@ -159,18 +161,16 @@ def _stack_r(k: int):
     return run
 
 
-def tsqr_r(spark: SparkSession, matrix: DataFrame, v: np.ndarray, n_partitions: int | None = None) -> np.ndarray:
+def tsqr_r(spark: SparkSession, matrix: DataFrame, v: np.ndarray) -> np.ndarray:
     """R factor of ``A·v`` by tall-skinny QR: each task reduces its rows to
-    a k x k triangle; with many tasks the triangles are first combined in
-    groups of about √P, and the driver stacks what remains."""
+    a k x k triangle, the triangles are combined in groups of about √P, and the
+    driver stacks what remains."""
     k = v.shape[1]
     bv = spark.sparkContext.broadcast(np.ascontiguousarray(v))
     try:
         parts = matrix.select("doc_id", "term_ids", "weights").mapInArrow(_tsqr_partials(bv), "rows int, data binary")
-        if n_partitions is not None and n_partitions > DRIVER_MERGE_PARTITIONS:
-            fan = max(2, int(np.ceil(np.sqrt(n_partitions))))
-            parts = parts.withColumn("g", F.spark_partition_id() % fan).groupBy("g").applyInPandas(
-                _stack_r(k), "rows int, data binary")
+        parts = parts.withColumn("g", F.spark_partition_id() % _fan(matrix)).groupBy("g").applyInPandas(
+            _stack_r(k), "rows int, data binary")
         stack = [np.frombuffer(r.data, dtype=np.float64).reshape(r.rows, k) for r in parts.toLocalIterator()]
     finally:
         bv.unpersist()
@@ -213,13 +213,12 @@ def _fix_signs(v: np.ndarray) -> np.ndarray:
     return v * signs
 
 
-def _finish(spark, matrix, v_cand: np.ndarray, k: int, passes: int, converged: bool,
-            n_partitions: int | None = None) -> SvdResult:
+def _finish(spark, matrix, v_cand: np.ndarray, k: int, passes: int, converged: bool) -> SvdResult:
     """Singular values from the R factor of A·V (accurate down to zero), the
     rank cut, and the sign rule."""
     if v_cand.shape[1] == 0:
         return SvdResult(np.zeros(0), np.zeros((v_cand.shape[0], 0)), passes, converged)
-    r = tsqr_r(spark, matrix, v_cand, n_partitions)
+    r = tsqr_r(spark, matrix, v_cand)
     if r.shape[0] < v_cand.shape[1]:
         r = np.vstack([r, np.zeros((v_cand.shape[1] - r.shape[0], v_cand.shape[1]))])
     _, s, wt = np.linalg.svd(r)
@@ -232,15 +231,16 @@ def _finish(spark, matrix, v_cand: np.ndarray, k: int, passes: int, converged: b
 
 
 def block_lanczos(spark: SparkSession, matrix: DataFrame, n: int, k: int, block: int | None = None,
-                  tol: float = 1e-8, max_passes: int = 60, seed: int = 0,
-                  n_partitions: int | None = None) -> SvdResult:
+                  tol: float = 1e-8, seed: int = 0, basis_blocks: int = 16) -> SvdResult:
     """Top-k right singular vectors and values of A by block Krylov iteration
     on AᵀA with Rayleigh–Ritz extraction.
 
     Stops when every wanted Ritz pair has residual ``‖AᵀA·v − θ·v‖ ≤ tol·θ₁``
     or when the basis spans all of A's column space (then the result is
-    exact up to rounding). The final singular values come from A itself
-    (:func:`tsqr_r`), so they are accurate well below ``tol``.
+    exact up to rounding), however many passes that takes. A basis that would
+    exceed ``basis_blocks`` blocks is reduced to its leading Ritz vectors first.
+    The final singular values come from A itself (:func:`tsqr_r`), so they are
+    accurate well below ``tol``.
     """
     if n == 0 or k <= 0:
         return SvdResult(np.zeros(0), np.zeros((n, 0)), 0, True)
@@ -256,7 +256,7 @@ def block_lanczos(spark: SparkSession, matrix: DataFrame, n: int, k: int, block:
     w = np.zeros((0, 0))
     while True:
         t0 = time.time()
-        z = gram_product(spark, matrix, nxt, n_partitions)
+        z = gram_product(spark, matrix, nxt)
         t1 = time.time()
         passes += 1
         # Extend the projected matrix T = Qᵀ·AᵀA·Q by the new block only.
@@ -280,19 +280,23 @@ def block_lanczos(spark: SparkSession, matrix: DataFrame, n: int, k: int, block:
         if q.shape[1] >= want and np.all(resid[significant] <= tol * top):
             converged = True
             break
-        if q.shape[1] >= n or passes >= max_passes:
-            converged = q.shape[1] >= n
+        if q.shape[1] >= n:
+            converged = True
             break
         nxt = _orthonormal(z, [q], 1e-10 * np.sqrt(top))
         if nxt.shape[1] == 0:
             converged = True
             break
+        if q.shape[1] + nxt.shape[1] > max(basis_blocks * b, 2 * want + 2 * b):
+            kept = w[:, :want + b]
+            q, zall, t = q @ kept, zall @ kept, np.diag(theta[:want + b])
+            w = np.eye(t.shape[0])
     m = min(want, q.shape[1])
-    return _finish(spark, matrix, q @ w[:, :m], k, passes, converged, n_partitions)
+    return _finish(spark, matrix, q @ w[:, :m], k, passes, converged)
 
 
 def randomized_svd(spark: SparkSession, matrix: DataFrame, n: int, k: int, oversample: int = 30,
-                   power_iters: int = 4, seed: int = 0, n_partitions: int | None = None) -> SvdResult:
+                   power_iters: int = 4, seed: int = 0) -> SvdResult:
     """Randomised subspace iteration (Halko, Martinsson and Tropp): a fixed
     number of passes, ``power_iters`` + 2, whatever the spectrum."""
     if n == 0 or k <= 0:
@@ -302,12 +306,12 @@ def randomized_svd(spark: SparkSession, matrix: DataFrame, n: int, k: int, overs
     q = _orthonormal(rng.standard_normal((n, b)), [], 1e-12)
     passes = 0
     for _ in range(power_iters):
-        z = gram_product(spark, matrix, q, n_partitions)
+        z = gram_product(spark, matrix, q)
         passes += 1
         q = _orthonormal(z, [], 1e-12 * max(1.0, float(np.abs(z).max())))
         if q.shape[1] == 0:
             break
-    return _finish(spark, matrix, q, k, passes, False, n_partitions)
+    return _finish(spark, matrix, q, k, passes, False)
 
 
 def _u_rows(bv, bs):
@@ -317,8 +321,8 @@ def _u_rows(bv, bs):
         inv = np.where(s > 0, 1.0 / np.where(s > 0, s, 1.0), 0.0)
         k = v.shape[1]
         for batch in batches:
-            for docs, a in _dense_blocks(batch, v.shape[0]):
-                u = (a @ v) * inv
+            for docs, used, a in _dense_blocks(batch):
+                u = (a @ v[used]) * inv
                 offsets = pa.array(np.arange(len(docs) + 1, dtype=np.int32) * k)
                 col = pa.ListArray.from_arrays(offsets, pa.array(u.ravel(), type=pa.float64()))
                 yield pa.RecordBatch.from_arrays([pa.array(docs, type=pa.int64()), col], names=["doc_id", "u"])

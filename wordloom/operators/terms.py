@@ -3,8 +3,7 @@ and per-document term lists.
 
 Tokenising is a column expression per document (no shuffle): sentences are
 split with a regex, tokens are extracted per sentence and numbered by their
-position in the flattened array. Lemmas come from the lemma lexicon through
-broadcast joins (the lexicon is a fixed side table whose size is checked).
+position in the flattened array. Lemmas come from joins with the lemma lexicon.
 """
 
 from __future__ import annotations
@@ -12,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.features import maybe_broadcast
-
 # A token is a maximal run of letters, marks and decimal digits; a single
 # apostrophe (' or ’) or hyphen between two such characters stays inside.
 WORD_CHAR = "[\\p{L}\\p{M}\\p{Nd}]"
@@ -64,11 +61,10 @@ def lexicon_map(lexicon: DataFrame) -> DataFrame:
     return lexicon.groupBy("form").agg(F.min("lemma").alias("lemma"))
 
 
-def lemmatize(tokens: DataFrame, lexicon: DataFrame, lexicon_rows: int, id_col: str = "doc_id") -> DataFrame:
+def lemmatize(tokens: DataFrame, lexicon: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Replace each token by the lexicon lemma of the exact form, else of the
     lower-cased form, else by the lower-cased token."""
-    # Both lookups join the same broadcast plan, which Spark may reuse.
-    lex = maybe_broadcast(lexicon_map(lexicon), lexicon_rows)
+    lex = lexicon_map(lexicon)
     exact, lowered = lex.alias("exact"), lex.alias("lowered")
     t = tokens.withColumn("_lower", F.lower(F.col("token"))).alias("t")
     joined = t.join(exact, F.col("t.token") == F.col("exact.form"), "left").join(
@@ -85,11 +81,11 @@ def stopword_table(stop_words: DataFrame) -> DataFrame:
     return stop_words.select(w.alias("word")).where(F.col("word") != "").distinct()
 
 
-def term_filter(lemmas: DataFrame, stop_table: DataFrame, stop_rows: int, id_col: str = "doc_id") -> DataFrame:
+def term_filter(lemmas: DataFrame, stop_table: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Keep lemmas of more than two code points, all letters, that are not
     (case-sensitively) stop words; then lower-case them."""
     kept = lemmas.where((F.length("lemma") > 2) & F.col("lemma").rlike("^\\p{L}+$"))
-    stops = maybe_broadcast(stop_table.select(F.col("word").alias("lemma")), stop_rows)
+    stops = stop_table.select(F.col("word").alias("lemma"))
     return kept.join(stops, "lemma", "left_anti").select(id_col, "token_no", F.lower(F.col("lemma")).alias("term"))
 
 

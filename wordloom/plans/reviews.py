@@ -145,7 +145,7 @@ def review_features(spark: SparkSession, clean: DataFrame, seg_dictionary: DataF
     examples = spark.read.parquet(f"{out_dir}/examples")
     n_docs = examples.count()
     idf = features.bucket_idf(tf, F.lit(n_docs))
-    weights = features.tfidf_weights(tf, idf, bounded_rows=num_features).where(F.col("weight") != 0)
+    weights = features.tfidf_weights(tf, idf).where(F.col("weight") != 0)
     return ReviewFeatures(
         examples=examples, tf=tf, idf=idf,
         weights=weights.select("line_id", "label", "bucket", "weight"), dictionary=d, n_docs=n_docs,

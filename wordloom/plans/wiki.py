@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wordloom.operators import features, lsa, search, svd, terms, wiki
 from wordloom.session import new_output_dir
@@ -161,10 +162,9 @@ def article_terms(spark: SparkSession, articles: DataFrame, stop_words: DataFram
     the corpus table are written once and reused."""
     docs = articles.select(F.col("page_id").alias("doc_id"), "title", "text")
     toks = terms.sentence_tokens(docs)
-    lex_rows = lexicon.count()
-    lem = terms.lemmatize(toks, lexicon, lex_rows)
+    lem = terms.lemmatize(toks, lexicon)
     stops = terms.stopword_table(stop_words)
-    term_rows = terms.term_filter(lem, stops, stop_words.count())
+    term_rows = terms.term_filter(lem, stops)
     counts = term_rows.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
     counts.write.mode("overwrite").parquet(f"{out_dir}/_doc_term_counts_all")
     counts = spark.read.parquet(f"{out_dir}/_doc_term_counts_all")
@@ -201,13 +201,13 @@ def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = read_table(spark, data_dir, "lemma_lexicon")
-    return terms.lemmatize(_tokens(spark, data_dir), lexicon, lexicon.count())
+    return terms.lemmatize(_tokens(spark, data_dir), lexicon)
 
 
 def term_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     stop_words, lexicon = _side(spark, data_dir)
-    lem = terms.lemmatize(_tokens(spark, data_dir), lexicon, lexicon.count())
-    return terms.term_filter(lem, terms.stopword_table(stop_words), stop_words.count())
+    lem = terms.lemmatize(_tokens(spark, data_dir), lexicon)
+    return terms.term_filter(lem, terms.stopword_table(stop_words))
 
 
 def contents_to_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,8 +215,8 @@ def contents_to_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     arts = _current(spark, data_dir, out_dir)
     stop_words, lexicon = _side(spark, data_dir)
     docs = arts.select(F.col("page_id").alias("doc_id"), "title", "text")
-    lem = terms.lemmatize(terms.sentence_tokens(docs), lexicon, lexicon.count())
-    rows = terms.term_filter(lem, terms.stopword_table(stop_words), stop_words.count())
+    lem = terms.lemmatize(terms.sentence_tokens(docs), lexicon)
+    rows = terms.term_filter(lem, terms.stopword_table(stop_words))
     return terms.contents_to_terms(docs.select("doc_id", "title"), rows)
 
 
@@ -265,41 +265,42 @@ def build_matrix(spark: SparkSession, t: TermTables, out_dir: str, num_terms: in
     idf.write.mode("overwrite").parquet(f"{out_dir}/idf")
     idf = spark.read.parquet(f"{out_dir}/idf")
     t.corpus.select("doc_id", "title").write.mode("overwrite").parquet(f"{out_dir}/doc_ids")
-    counts = features.term_counts(t.doc_term_counts, vocab, n_vocab)
-    tfidf = features.term_tfidf(counts, idf, n_vocab)
+    counts = features.term_counts(t.doc_term_counts, vocab)
+    tfidf = features.term_tfidf(counts, idf)
     packed = features.pack_rows(t.corpus.select("doc_id", "title"), tfidf)
     packed.write.mode("overwrite").parquet(f"{out_dir}/matrix")
     packed = spark.read.parquet(f"{out_dir}/matrix")
     return Matrix(t, vocab, idf, counts, tfidf, packed, n_vocab, out_dir)
 
 
-def _matrix(spark, data_dir, num_terms=NUM_TERMS) -> Matrix:
+def build_default_matrix(spark: SparkSession, data_dir: str, num_terms: int = NUM_TERMS) -> Matrix:
+    """The matrix of the current articles of ``dump_pages``."""
     out_dir = new_output_dir(spark, "wiki-matrix")
     return build_matrix(spark, _term_tables(spark, data_dir, out_dir), out_dir, num_terms)
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _matrix(spark, data_dir).vocab
+    return build_default_matrix(spark, data_dir).vocab
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _matrix(spark, data_dir).counts
+    return build_default_matrix(spark, data_dir).counts
 
 
 def idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _matrix(spark, data_dir).idf
+    return build_default_matrix(spark, data_dir).idf
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _matrix(spark, data_dir).tfidf
+    return build_default_matrix(spark, data_dir).tfidf
 
 
 def document_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _matrix(spark, data_dir).packed
+    return build_default_matrix(spark, data_dir).packed
 
 
 def empty_vector_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _matrix(spark, data_dir)
+    m = build_default_matrix(spark, data_dir)
     return m.packed.where(F.size("term_ids") == 0).join(m.terms.corpus.select("doc_id", "n_terms"), "doc_id").select(
         "doc_id", "title", "n_terms"
     )
@@ -324,12 +325,12 @@ class LsaModel:
 
 
 def fit_lsa(spark: SparkSession, m: Matrix, k: int = K, method: str = "exact") -> LsaModel:
-    """Truncated SVD of the matrix; writes sigma, V, U, V·S and U·S."""
-    n_parts = m.packed.rdd.getNumPartitions()
+    """Truncated SVD of the matrix; writes sigma, V, U, V·S and U·S,
+    and the unit vectors that searches compare."""
     if method == "exact":
-        res = svd.block_lanczos(spark, m.packed, m.n_terms, k, n_partitions=n_parts)
+        res = svd.block_lanczos(spark, m.packed, m.n_terms, k)
     else:
-        res = svd.randomized_svd(spark, m.packed, m.n_terms, k, n_partitions=n_parts)
+        res = svd.randomized_svd(spark, m.packed, m.n_terms, k)
     out = m.out_dir + ("/svd" if method == "exact" else "/rsvd")
     svd.sigma_table(spark, res).write.mode("overwrite").parquet(f"{out}/sigma")
     svd.v_factor(spark, res).write.mode("overwrite").parquet(f"{out}/v")
@@ -339,6 +340,7 @@ def fit_lsa(spark: SparkSession, m: Matrix, k: int = K, method: str = "exact") -
     v = spark.read.parquet(f"{out}/v")
     lat = lsa.latent_vectors(u, v, sigma)
     lat.write.mode("overwrite").parquet(f"{out}/latent")
+    lsa.normalize_rows(spark.read.parquet(f"{out}/latent")).write.mode("overwrite").parquet(f"{out}/units")
     return LsaModel(m, sigma, spark.read.parquet(f"{out}/sigma"), v, u, len(sigma), res.passes)
 
 
@@ -347,7 +349,7 @@ def latent(model: LsaModel, spark: SparkSession) -> DataFrame:
 
 
 def build_model(spark: SparkSession, data_dir: str, k: int = K, num_terms: int = NUM_TERMS) -> LsaModel:
-    return fit_lsa(spark, _matrix(spark, data_dir, num_terms), k)
+    return fit_lsa(spark, build_default_matrix(spark, data_dir, num_terms), k)
 
 
 def lsa_svd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +357,7 @@ def lsa_svd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def randomized_lsa_svd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_lsa(spark, _matrix(spark, data_dir), K, method="randomized").sigma_df
+    return fit_lsa(spark, build_default_matrix(spark, data_dir), K, method="randomized").sigma_df
 
 
 def latent_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +365,7 @@ def latent_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lsa.normalize_rows(latent(build_model(spark, data_dir), spark))
+    return spark.read.parquet(f"{build_model(spark, data_dir).matrix.out_dir}/svd/units")
 
 
 def _top_terms(model: LsaModel) -> DataFrame:
@@ -416,28 +418,37 @@ def lsa_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class SearchModel:
-    """Model tables in the shapes the searches use, persisted once."""
+    """The written model tables in the shapes the searches use."""
 
-    model: LsaModel
+    vocab: DataFrame  # term_id, term, cf, df
+    idf: DataFrame  # term_id, term, idf
+    titles: DataFrame  # doc_id, title
+    v: DataFrame  # term_id, v
     term_units: DataFrame  # term_id, unit
     doc_vectors: DataFrame  # doc_id, vec (U·S)
     doc_units: DataFrame  # doc_id, unit
-
-    @property
-    def dim(self) -> int:
-        return self.model.k
+    dim: int
+
+
+def load_search_model(spark: SparkSession, model_dir: str) -> SearchModel:
+    """Open a model that an earlier run wrote (the ``out_dir`` of
+    :func:`wiki_lsa_build`), without reading dumps or fitting again."""
+    units = spark.read.parquet(f"{model_dir}/svd/units")
+    vectors = spark.read.parquet(f"{model_dir}/svd/latent")
+    return SearchModel(
+        vocab=spark.read.parquet(f"{model_dir}/vocabulary"),
+        idf=spark.read.parquet(f"{model_dir}/idf"),
+        titles=spark.read.parquet(f"{model_dir}/doc_ids"),
+        v=spark.read.parquet(f"{model_dir}/svd/v"),
+        term_units=units.where(F.col("kind") == "term").select(F.col("id").cast("int").alias("term_id"), "unit"),
+        doc_vectors=vectors.where(F.col("kind") == "doc").select(F.col("id").alias("doc_id"), "vec"),
+        doc_units=units.where(F.col("kind") == "doc").select(F.col("id").alias("doc_id"), "unit"),
+        dim=spark.read.parquet(f"{model_dir}/svd/sigma").count(),
+    )
 
 
 def search_model(spark: SparkSession, model: LsaModel) -> SearchModel:
-    lat = latent(model, spark)
-    units = lsa.normalize_rows(lat)
-    out = f"{model.matrix.out_dir}/svd"
-    units.write.mode("overwrite").parquet(f"{out}/units")
-    units = spark.read.parquet(f"{out}/units")
-    term_units = units.where(F.col("kind") == "term").select(F.col("id").cast("int").alias("term_id"), "unit")
-    doc_units = units.where(F.col("kind") == "doc").select(F.col("id").alias("doc_id"), "unit")
-    doc_vectors = lat.where(F.col("kind") == "doc").select(F.col("id").alias("doc_id"), "vec")
-    return SearchModel(model, term_units, doc_vectors, doc_units)
+    return load_search_model(spark, model.matrix.out_dir)
 
 
 def _search_setup(spark, data_dir):
@@ -446,78 +457,131 @@ def _search_setup(spark, data_dir):
 
 
 def search_request_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _matrix(spark, data_dir)
+    m = build_default_matrix(spark, data_dir)
     return search.request_resolution(read_table(spark, data_dir, "search_requests"), m.vocab, m.terms.corpus)
 
 
 def query_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _matrix(spark, data_dir)
-    return search.query_vector(read_table(spark, data_dir, "search_requests"), m.idf, m.n_terms)
+    m = build_default_matrix(spark, data_dir)
+    return search.query_vector(read_table(spark, data_dir, "search_requests"), m.idf)
 
 
 def top_terms_for_term(spark: SparkSession, data_dir: str) -> DataFrame:
     sm, reqs = _search_setup(spark, data_dir)
-    return search.top_terms_for_term(spark, reqs, sm.term_units, sm.model.matrix.vocab, sm.dim)
+    return search.top_terms_for_term(spark, reqs, sm.term_units, sm.vocab, sm.dim)
 
 
 def top_docs_for_term(spark: SparkSession, data_dir: str) -> DataFrame:
     sm, reqs = _search_setup(spark, data_dir)
-    return search.top_docs_for_term(spark, reqs, sm.model.v, sm.doc_vectors, sm.model.matrix.vocab, sm.model.titles, sm.dim)
+    return search.top_docs_for_term(spark, reqs, sm.v, sm.doc_vectors, sm.vocab, sm.titles, sm.dim)
 
 
 def top_docs_for_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     sm, reqs = _search_setup(spark, data_dir)
-    return search.top_docs_for_doc(spark, reqs, sm.doc_units, sm.model.titles, sm.dim)
+    return search.top_docs_for_doc(spark, reqs, sm.doc_units, sm.titles, sm.dim)
 
 
 def top_docs_for_query(spark: SparkSession, data_dir: str) -> DataFrame:
     sm, reqs = _search_setup(spark, data_dir)
-    m = sm.model.matrix
-    qv = search.query_vector(reqs, m.idf, m.n_terms)
-    return search.top_docs_for_query(spark, reqs, qv, sm.model.v, sm.doc_vectors, sm.model.titles, sm.dim)
+    qv = search.query_vector(reqs, sm.idf)
+    return search.top_docs_for_query(spark, reqs, qv, sm.v, sm.doc_vectors, sm.titles, sm.dim)
+
+
+def check_known(sm: SearchModel, reqs: DataFrame) -> None:
+    """Raise a ValueError that names a term or title the model doesn't know, if
+    a request asks for one."""
+    asked = search.normalize_requests(reqs)
+    words = asked.where(F.col("kind").isin("term_terms", "term_docs")).select("term").unionByName(
+        asked.where(F.col("kind") == "terms_docs").select(F.explode("terms").alias("term")))
+    titles = asked.where(F.col("kind") == "doc_docs").select("title")
+    for what, names, known in (("term", words, sm.vocab), ("title", titles, sm.titles)):
+        missing = names.dropna().join(known.select(what), what, "left_anti").first()
+        if missing:
+            raise ValueError(f"unknown {what}: {missing[0]!r}")
+
+
+def _without_queried(found: DataFrame, reqs: DataFrame, name: str) -> DataFrame:
+    """Drop results that carry the requested name; the next best move up."""
+    w = Window.partitionBy("request_id").orderBy("rank")
+    asked = search.normalize_requests(reqs).select("request_id", F.col(name).alias("asked"), "top_n")
+    return (
+        found.join(asked, "request_id").where(F.col("result_name") != F.col("asked"))
+        .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("top_n"))
+        .select(*found.columns)
+    )
 
 
-def answer_requests(spark: SparkSession, sm: SearchModel, reqs: DataFrame) -> DataFrame:
+def answer_requests(spark: SparkSession, sm: SearchModel, reqs: DataFrame, include_self: bool = True,
+                    on_unknown: str = "skip") -> DataFrame:
     """All four kinds in one result table: request_id, kind, rank,
-    result_id, result_name, score."""
-    m = sm.model.matrix
-    tt = search.top_terms_for_term(spark, reqs, sm.term_units, m.vocab, sm.dim).select(
-        "request_id", F.lit("term_terms").alias("kind"), "rank", F.col("term_id").cast("long").alias("result_id"),
-        F.col("term").alias("result_name"), "score")
-    td = search.top_docs_for_term(spark, reqs, sm.model.v, sm.doc_vectors, m.vocab, sm.model.titles, sm.dim).select(
+    result_id, result_name, score.
+
+    Without ``include_self``, a term is no result of its own search, nor is any
+    document with the requested title. Unknown terms and titles give no rows,
+    or an error with ``on_unknown="error"``.
+    """
+    if on_unknown == "error":
+        check_known(sm, reqs)
+    if not include_self:
+        # Ask for as many more results as can be left out afterwards.
+        same = sm.titles.groupBy("title").agg(F.count(F.lit(1)).cast("int").alias("same"))
+        asked = search.normalize_requests(reqs)
+        by_term = asked.where(F.col("kind") == "term_terms").withColumn("top_n", F.col("top_n") + 1)
+        by_title = asked.where(F.col("kind") == "doc_docs").join(same, "title").withColumn("top_n", F.col("top_n") + F.col("same"))
+        tt, dd = _similar_terms(spark, sm, by_term), _similar_documents(spark, sm, by_title)
+        tt, dd = _without_queried(tt, reqs, "term"), _without_queried(dd, reqs, "title")
+    else:
+        tt, dd = _similar_terms(spark, sm, reqs), _similar_documents(spark, sm, reqs)
+    td = search.top_docs_for_term(spark, reqs, sm.v, sm.doc_vectors, sm.vocab, sm.titles, sm.dim).select(
         "request_id", F.lit("term_docs").alias("kind"), "rank", F.col("doc_id").alias("result_id"),
         F.col("title").alias("result_name"), "score")
-    dd = search.top_docs_for_doc(spark, reqs, sm.doc_units, sm.model.titles, sm.dim)
-    # A title shared by several documents is one request: its queries' result
-    # lists are merged, each document keeping its best score, and re-ranked.
-    # The union of per-query top lists holds the top of the merged ranking.
-    from pyspark.sql.window import Window
+    tq = search.top_docs_for_query(
+        spark, reqs, search.query_vector(reqs, sm.idf), sm.v, sm.doc_vectors, sm.titles, sm.dim
+    ).select("request_id", F.lit("terms_docs").alias("kind"), "rank", F.col("doc_id").alias("result_id"),
+             F.col("title").alias("result_name"), "score")
+    return tt.unionByName(td).unionByName(dd).unionByName(tq)
+
+
+def _similar_terms(spark: SparkSession, sm: SearchModel, reqs: DataFrame) -> DataFrame:
+    return search.top_terms_for_term(spark, reqs, sm.term_units, sm.vocab, sm.dim).select(
+        "request_id", F.lit("term_terms").alias("kind"), "rank", F.col("term_id").cast("long").alias("result_id"),
+        F.col("term").alias("result_name"), "score")
 
+
+def _similar_documents(spark: SparkSession, sm: SearchModel, reqs: DataFrame) -> DataFrame:
+    """A title shared by several documents is one request: its queries' result
+    lists are merged, each document keeping its best score, and re-ranked. The
+    union of per-query top lists holds the top of the merged ranking."""
     w = Window.partitionBy("request_id").orderBy(F.round("score", 6).desc(), F.col("doc_id").asc())
     top_n = search.normalize_requests(reqs).select("request_id", "top_n")
-    dd = (
-        dd.groupBy("request_id", "doc_id", "title").agg(F.max("score").alias("score"))
+    return (
+        search.top_docs_for_doc(spark, reqs, sm.doc_units, sm.titles, sm.dim)
+        .groupBy("request_id", "doc_id", "title").agg(F.max("score").alias("score"))
         .join(top_n, "request_id")
         .withColumn("r", F.row_number().over(w)).where(F.col("r") <= F.col("top_n"))
         .select("request_id", F.lit("doc_docs").alias("kind"), F.col("r").cast("int").alias("rank"),
                 F.col("doc_id").alias("result_id"), F.col("title").alias("result_name"), "score")
     )
-    qv = search.query_vector(reqs, m.idf, m.n_terms)
-    tq = search.top_docs_for_query(spark, reqs, qv, sm.model.v, sm.doc_vectors, sm.model.titles, sm.dim).select(
-        "request_id", F.lit("terms_docs").alias("kind"), "rank", F.col("doc_id").alias("result_id"),
-        F.col("title").alias("result_name"), "score")
-    return tt.unionByName(td).unionByName(dd).unionByName(tq)
 
 
 def lsa_search_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every search request against the model built from all dumps;
     results are written per request."""
     sm, reqs = _search_setup(spark, data_dir)
-    out_dir = out_dir or f"{sm.model.matrix.out_dir}/search"
+    out_dir = out_dir or new_output_dir(spark, "wiki-search")
     answer_requests(spark, sm, reqs).write.mode("overwrite").parquet(f"{out_dir}/results")
     return spark.read.parquet(f"{out_dir}/results")
 
 
+def saved_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a model, then answer every request from its tables alone in a new
+    session, leaving the queried terms and titles out of their own results."""
+    model_dir = build_model(spark, data_dir).matrix.out_dir
+    later = spark.newSession()
+    requests = read_table(later, data_dir, "search_requests")
+    return answer_requests(later, load_search_model(later, model_dir), requests, include_self=False)
+
+
 # ------------------------------------------------------------------ fold-in
 
 
@@ -539,11 +603,11 @@ def lsa_fold_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(model.titles.select(F.col("doc_id").alias("page_id")), "page_id", "left_anti")
     )
     docs = new.select(F.col("page_id").alias("doc_id"), "title", "text")
-    lem = terms.lemmatize(terms.sentence_tokens(docs), lexicon, lexicon.count())
-    rows = terms.term_filter(lem, terms.stopword_table(stop_words), stop_words.count())
+    lem = terms.lemmatize(terms.sentence_tokens(docs), lexicon)
+    rows = terms.term_filter(lem, terms.stopword_table(stop_words))
     counts = rows.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
     m = model.matrix
-    weights = features.term_tfidf(features.term_counts(counts, m.vocab, m.n_terms), m.idf, m.n_terms)
+    weights = features.term_tfidf(features.term_counts(counts, m.vocab), m.idf)
     packed = features.pack_rows(docs.select("doc_id"), weights)
     res = svd.SvdResult(np.array(model.sigma), _v_array(model), 0, True)
     folded = svd.u_factor(spark, packed, svd.SvdResult(np.ones(len(model.sigma)), res.v, 0, True))
@@ -593,8 +657,8 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     stop_words, lexicon = _side(spark, data_dir)
     docs = arts.select(F.col("record_id").alias("doc_id"), "dump_name",
                        wiki.plain_text(F.col("title"), F.col("body")).alias("text"))
-    lem = terms.lemmatize(terms.sentence_tokens(docs), lexicon, lexicon.count())
-    rows = terms.term_filter(lem, terms.stopword_table(stop_words), stop_words.count())
+    lem = terms.lemmatize(terms.sentence_tokens(docs), lexicon)
+    rows = terms.term_filter(lem, terms.stopword_table(stop_words))
     rows = rows.join(docs.select("doc_id", "dump_name"), "doc_id").select(
         "dump_name", F.col("doc_id").alias("record_key"), "term")
     with_empty = docs.select("dump_name", F.col("doc_id").alias("record_key"), F.lit(None).cast("string").alias("term"))

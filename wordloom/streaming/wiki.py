@@ -63,14 +63,16 @@ def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return wiki.current_articles(wiki.merge_current(batches))
 
 
-def search_request_stream(spark: SparkSession, source_dir: str, search_model, out_dir: str, checkpoint_dir: str,
+def search_request_stream(spark: SparkSession, source_dir: str, model_dir: str, out_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Answer requests as they arrive against a fixed, persisted model
-    (a :class:`wordloom.plans.wiki.SearchModel`)."""
-    from wordloom.plans.wiki import answer_requests
+    """Answer requests as they arrive from the model tables in ``model_dir``, so
+    that a restarted stream need not fit the model again."""
+    from wordloom.plans.wiki import answer_requests, load_search_model
+
+    model = load_search_model(spark, model_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        answer_requests(spark, search_model, batch).write.mode("overwrite").parquet(
+        answer_requests(spark, model, batch).write.mode("overwrite").parquet(
             f"{out_dir}/results/batch_id={batch_id}")
 
     reader = spark.readStream.schema(SEARCH_SCHEMA).option("recursiveFileLookup", "true")
