@@ -79,6 +79,26 @@ def test_markup_rules(spark):
     assert out == "A BC b c label \nHead\nin &  AB"
 
 
+def test_markup_edge_cases(spark):
+    cases = {
+        "a[[File:a.png|thumb|A [[lake]] view]]b": "ab",
+        "a{{code|a{b}c}}b": "ab",
+        "a{{t|{{{1}}}}}b": "ab",
+        "a{{open {{x}} b": "a{{open  b",
+        "&eacute;&hellip;&copy;&nosuch;&#38;amp;&amp;lt;&apos;&#xD800;": "é…©&nosuch;&amp;&lt;'&#xD800;",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "b string")
+    assert {r.b: r.t for r in df.select("b", wiki.render_markup(F.col("b")).alias("t")).collect()} == cases
+
+
+def test_records_with_unusual_xml(spark):
+    xmls = ["<page/>", page(extra="<page_props>x</page_props>"), page(body="<![CDATA[see <page> tags]]>"),
+            page(body="a<!-- c -->b"), page(body="  \n "), page() + page()]
+    got = {r.record_id: (r.reason, r.body) for r in wiki.parse_records(records(spark, xmls)).collect()}
+    assert got[0][0] == "missing_field" and got[5][0] == "not_well_formed"
+    assert [got[i] for i in (1, 2, 3, 4)] == [(None, "x"), (None, "see <page> tags"), (None, "ab"), (None, "  \n ")]
+
+
 def test_incremental_upsert_equals_all_at_once(spark, tiny):
     recs = read_table(spark, tiny, "dump_pages")
     root = f"{shared_dir(spark)}/test-upsert-{uuid.uuid4().hex[:8]}"

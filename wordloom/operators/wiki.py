@@ -10,6 +10,9 @@ records, mismatched tags and undeclared entities such as a bare ``&nbsp;``.
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ XML_OPTIONS = {
 }
 
 INTEGER = "^[+-]?[0-9]+$"
-WS = "[ \\t\\n\\r]"
+BLANK_BODY = "<text(?:\\s[^<>]*)?>([ \\t\\n\\r]+)</text>"
 
 
 def _trim_ws(c: Column) -> Column:
@@ -42,18 +45,15 @@ def _int_field(c: Column) -> Column:
     return F.when(t.rlike(INTEGER), t.try_cast("long"))
 
 
-def _occurrences(s: Column, literal: str) -> Column:
-    return (F.length(s) - F.length(F.replace(s, F.lit(literal), F.lit("")))) / len(literal)
-
-
 def _single_page_element(xml: Column) -> Column:
-    """The trimmed text is one element named page: it opens with the only
-    ``<page`` start tag and closes with the only ``</page>`` end tag.
-    Literal searches keep this linear in the record size."""
+    """The trimmed text is one element named page: nothing but its own tags is
+    named so, and they stand at both ends. Tags in comments and CDATA sections
+    are text."""
     t = _trim_ws(xml)
-    head = F.substring(t, 1, 6)
-    opens_page = (head == "<page>") | ((F.substring(t, 1, 5) == "<page") & F.substring(t, 6, 1).isin(" ", "\t", "\n", "\r"))
-    return opens_page & t.endswith(F.lit("</page>")) & (_occurrences(t, "<page") == 1) & (_occurrences(t, "</page>") == 1)
+    t = F.when(t.contains("<!"), F.regexp_replace(t, "(?s)<!--.*?-->|<!\\[CDATA\\[.*?\\]\\]>", "")).otherwise(t)
+    tags = F.regexp_count(t, F.lit("</?page(?=[\\s/>])"))
+    pair = t.rlike("^<page[\\s>]") & t.rlike("</page\\s*>\\z") & (tags == 2)
+    return pair | t.rlike("^<page(?:\\s[^<>]*)?/>\\z")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -65,7 +65,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     # The parse is produced by a one-element generator so that filters on its
     # fields are not pushed below it, which would repeat the parse per field.
-    p = F.from_xml(F.col("page_xml"), PAGE_SCHEMA, XML_OPTIONS)
+    # Comments inside the body would otherwise cut it.
+    xml = F.when(F.col("page_xml").contains("<!--"), F.regexp_replace(
+        "page_xml", "(?s)(<!\\[CDATA\\[.*?\\]\\]>)|<!--.*?-->", "$1")).otherwise(F.col("page_xml"))
+    p = F.from_xml(xml, PAGE_SCHEMA, XML_OPTIONS)
     df = records.select("*", F.explode(F.array(p)).alias("p"))
     rev = F.col("p.revision")
     well_formed = (
@@ -96,7 +99,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         _int_field(rev["parentid"]).alias("parent_id"),
         rev["timestamp"].try_cast("timestamp").alias("rev_ts"),
         contributor.alias("contributor"),
-        F.coalesce(rev["text"]["_VALUE"], F.lit("")).alias("body"),
+        # The parser drops a body of white space only.
+        F.coalesce(F.nullif(rev["text"]["_VALUE"], F.lit("")), F.regexp_extract("page_xml", BLANK_BODY, 1)).alias("body"),
         _int_field(rev["text"]["_bytes"]).alias("text_bytes"),
     )
 
@@ -135,41 +139,47 @@ def with_article_reason(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- markup rendering
 
-NAMED_ENTITIES = (  # HTML character entities and their characters
-    ("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-    ("&ndash;", "\u2013"), ("&mdash;", "\u2014"),
-)
-NUMERIC_REF = "&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+# A numeric character reference or a named one (HTML's list, from the standard library).
+ENTITY = "&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,7});"
+# A template without others inside, single braces allowed, or a template parameter.
+INNERMOST_TEMPLATE = "\\{\\{\\{[^{}]*+\\}\\}\\}|\\{\\{(?:[^{}]++|\\{(?!\\{)|\\}(?!\\}))*+\\}\\}"
+# What a file link's caption may hold: text and links.
+CAPTION = "(?:[^\\[\\]]++|\\[\\[[^\\[\\]]*+\\]\\]|\\[[^\\[\\]]*+\\])*+"
 
 
 def _strip_templates(s: Column) -> Column:
-    """Remove ``{{…}}`` templates, nested ones included: each pass removes
-    the innermost templates, and there are never more passes needed than
-    ``{{`` openers in the text."""
+    """Remove ``{{…}}`` templates, nested ones included: each pass removes the
+    innermost templates. There are never more passes than ``{{`` openers, and
+    once a pass changes nothing the rest leave the text alone."""
     n_open = F.size(F.split(s, "\\{\\{")) - 1
-    return F.aggregate(
+    again = lambda acc: F.octet_length(acc["s"]) != acc["before"]
+    return F.when(n_open > 0, F.aggregate(
         F.sequence(F.lit(1), F.greatest(n_open, F.lit(1))),
-        s,
-        lambda acc, _: F.when(acc.contains("{{"), F.regexp_replace(acc, "\\{\\{[^{}]*\\}\\}", "")).otherwise(acc),
-    )
+        F.struct(s.alias("s"), F.lit(-1).alias("before")),
+        lambda acc, _: F.struct(
+            F.when(again(acc), F.regexp_replace(acc["s"], INNERMOST_TEMPLATE, "")).otherwise(acc["s"]).alias("s"),
+            F.octet_length(acc["s"]).alias("before")),
+        lambda acc: acc["s"],
+    )).otherwise(s)
 
 
-def _unescape_numeric(s: Column) -> Column:
-    """Replace numeric character references by their characters; a
-    reference to no valid code point is left as it is."""
-    parts = F.split(s, NUMERIC_REF, -1)
-    codes = F.regexp_extract_all(s, F.lit(NUMERIC_REF), 1)
+def _unescape(s: Column) -> Column:
+    """Replace character references by their characters, once: what they spell
+    is not unescaped again. Unknown ones stay; ``&nbsp;`` becomes a space."""
+    names = {**name2codepoint, "apos": ord("'"), "nbsp": ord(" ")}
+    named = F.from_json(F.lit(json.dumps({name: chr(code) for name, code in names.items()})), "map<string, string>")
 
     def char(c: Column) -> Column:
-        code = F.when(c.startswith("x") | c.startswith("X"), F.conv(F.substring(c, 2, 10), 16, 10).cast("long")).otherwise(
-            c.cast("long"))
+        code = F.when(c.rlike("^#[xX]"), F.conv(F.substring(c, 3, 10), 16, 10).cast("long")).when(
+            c.startswith("#"), F.substring(c, 2, 10).cast("long"))
         valid = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(
-            F.concat(F.lit("&#"), c, F.lit(";")))
+        found = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).when(
+            ~c.startswith("#"), F.try_element_at(named, c))
+        return F.coalesce(found, F.concat(F.lit("&"), c, F.lit(";")))
 
-    chars = F.transform(codes, char)
-    joined = F.array_join(F.zip_with(parts, F.concat(chars, F.array(F.lit(""))), lambda p, c: F.concat(p, c)), "")
-    return F.when(s.contains("&#"), joined).otherwise(s)
+    chars = F.transform(F.regexp_extract_all(s, F.lit(ENTITY), 1), char)
+    pieces = F.zip_with(F.split(s, ENTITY, -1), F.concat(chars, F.array(F.lit(""))), lambda p, c: F.concat(p, c))
+    return F.when(s.contains("&"), F.array_join(pieces, "")).otherwise(s)
 
 
 def render_markup(body: Column) -> Column:
@@ -182,7 +192,7 @@ def render_markup(body: Column) -> Column:
     s = F.regexp_replace(s, "(?s)<ref(\\s[^<>]*)?/>", "")
     s = F.regexp_replace(s, "(?s)<ref(\\s[^<>]*)?>.*?</ref\\s*>", "")
     s = _strip_templates(s)
-    s = F.regexp_replace(s, "\\[\\[\\s*(Category|File|[a-z]{2,3})\\s*:[^\\[\\]]*\\]\\]", "")
+    s = F.regexp_replace(s, "\\[\\[\\s*(?:Category|File|[a-z]{2,3})\\s*:" + CAPTION + "\\]\\]", "")
     s = F.regexp_replace(s, "\\[\\[[^\\[\\]|]*\\|([^\\[\\]]*)\\]\\]", "$1")
     s = F.regexp_replace(s, "\\[\\[([^\\[\\]|]*)\\]\\]", "$1")
     s = F.regexp_replace(s, "\\[https?://[^\\s\\]]*[ \\t]+([^\\]]*)\\]", "$1")
@@ -191,10 +201,7 @@ def render_markup(body: Column) -> Column:
     s = F.regexp_replace(s, "'''|''", "")
     s = F.regexp_replace(s, "(?m)^(=+)[ \\t]*(.*?)[ \\t]*\\1[ \\t]*$", "$2")
     s = F.regexp_replace(s, "</?[A-Za-z][^<>]*>", "")
-    for name, char in NAMED_ENTITIES:
-        s = F.replace(s, F.lit(name), F.lit(char))
-    s = _unescape_numeric(s)
-    return F.replace(s, F.lit("&amp;"), F.lit("&"))
+    return _unescape(s)
 
 
 def plain_text(title: Column, body: Column) -> Column:
