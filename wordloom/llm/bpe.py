@@ -25,6 +25,9 @@ from wordloom.sources.tables import read_table
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
+#: Bytes of text or token ids worked on at once; hashing takes several times as much memory.
+PART = 2 << 20
+
 
 def byte_characters() -> list[str]:
     """The character that stands for each byte in the vocabulary: printable
@@ -139,9 +142,9 @@ def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
-def _encoded(batches, definition: str, block: int = 32 << 20):
+def _encoded(batches, definition: str, block: int = 16 << 20):
     """(ids of rows, token ids in a row, offsets) for parts of the input; the
-    words of about 32 MB of text are merged at once."""
+    words of about 16 MB of text are merged at once."""
     import regex
 
     vocabulary, split, table = Vocabulary(definition), regex.compile(SPLIT), chunks.byte_table(blank=False)
@@ -166,7 +169,7 @@ def _encoded(batches, definition: str, block: int = 32 << 20):
             yield names, tokens, at[last]
 
     number, held, size = chunks.Interner(), [], 0
-    for part in chunks.slices(batches, "text"):
+    for part in chunks.slices(batches, "text", PART):
         text = part.column("text")
         marked = np.zeros(len(text), bool)
         for s in vocabulary.special:
@@ -220,7 +223,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
         words = Vocabulary(shared.value).bytes
         bounds = np.concatenate([[0], np.cumsum([len(w) for w in words])])
         values = np.frombuffer(b"".join(words), np.uint8)
-        for part in chunks.slices(batches, "tokens"):
+        for part in chunks.slices(batches, "tokens", PART):
             column = part.column("tokens")
             texts = []
             for tokens in column:
