@@ -1,9 +1,7 @@
 import os
 import uuid
 
-from pyspark.sql import functions as F
-
-from wordloom.operators import wiki
+from wordloom.operators import reviews, wiki
 from wordloom.session import shared_dir
 from wordloom.sources.files import read_dump_files, read_review_files
 
@@ -24,7 +22,9 @@ def test_review_files_round_trip(spark):
     for name, lines in files.items():
         with open(f"{root}/{name}", "w", encoding="utf-8") as fh:
             fh.write("\n".join(lines) + "\n")
-    got = sorted((r.source_file, r.line_no, r.value) for r in read_review_files(spark, root).collect())
+    rows = read_review_files(spark, root).orderBy("line_id").collect()
+    got = [(r.source_file, r.line_no, r.value) for r in rows]
+    assert [r.line_id for r in rows] == [1, 2, 3, 4, 5]
     expect = sorted((n, i + 1, v) for n, ls in files.items() for i, v in enumerate(ls))
     assert got == expect
 
@@ -38,8 +38,34 @@ def test_dump_files_cut_pages(spark):
     with open(f"{root}/zzwiki-20260101-pages-articles1.xml", "w", encoding="utf-8") as fh:
         fh.write(body)
     recs = read_dump_files(spark, root)
-    parsed = wiki.parse_records(recs.withColumn("record_id", F.monotonically_increasing_id()))
+    parsed = wiki.parse_records(recs)
     rows = parsed.collect()
     assert len(rows) == 5 and all(r.reason is None for r in rows)
     assert sorted(r.page_id for r in rows) == list(range(5)) and rows[0].body == "a&b"
     assert {r.dump_name for r in rows} == {"zzwiki-20260101-pages-articles1.xml"}
+
+
+def test_line_numbers_run_on_over_split_files(spark):
+    root = local_root(spark, "test-split")
+    os.makedirs(root)
+    for name in ("a.txt", "b.txt"):
+        with open(f"{root}/{name}", "w", encoding="utf-8") as fh:
+            fh.writelines(f"5 {name} {i}\n" for i in range(1, 3001))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "5000")
+    try:
+        rows = read_review_files(spark, root).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(r.line_id for r in rows) == list(range(1, 6001))
+    assert all(r.value == f"5 {r.source_file} {r.line_no}" for r in rows)
+
+
+def test_review_files_feed_the_ingest(spark):
+    root = local_root(spark, "test-ingest")
+    os.makedirs(root)
+    with open(f"{root}/a.txt", "w", encoding="utf-8") as fh:  # made-up reviews
+        fh.write("5 好看\n5 好看\n4 还行\n1 难看\n")
+    clean = reviews.clean_reviews(reviews.classify_distinct_lines(read_review_files(spark, root)))
+    assert sorted((r.line_id, r.rating_raw, r.text) for r in clean.collect()) == [(1, "5", "好看"), (4, "1", "难看")]
