@@ -46,3 +46,14 @@ def test_hourly_counts_include_late_lines(spark):
     # Line 7 is kept without a collection time, so it is not counted; line 9
     # repeats it and is dropped; line 4 is late and lands in its own hour.
     assert got == {("2026-01-01 01:00:00", "5"): 1, ("2026-01-01 01:00:00", "1"): 1, ("2026-01-01 00:00:00", "2"): 1}
+
+
+def test_replayed_batch_gives_the_same_first_arrivals(spark):
+    seen = f"{shared_dir(spark)}/test-seen-{uuid.uuid4().hex[:8]}"
+    # Made-up lines; one value makes up most of the second batch.
+    kind = "value string, line_id long, collected_at timestamp"
+    one = spark.createDataFrame([("5 好看", 1, None), (None, 2, None)], kind)
+    two = spark.createDataFrame([("1 难看", i, None) for i in range(9, 3, -1)] + [("5 好看", 3, None), (None, 10, None)], kind)
+    assert sorted(r.line_id for r in streams.first_arrivals(one, 0, seen).collect()) == [1, 2]
+    for _ in range(2):
+        assert [(r.value, r.line_id) for r in streams.first_arrivals(two, 1, seen).collect()] == [("1 难看", 4)]

@@ -6,47 +6,36 @@ writes each micro-batch's output under ``batch_id=<n>``, overwriting that
 folder if the batch is replayed after a failure, so restarts neither lose
 nor duplicate rows.
 
-A value seen before is dropped by keyed streaming state (one entry per
-distinct value, partitioned by value across the cluster): the first arrival
-of a value, its smallest line id, is the only one that passes.
+Of each value only its first arrival passes: the one with the smallest line id
+of the first batch that holds it. A batch is reduced to its distinct values by
+an ordinary aggregation, which collapses copies inside their tasks, and those
+of earlier batches are dropped by an anti-join on digests.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordloom.operators import reviews
 
 LINE_SCHEMA = "line_id long, source_file string, line_no long, value string, collected_at timestamp"
-FIRST_SCHEMA = "value string, line_id long, collected_at timestamp"
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a value's first arrival once; remember that it was seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if len(pdf) == 0:
-        return
-    first = pdf.loc[[pdf["line_id"].idxmin()], ["value", "line_id", "collected_at"]]
-    state.update((int(first["line_id"].iloc[0]),))
-    yield first
-
-
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """Streaming dedup of raw lines by exact value, keeping the smallest line id."""
-    return lines.select("value", "line_id", "collected_at").groupBy("value").applyInPandasWithState(
-        _first_arrival, FIRST_SCHEMA, "line_id long", "append", GroupStateTimeout.NoTimeout
-    )
+
+
+def first_arrivals(lines: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """The first arrivals (value, line_id, collected_at) of one micro-batch.
+
+    They are kept as ``<seen_dir>/batch_id=<n>``. Only earlier batches are looked
+    at, so a replayed batch gives the same rows again.
+    """
+    spark, path = lines.sparkSession, f"{seen_dir}/batch_id={batch_id}"
+    firsts = lines.groupBy("value").agg(F.min(F.struct("line_id", "collected_at")).alias("first")).select(
+        "value", "first.*", F.expr("coalesce(unhex(sha2(value, 256)), x'')").alias("digest"))
+    seen = read_batches(spark, seen_dir, "digest binary, batch_id int").where(F.col("batch_id") < batch_id)
+    firsts.join(seen.select("digest"), "digest", "left_anti").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("value", "line_id", "collected_at")
 
 
 def utc_hour(ts):
@@ -75,15 +64,13 @@ def review_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, che
     ``<out_dir>/quarantine``. Returns the clean table so far."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        c = reviews.classify_values(batch)
-        c.persist()
+        c = reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/seen"))
         reviews.clean_reviews(c, extra=("collected_at",)).write.mode("overwrite").parquet(
             f"{out_dir}/clean/batch_id={batch_id}")
         reviews.review_rejects(c).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        c.unpersist()
 
     q = (
-        first_arrivals(read_lines(spark, source_dir, max_files_per_trigger))
+        read_lines(spark, source_dir, max_files_per_trigger)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{checkpoint_dir}/ingest")
         .trigger(availableNow=True)
@@ -116,13 +103,14 @@ def review_stream_rating_counts(spark: SparkSession, source_dir: str, out_dir: s
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        kept = reviews.clean_reviews(reviews.classify_values(batch), extra=("collected_at",))
+        kept = reviews.clean_reviews(
+            reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/seen")), extra=("collected_at",))
         kept.where(F.col("collected_at").isNotNull()).groupBy(
             utc_hour(F.col("collected_at")).alias("window_start"), "rating_raw"
         ).agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
     q = (
-        first_arrivals(read_lines(spark, source_dir, max_files_per_trigger))
+        read_lines(spark, source_dir, max_files_per_trigger)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{checkpoint_dir}/rating_counts")
         .trigger(availableNow=True)
