@@ -205,22 +205,16 @@ class TrainingResult:
     out_dir: str
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str, label_col: str = "rating",
-                       out_dir: str | None = None) -> TrainingResult:
+def evaluate_split(spark: SparkSession, f: ReviewFeatures, out_dir: str) -> TrainingResult:
     """Fit on the seeded 70% split and evaluate on the rest.
 
-    Writes the model (class priors and per-bucket likelihoods), the IDF
-    weights and the held-out predictions. IDF is fitted on all kept reviews.
+    A row's split follows from its line id alone, so feature rows are told apart
+    without a join. Writes the model (class priors and per-bucket likelihoods),
+    the IDF weights and the held-out predictions.
     """
-    out_dir = out_dir or new_output_dir(spark, f"review-model-{label_col}")
-    f = _features(spark, data_dir, label_col)
-    assigned = split.train_test_split(f.examples, weights=WEIGHTS, seed=SEED)
-    assigned.write.mode("overwrite").parquet(f"{out_dir}/split")
-    assigned = spark.read.parquet(f"{out_dir}/split")
-    train_ids = assigned.where(F.col("split") == "train")
-    test_ids = assigned.where(F.col("split") == "test")
-    train_w = f.weights.join(train_ids.select("line_id"), "line_id", "left_semi")
-    model = bayes.nb_train(train_ids.select("line_id", "label"), train_w)
+    examples, weights = (split.train_test_split(rows, weights=WEIGHTS, seed=SEED) for rows in (f.examples, f.weights))
+    train, test = F.col("split") == "train", F.col("split") == "test"
+    model = bayes.nb_train(examples.where(train).drop("split"), weights.where(train).drop("split"))
     model.classes.write.mode("overwrite").parquet(f"{out_dir}/model_classes")
     model.theta.write.mode("overwrite").parquet(f"{out_dir}/model_theta")
     f.idf.write.mode("overwrite").parquet(f"{out_dir}/idf")
@@ -229,11 +223,16 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, label_col: str = "rat
         theta=spark.read.parquet(f"{out_dir}/model_theta"),
         labels=model.labels, num_features=model.num_features,
     )
-    test_w = f.weights.join(test_ids.select("line_id"), "line_id", "left_semi")
-    preds = bayes.nb_predict(model, test_ids.select("line_id", "label"), test_w, keep=("label",))
+    preds = bayes.nb_predict(model, examples.where(test).drop("split"), weights.where(test).drop("split"), keep=("label",))
     preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     preds = spark.read.parquet(f"{out_dir}/predictions")
-    return TrainingResult(report=bayes.per_label_report(assigned, preds), predictions=preds, out_dir=out_dir)
+    return TrainingResult(report=bayes.per_label_report(examples, preds), predictions=preds, out_dir=out_dir)
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str, label_col: str = "rating",
+                       out_dir: str | None = None) -> TrainingResult:
+    """Fit and evaluate on the clean reviews. IDF is fitted on all of them."""
+    return evaluate_split(spark, _features(spark, data_dir, label_col), out_dir or new_output_dir(spark, f"review-model-{label_col}"))
 
 
 def review_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,17 +245,8 @@ def polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_reviews(spark, data_dir).withColumn(
         "polarity_label", F.when(F.col("polarity") == "positive", 1.0).otherwise(0.0)
     )
-    out_dir = new_output_dir(spark, "review-model-polarity")
     f = review_features(spark, clean, read_table(spark, data_dir, "seg_dictionary"), label_col="polarity_label")
-    assigned = split.train_test_split(f.examples, weights=WEIGHTS, seed=SEED)
-    train_ids = assigned.where(F.col("split") == "train")
-    test_ids = assigned.where(F.col("split") == "test")
-    model = bayes.nb_train(train_ids.select("line_id", "label"),
-                           f.weights.join(train_ids.select("line_id"), "line_id", "left_semi"))
-    preds = bayes.nb_predict(model, test_ids.select("line_id", "label"),
-                             f.weights.join(test_ids.select("line_id"), "line_id", "left_semi"), keep=("label",))
-    preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    return bayes.per_label_report(assigned, spark.read.parquet(f"{out_dir}/predictions"))
+    return evaluate_split(spark, f, new_output_dir(spark, "review-model-polarity")).report
 
 
 def nb_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
