@@ -225,34 +225,25 @@ def merge_current(pages: DataFrame) -> DataFrame:
     revision. The result does not depend on the order records arrive in,
     and applying the same records again changes nothing.
 
-    Two aggregations with map-side combine: per (page, revision) to collapse
-    repeats, then per page. A page holding a large share of all records is
-    reduced to one row per task before its shuffle.
+    The winners are found on ids and times alone, by two aggregations with
+    map-side combine, so a page holding a large share of all records is reduced
+    to one row per task before its shuffle. One join then fetches their texts,
+    by record, which spreads such a page too. ``pages`` is read twice: pass a
+    written table.
     """
-    has_first = "first_seen_dump" in pages.columns
-    first = F.col("first_seen_dump") if has_first else F.col("dump_name")
-    rec = F.struct(
-        F.col("record_id"), F.col("ns"), F.col("title"), F.col("redirect_title"), F.col("body"),
-    )
+    first = F.col("first_seen_dump" if "first_seen_dump" in pages.columns else "dump_name")
+    key = ["page_id", "revision_id", "record_id"]
     per_revision = pages.groupBy("page_id", "revision_id").agg(
         F.max("rev_ts").alias("rev_ts"),
         F.min(F.struct(dump_date(first).alias("d"), first.alias("name")))["name"].alias("first_seen_dump"),
-        F.min(rec).alias("rec"),
+        F.min("record_id").alias("record_id"),
     )
     current = per_revision.groupBy("page_id").agg(
-        F.max(F.struct("rev_ts", "revision_id", "first_seen_dump", "rec")).alias("cur")
-    )
-    return current.select(
-        "page_id",
-        F.col("cur.revision_id").alias("revision_id"),
-        F.col("cur.rev_ts").alias("rev_ts"),
-        F.col("cur.first_seen_dump").alias("first_seen_dump"),
-        F.col("cur.rec.record_id").alias("record_id"),
-        F.col("cur.rec.ns").alias("ns"),
-        F.col("cur.rec.title").alias("title"),
-        F.col("cur.rec.redirect_title").alias("redirect_title"),
-        F.col("cur.rec.body").alias("body"),
-    )
+        F.max(F.struct("rev_ts", "revision_id", "first_seen_dump", "record_id")).alias("cur")).select("page_id", "cur.*")
+    texts = pages.select(*key, "ns", "title", "redirect_title", "body")
+    # a record that was applied twice is there twice
+    return current.join(texts, key).dropDuplicates(key).select(
+        "page_id", "revision_id", "rev_ts", "first_seen_dump", "record_id", "ns", "title", "redirect_title", "body")
 
 
 def current_articles(state: DataFrame) -> DataFrame:

@@ -105,28 +105,24 @@ def apply_dump(spark: SparkSession, state_dir: str | None, pages: DataFrame, new
 def upsert_dumps(spark: SparkSession, records: DataFrame, out_dir: str, one_by_one: bool = False) -> DataFrame:
     """Merge dump records into the current-articles table.
 
-    With ``one_by_one`` the dumps are applied in order of their date, each
-    producing a new state version; otherwise all records are merged at once
-    (the merge is order-independent, so both give the same table).
+    With ``one_by_one`` the dumps are applied in order of their date, all files
+    of a date together, each date producing a new state version; otherwise all
+    records are merged at once (the merge is order-independent, so both give the
+    same table). Records are parsed once.
     """
-    pages = wiki.valid_pages(wiki.parse_records(records))
+    wiki.valid_pages(wiki.parse_records(records)).write.mode("overwrite").parquet(f"{out_dir}/valid_pages")
+    pages = spark.read.parquet(f"{out_dir}/valid_pages")
     if one_by_one:
-        # Parse once; each dump's merge then reads only its own records.
-        pages.write.mode("overwrite").parquet(f"{out_dir}/valid_pages")
-        pages = spark.read.parquet(f"{out_dir}/valid_pages")
-        dumps = [r.dump_name for r in pages.select("dump_name").distinct().collect()]
-        dumps.sort(key=lambda d: (wiki_dump_date(d), d))
-        state = None
-        for i, d in enumerate(dumps):
-            nxt = f"{out_dir}/state/v{i:05d}"
-            apply_dump(spark, state, pages.where(F.col("dump_name") == d), nxt)
-            state = nxt
-        state_df = spark.read.parquet(state) if state else None
+        date = wiki.dump_date(F.col("dump_name"))
+        parts = [pages.where(date == r.d) for r in pages.select(date.alias("d")).distinct().orderBy("d").collect()]
     else:
-        state_df = apply_dump(spark, None, pages, f"{out_dir}/state/v00000")
-    if state_df is None:
-        return spark.createDataFrame([], "page_id long, revision_id long, rev_ts timestamp, title string, text string, first_seen_dump string")
-    wiki.current_articles(state_df).write.mode("overwrite").parquet(f"{out_dir}/current_articles")
+        parts = [pages]
+    state = None
+    for i, part in enumerate(parts or [pages]):
+        following = f"{out_dir}/state/v{i:05d}"
+        apply_dump(spark, state, part, following)
+        state = following
+    wiki.current_articles(spark.read.parquet(state)).write.mode("overwrite").parquet(f"{out_dir}/current_articles")
     return spark.read.parquet(f"{out_dir}/current_articles")
 
 
