@@ -90,3 +90,19 @@ def test_scoring_new_texts(spark):
         assert got[4] == got[5] == 1.0
         assert got[6] == 5.0
         assert got[7] in (1.0, 5.0)
+
+
+def test_evaluation_holds_out_the_other_part_of_the_split(spark):
+    from wordloom.plans.reviews import evaluate_split, review_features
+    from wordloom.session import new_output_dir
+
+    # Made-up reviews whose words tell their rating.
+    clean = spark.createDataFrame([(i, 5.0, "好看") if i % 2 else (i, 1.0, "难看") for i in range(60)],
+                                  "line_id long, rating double, text string")
+    f = review_features(spark, clean, spark.createDataFrame([("好看",), ("难看",)], "word string"))
+    assert all(r.df == 30 and r.idf == pytest.approx(math.log(61 / 31)) for r in f.idf.collect())
+    assert all(r.weight == pytest.approx(math.log(61 / 31)) for r in f.weights.collect())
+    found = evaluate_split(spark, f, new_output_dir(spark, "test-evaluation")).predictions.collect()
+    held_out = split.train_test_split(clean, weights=(0.7, 0.3), seed=0).where("split = 'test'").collect()
+    assert {r.line_id for r in found} == {r.line_id for r in held_out}
+    assert all(r.prediction == r.label for r in found)

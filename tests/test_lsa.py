@@ -178,3 +178,51 @@ def test_vocabulary_cut_leaves_empty_rows(spark):
     assert len(rows) == 6 and rows[1] == ([], [])
     assert rows[5][0] == [0, 1]
     assert all(r.n_docs == 6 for r in m.idf.collect())
+
+
+def test_concept_views_rank_the_factors(spark):
+    from wordloom.operators import lsa
+
+    m = matrix(spark)
+    model = W.fit_lsa(spark, m, 3)
+
+    def ranked(rows, column, names):  # largest weight first, ties by id
+        weights = {r[0]: r[column] for r in rows}
+        return {c: [names[i] for i in sorted(weights, key=lambda i: (-weights[i][c], i))[:2]] for c in range(2)}
+
+    terms = lsa.concept_top_terms(model.v, m.vocab, 2, 2)
+    docs = lsa.concept_top_docs(model.u, model.titles, 2, 2)
+    best_terms = ranked(model.v.select("term_id", "v").collect(), "v", {r.term_id: r.term for r in m.vocab.collect()})
+    best_docs = ranked(model.u.select("doc_id", "u").collect(), "u", {d: f"doc-{d}" for d in DOCS})
+    assert {(r.concept, r.rank): r.term for r in terms.collect()} == {(c, i + 1): t for c, ts in best_terms.items() for i, t in enumerate(ts)}
+    assert {(r.concept, r.rank): r.title for r in docs.collect()} == {(c, i + 1): t for c, ts in best_docs.items() for i, t in enumerate(ts)}
+    summary = {r.concept: (r.terms, r.docs) for r in lsa.concept_summary(terms, docs).collect()}
+    assert summary == {c: (", ".join(best_terms[c]), ", ".join(best_docs[c])) for c in range(2)}
+
+
+def test_explained_variance_sums_to_one_at_full_rank(spark):
+    from pyspark.sql import functions as F
+
+    from wordloom.operators import lsa
+
+    m = matrix(spark)
+    model = W.fit_lsa(spark, m, 6)
+    total = sum(r.weight ** 2 for r in m.tfidf.collect())
+    rows = lsa.explained_variance(model.sigma_df, F.lit(total)).orderBy("concept").collect()
+    assert [r.share for r in rows] == pytest.approx([s * s / total for s in model.sigma])
+    assert rows[-1].cumulative == pytest.approx(1.0)
+
+
+def test_corpus_keeps_documents_with_two_terms(spark):
+    # Made-up articles; 'the' is a stop word and 'cats' has a lemma.
+    articles = spark.createDataFrame(
+        [(1, "A", "Cats chase cats."), (2, "B", "Cat"), (3, "C", "The dog."), (4, "D", "Dog chase")],
+        "page_id long, title string, text string")
+    stops = spark.createDataFrame([("the",)], "word string")
+    lexicon = spark.createDataFrame([("cats", "cat")], "form string, lemma string")
+    out = f"{shared_dir(spark)}/test-corpus-{uuid.uuid4().hex[:8]}"
+    t = W.article_terms(spark, articles, stops, lexicon, out)
+    assert sorted(tuple(r) for r in t.corpus.select("doc_id", "title", "n_terms").collect()) == [(1, "A", 3), (4, "D", 2)]
+    m = W.build_matrix(spark, t, out, num_terms=1)  # 'cat' and 'chase' occur twice: the first by name stays
+    assert [(r.term, r.cf, r.df) for r in m.vocab.collect()] == [("cat", 2, 1)]
+    assert {r.doc_id: list(r.term_ids) for r in m.packed.collect()} == {1: [0], 4: []}
