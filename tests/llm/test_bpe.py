@@ -7,7 +7,9 @@ from wordloom.llm import bpe
 
 #: Made-up texts with special tokens, odd white space and long runs.
 TEXTS = [None, "", "  ", "Don't <|endoftext|>x", "<|endoftext|>", "a  <|endoftext|>  b <|endoftext|> ", "a\x1cb c   d  e", "x̂ 中文 🎉👩‍👩‍👧",
-         "aaaaaaaaaaa aaaaaa hahahahaha" * 3, "\n\n x \n y\r\n", " x", "x ", "½²3 ª º 12_67", "'s'S 'RE we'll", "long " * 40_000]
+         "aaaaaaaaaaa aaaaaa hahahahaha" * 3, "\n\n x \n y\r\n", " x", "x ", "½²3 ª º 12_67", "'s'S 'RE we'll", "long " * 40_000,
+         *(f"a{' \u00a0' * n}{end}" for n in (1, 2, 4, 8, 9) for end in ("", "b", " b", "\u00a0 b")),
+         *(f"x {chr(c)} {chr(c)}y  {chr(c)}" for c in (0x85, 0x1680, 0x2003, 0x200B, 0x2028, 0x202F, 0x205F, 0x3000, 0x3001, 0xA1))]
 
 
 def test_equals_library_and_round_trip(spark):

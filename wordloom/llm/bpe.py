@@ -25,6 +25,9 @@ from wordloom.sources.tables import read_table
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
+#: White space outside ASCII, as its UTF-8 bytes read as one number.
+WIDE_SPACE = np.array([int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
+
 #: Bytes of text or token ids worked on at once; hashing takes several times as much memory.
 PART = 2 << 20
 
@@ -132,11 +135,17 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray,
 
 
 def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts start, and each blank that the word after it takes along."""
+    """Where texts start, and each blank that the word after it takes along.
+    Runs of white space of any kind stay whole, as merges can span them."""
     if not len(data):
         return np.empty(0, np.int64)
     start = np.zeros(len(data), bool)
     start[:-1] = (data[:-1] == 32) & ~chunks.SPACE[data[1:]]
+    wide = np.flatnonzero(start[:-1] & (data[1:] >= 0xC2))
+    code = np.zeros(len(wide), np.int64)
+    for length in (1, 2, 3):
+        code = code << 8 | data[np.minimum(wide + length, len(data) - 1)]
+        start[wide[np.isin(code, WIDE_SPACE)]] = False
     start[offsets[1:][offsets[1:] > 0] - 1] = False  # a text's last blank stays with those before it
     start[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(start)
