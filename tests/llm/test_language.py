@@ -24,3 +24,11 @@ def test_odd_texts(spark):
     assert found[103][0] in ("en", "de") and found[None][0] == "en" and found[4][0] == "de"
     assert language.identify(docs.limit(0), "true").count() == 0
     assert {r.lang_pred for r in language.identify(docs.withColumn("lang", F.lit(None).cast("string")), "true").collect()} == {"und"}
+
+
+def test_copies_count_once(spark):
+    rows = [(f"{'the of and with' if i % 2 else 'der die und mit'} {'abcdefghij'[i // 2 % 10] * 3} {'klmnopqrst'[i // 20] * 3}", "en" if i % 2 else "de") for i in range(200)]
+    rows += [("the of and with", "en")] * 5000  # must not take the place of the other English texts
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(docs, "true", per_language=30).collect()}
+    assert sum(got[i] == rows[i][1] for i in range(200)) >= 190

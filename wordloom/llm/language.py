@@ -77,7 +77,7 @@ def identify(docs: DataFrame, learn: str, per_language: int = 1500, epochs: int
 
     Only texts for which the SQL condition ``learn`` holds and whose language is
     known are learned from: document frequencies come from all of them, the
-    weights from about ``per_language`` texts of each language, and the
+    weights from about ``per_language`` different texts of each language, and the
     temperature from about a third as many others. A prediction sees the text
     alone. ``lang_pred`` is 'und' with score 0 for null and for texts without a
     letter, or if there is nothing to learn from. Repeated rows are judged each;
@@ -86,9 +86,11 @@ def identify(docs: DataFrame, learn: str, per_language: int = 1500, epochs: int
     spark = docs.sparkSession
     learned = docs.where(learn).where(F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null")
-    texts = {r.lang: r["count"] for r in learned.groupBy("lang").count().collect()}
+    sizes = learned.groupBy("lang", F.xxhash64("text").alias("text")).agg(F.count("*").alias("copies")).groupBy("lang").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("copies")).collect()
+    texts = {r.lang: r.texts for r in sizes}
     languages = sorted(texts)
-    total = sum(texts.values())
+    total = sum(r.copies for r in sizes)
 
     def frequencies(batches):
         seen = np.zeros(1 << BITS, np.int64)
@@ -102,7 +104,8 @@ def identify(docs: DataFrame, learn: str, per_language: int = 1500, epochs: int
     idf = np.full(1 << BITS, np.log(1.0 + total) + 1)
     idf[found.column("feature").to_numpy()] = np.log((1 + total) / (1 + found.column("n").to_numpy())) + 1
 
-    # Texts are drawn by their hash: the first part trains, the next calibrates.
+    # Texts are drawn by their hash: the first part trains, the next calibrates. All
+    # copies of a text are drawn together, and then count once.
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     share = F.lit(0.0)
     for name in languages:
@@ -121,7 +124,7 @@ def identify(docs: DataFrame, learn: str, per_language: int = 1500, epochs: int
             yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(w[at], len(rows)))], ["at", "value"])
 
     # The trainers' weights are averaged by their numbers of texts, which stand at -1.
-    found = learned.where(draw < share).repartition(trainers, F.xxhash64("text")).mapInArrow(fit, "at long, value double").groupBy("at").agg(
+    found = learned.where(draw < share).distinct().repartition(trainers, F.xxhash64("text")).mapInArrow(fit, "at long, value double").groupBy("at").agg(
         F.sum("value").alias("value")).toArrow()
     at, value = found.column("at").to_numpy(), found.column("value").to_numpy()
     weights = np.zeros((1 << BITS, max(len(languages), 1)))
@@ -134,7 +137,7 @@ def identify(docs: DataFrame, learn: str, per_language: int = 1500, epochs: int
             rows = [x @ weights for x in _features(part.column("text").to_pylist(), idf)]
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(np.concatenate(rows).tolist(), pa.list_(pa.float64()))], ["lang", "margins"])
 
-    other = learned.where((draw >= share) & (draw < share * F.lit(4 / 3))).mapInArrow(margins, "lang string, margins array<double>").toArrow()
+    other = learned.where((draw >= share) & (draw < share * F.lit(4 / 3))).distinct().mapInArrow(margins, "lang string, margins array<double>").toArrow()
     heat = 1.0
     if other.num_rows:
         m, label = np.array(other.column("margins").to_pylist()), np.array([languages.index(x) for x in other.column("lang").to_pylist()])
