@@ -44,13 +44,14 @@ def shard_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, shards), [len(keys)]])
 
 
-def look_up(rows: DataFrame, bits: int, keys_of, table: DataFrame) -> DataFrame:
+def look_up(rows: DataFrame, bits: int, keys_of, table: DataFrame, copies: int = 1, kind: str = "float32") -> DataFrame:
     """Fetch the values of each block's keys from a table of any size.
 
     ``keys_of(block)`` gives a block's distinct keys, sorted as unsigned 64-bit
     integers. ``table`` has a row (key long, value double) for each known key.
     The answer has one row for each block and shard; ``values_of`` joins those
-    of a block, NaN for unknown keys.
+    of a block, NaN for unknown keys. ``copies`` of each shard share its blocks.
+    ``kind`` is the type that values are sent in.
     """
     import pyarrow as pa
 
@@ -58,8 +59,9 @@ def look_up(rows: DataFrame, bits: int, keys_of, table: DataFrame) -> DataFrame:
         keys = keys_of(block)
         cuts = shard_bounds(keys, bits).tolist()
         parts = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        return pa.table({"shard": pa.array([s for s, _, _ in parts], pa.int64()),
-                         "block": pa.array([block.column(BLOCK)[0].as_py()] * len(parts), pa.int64()),
+        number = block.column(BLOCK)[0].as_py()
+        return pa.table({"shard": pa.array([s * copies + number % copies for s, _, _ in parts], pa.int64()),
+                         "block": pa.array([number] * len(parts), pa.int64()),
                          "keys": pa.array([pack(keys[a:b]) for _, a, b in parts], pa.binary())})
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
@@ -71,16 +73,24 @@ def look_up(rows: DataFrame, bits: int, keys_of, table: DataFrame) -> DataFrame:
         for x in asked.column("keys"):
             keys = unpack(x.as_buffer(), np.uint64)
             at = np.searchsorted(key, keys)
-            out.append(np.where(key[at] == keys, value[at], np.nan).astype(np.float32).tobytes())
+            out.append(np.where(key[at] == keys, value[at], np.nan).astype(kind).tobytes())
         return pa.table({"shard": asked.column("shard"), "block": asked.column("block"), "values": pa.array(out, pa.binary())})
 
     asked = rows.groupBy(BLOCK).applyInArrow(ask, "shard long, block long, keys binary")
     shard = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0)
-    known = table.select(shard.cast("long").alias("shard"), "key", F.col("value").cast("double"))
+    known = table.select(F.explode(F.sequence(shard.cast("long") * copies, shard.cast("long") * copies + (copies - 1))).alias("shard"),
+                         "key", F.col("value").cast("double"))
     return asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
         answer, "shard long, block long, values binary")
 
 
-def values_of(answers) -> np.ndarray:
+def values_of(answers, kind: str = "float32") -> np.ndarray:
     """The values for a block's sorted keys, from its answers."""
-    return np.frombuffer(b"".join(answers.sort_by("shard").column("values").to_pylist()), np.float32).astype(np.float64)
+    return np.frombuffer(b"".join(answers.sort_by("shard").column("values").to_pylist()), kind).astype(np.float64)
+
+
+def shards_for(table_rows: int, blocks: int, size: int = 1 << 18, most: int = 128) -> tuple[int, int]:
+    """Bits and copies for :func:`look_up`: shards of up to ``size`` keys, each
+    copy answering about ``most`` blocks. So the number of messages grows with
+    that of blocks alone."""
+    return max(table_rows // size, 0).bit_length(), -(-blocks // most) or 1

@@ -134,7 +134,7 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return symbol[kept].astype(np.uint32), np.concatenate([[0], np.cumsum(kept)])[stops]
 
 
-def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts start, and each blank that the word after it takes along.
     Runs of white space of any kind stay whole, as merges can span them."""
     if not len(data):
@@ -184,7 +184,7 @@ def _encoded(batches, definition: str, block: int = 16 << 20):
         for s in vocabulary.special:
             marked |= pc.fill_null(pc.match_substring(text, s), False).to_numpy(zero_copy_only=False)
         data, offsets = chunks.buffers(pc.if_else(pa.array(marked), "", text) if marked.any() else text)
-        starts = _chunk_starts(data, offsets)
+        starts = chunk_starts(data, offsets)
         index = number(data, starts, table, strip=False)
         last = np.searchsorted(starts, offsets)
         for i in np.flatnonzero(marked)[::-1].tolist():  # these texts are split at the special tokens first

@@ -62,9 +62,14 @@ def hashes(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> np.ndarra
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the offsets of its texts (one more
     than texts). Null texts are empty."""
+    return buffers_of(column, pa.large_string())
+
+
+def buffers_of(column: pa.Array, kind: pa.DataType = pa.large_binary()) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a binary column."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(kind), pa.scalar(b"").cast(kind))
     if not len(column):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, ends, data = column.buffers()
