@@ -15,12 +15,12 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_odd_texts(spark):
     rows = [(i, f"{'the of and' if i % 2 else 'der die und'} {i}", "en" if i % 2 else "de", 0.5) for i in range(60)]
-    rows += [(100, None, "en", 0.5), (101, "", None, 0.5), (102, "12 _ %", "de", 0.5), (103, "И", None, 0.5), (None, "THE OF", None, 0.5), (1, rows[1][1], "en", 0.5)]
+    rows += [(100, None, "en", 0.5), (101, "", None, 0.5), (102, "12 _ %", "de", 0.5), (103, "И", None, 0.5), (104, "½ ²", "de", 0.5), (105, "Ⅷ", "de", 0.5), (None, "THE OF", None, 0.5), (1, rows[1][1], "en", 0.5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double")
     got = [(r.doc_id, r.lang_pred, r.score) for r in language.identify(docs, "true").collect()]
     assert len(got) == len(rows)
     found = {i: (p, s) for i, p, s in got}
-    assert all(found[i] == ("und", 0.0) for i in (100, 101, 102))
+    assert all(found[i] == ("und", 0.0) for i in (100, 101, 102, 104, 105))
     assert found[103][0] in ("en", "de") and found[None][0] == "en" and found[4][0] == "de"
     assert language.identify(docs.limit(0), "true").count() == 0
     assert {r.lang_pred for r in language.identify(docs.withColumn("lang", F.lit(None).cast("string")), "true").collect()} == {"und"}

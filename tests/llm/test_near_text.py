@@ -14,24 +14,27 @@ def groups_by_brute_force(rows, similarity=0.8, width=5):
             out.append((run, seen[run]))
         return out
 
-    def common(a, b):  # longest common subsequence
-        row = [0] * (len(b) + 1)
-        for x in a:
-            new = [0]
-            for j, y in enumerate(b):
-                new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
-            row = new
-        return row[-1]
+    def longest_chain(places):
+        best = []
+        for i, x in enumerate(places):
+            best.append(1 + max((best[j] for j in range(i) if places[j] < x), default=0))
+        return max(best, default=0)
+
+    def linked(a, b):
+        words = len(a) + len(b) + 2 * (width - 1)
+        need = similarity * words / (1 + similarity) - 1e-9
+        shared = [(i, b.index(x)) for i, x in enumerate(a) if x in b]
+        shared = [(i, j) for i, j in shared if abs(i - j) <= words - 2 * need]
+        covered = [len({p + k for p in side for k in range(width)}) for side in zip(*shared)] or [0]
+        return min(covered) >= need and longest_chain([j for _, j in shared]) >= similarity * len(shared)
 
     texts = {i: runs(t) for i, t in rows}
     group = {i: i for i in texts}
     for i in texts:
         for j in texts:
-            if i < j and texts[i] and texts[j] and len(set(texts[i]) & set(texts[j])) >= 0.4 * len(texts[i]):
-                n = common(texts[i], texts[j])
-                if n >= similarity * (len(texts[i]) + len(texts[j]) - n) - 1e-9:
-                    a, b = group[i], group[j]
-                    group = {k: min(a, b) if g in (a, b) else g for k, g in group.items()}
+            if i < j and texts[i] and texts[j] and set(texts[i]) & set(texts[j]) and linked(texts[i], texts[j]):
+                a, b = group[i], group[j]
+                group = {k: min(a, b) if g in (a, b) else g for k, g in group.items()}
     return group
 
 
@@ -73,5 +76,19 @@ def test_repeated_rows_nulls_and_empty_table(spark):
 
 def test_alignment_needs_order():
     a = np.arange(100, dtype=np.uint32)
-    assert near_text.aligned(a, np.delete(a, [3, 50]), 0.8)
-    assert not near_text.aligned(a, np.roll(a, 50), 0.8)
+    assert near_text.aligned(a, np.delete(a, [3, 50]), 0.8, 5)
+    assert not near_text.aligned(a, np.roll(a, 50), 0.8, 5)
+
+
+def test_recall_of_changed_copies(spark):
+    """Copies with one changed word in 20, none of them planted as a chain."""
+    random.seed(3)
+    rows = []
+    for base in range(150):
+        words = [f"w{random.randrange(5000)}" for _ in range(200)]
+        rows.append((2 * base, " ".join(words)))
+        for i in random.sample(range(200), 10):
+            words[i] = f"new{i}"
+        rows.append((2 * base + 1, " ".join(words)))
+    got = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id % 2 = 1 and group_id = doc_id - 1")
+    assert got.count() >= 0.95 * 150

@@ -64,3 +64,12 @@ def test_links_equal_brute_force(spark):
     for tile in (2048, 64):
         got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.near_duplicate_vectors(df, tile=tile).collect()}
         assert got == want
+
+
+def test_repeated_ids(spark):
+    rows = [(i, [1.0, i / 10], 1, 0) for i in range(8)] + [(4, [1.0, 0.4], 1, 0)] * 3 + [(5, [-1.0, 0.0], 1, 0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted((r["rank"], r.id) for r in neighbours.nearest(df, "vec_id = 0").collect())
+    assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 6)]  # of the two vectors of 5, the one that points away is smaller
+    links = {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(df).collect()}
+    assert len(links) == 8 and links[5] == 0

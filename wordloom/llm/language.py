@@ -7,8 +7,6 @@ temperature fitted on other documents makes the scores probabilities.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,6 @@ from wordloom.sources.tables import read_table
 
 BITS = 15
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PLAIN = np.array([c if 97 <= c <= 122 or c > 127 else 32 for c in range(256)], np.uint64)
 
 
@@ -155,7 +152,7 @@ def identify(docs: DataFrame, learn: str, per_language: int = 1500, epochs: int
             s = np.concatenate([x @ weights for x in _features(texts, idf)]) / heat
             p = np.exp(s - s.max(axis=1, keepdims=True))
             score = p.max(axis=1) / p.sum(axis=1)
-            known = np.array([bool(languages and x and _LETTER.search(x)) for x in texts])
+            known = np.array([bool(languages and x and any(map(str.isalpha, x))) for x in texts])
             names = [languages[i] if k else UNKNOWN for i, k in zip(s.argmax(axis=1).tolist(), known.tolist())]
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(names), pa.array(np.where(known, score, 0.0))], ["id", "lang_pred", "score"])
 

@@ -3,8 +3,8 @@
 A text is its runs of five words, each labelled with how often it has occurred
 before, so that no two are equal. A sketch takes the runs with the smallest
 hashes and keeps them in text order; texts that share a sketch are candidates.
-Candidates are compared in full: the share of runs in common bounds their
-similarity, and an alignment within a band decides.
+Candidates are compared in full: the words that lie in common runs give their
+similarity, and an alignment within a band shows whether these stand in order.
 """
 
 from __future__ import annotations
@@ -71,23 +71,34 @@ def _sketches(runs: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
-def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether the runs that a and b share in the same order are at least
-    ``similarity`` of all their runs. Each run occurs once in each."""
+def _covered(at: np.ndarray, width: int) -> int:
+    """How many words lie in the runs that start at these sorted places."""
+    return width + int(np.minimum(np.diff(at), width).sum()) if len(at) else 0
+
+
+def aligned(a: np.ndarray, b: np.ndarray, similarity: float, width: int) -> bool:
+    """Whether the runs that a and b share cover at least ``similarity`` of all
+    their words, and at least as many of those runs stand in the same order. Each
+    run occurs once in each."""
     _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    need = similarity / (1 + similarity) * (len(a) + len(b)) - 1e-9
-    near = np.abs(at - to) <= len(a) + len(b) - 2 * need  # farther off, too much would be left out
-    to = to[near][np.argsort(at[near])]
-    if len(to) < need or (np.diff(to) > 0).all():
-        return len(to) >= need
+    words = len(a) + len(b) + 2 * (width - 1)
+    need = similarity / (1 + similarity) * words - 1e-9
+    near = np.abs(at - to) <= words - 2 * need  # farther off, too much would be left out
+    at, to = at[near], to[near]
+    order = np.argsort(at)
+    if min(_covered(at[order], width), _covered(np.sort(to), width)) < need:
+        return False
+    to = to[order]
+    if (np.diff(to) > 0).all():
+        return True
     tails: list[int] = []  # longest increasing subsequence
     for x in to.tolist():
         i = bisect_left(tails, x)
         tails[i : i + 1] = [x]
-    return len(tails) >= need
+    return len(tails) >= similarity * len(to)
 
 
-def _links(ids: list, part: np.ndarray, sketch: np.ndarray, own: int, runs: list[np.ndarray], similarity: float):
+def _links(ids: list, part: np.ndarray, sketch: np.ndarray, own: int, runs: list[np.ndarray], similarity: float, width: int):
     """Links that connect all similar texts of a tile; pairs that share an
     earlier sketch are left to that one."""
     if len(ids) == 2 and (sketch[0] == sketch[1]).argmax() != own:
@@ -108,8 +119,10 @@ def _links(ids: list, part: np.ndarray, sketch: np.ndarray, own: int, runs: list
         has = np.zeros((n, min(step, len(shared) - a)), np.float32)
         has[row[here], column[here] - a] = 1
         common += has @ has.T
+    words = size + (width - 1)
+    most = np.minimum(common * width, np.minimum(words[:, None], words))  # no more words can lie in common runs
+    i, j = np.nonzero(np.triu(most * (1 + similarity) >= similarity * (words[:, None] + words) - 1e-3, 1))
     alike = common / (size[:, None] + size - common)
-    i, j = np.nonzero(np.triu(alike >= similarity - 1e-6, 1))
     if part.any():  # of a split group, this tile compares two parts
         i, j = i[part[i] != part[j]], j[part[i] != part[j]]
     first = (sketch[i] == sketch[j]).argmax(axis=1) == own
@@ -123,7 +136,7 @@ def _links(ids: list, part: np.ndarray, sketch: np.ndarray, own: int, runs: list
 
     order = np.argsort(-alike[i, j], kind="stable")
     for x, y in zip(i[order].tolist(), j[order].tolist()):
-        if (a := find(x)) != (b := find(y)) and aligned(runs[x], runs[y], similarity):
+        if (a := find(x)) != (b := find(y)) and aligned(runs[x], runs[y], similarity, width):
             root[a] = b
             yield ids[x], ids[y]
 
@@ -134,12 +147,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     for each row, where ``group_id`` is the smallest id of the group and
     ``kept`` marks that document.
 
-    Two texts are linked if the runs of ``width`` words that both hold in the
-    same order are at least ``similarity`` of all their runs; a group is what
+    Two texts are linked if the words in runs of ``width`` words that both hold
+    are at least ``similarity`` of all their words, so one changed word in 14 is no
+    hindrance, and as many of those runs stand in the same order; a group is what
     links connect. ASCII letter case and white space don't count. A text without
     words, or null, is a group of its own. Rows that share an id are one
     document; rows with a null id are kept and have no group. Other columns are
-    ignored. A pair at the threshold is missed with a chance of about 1e-5.
+    ignored. A pair at the threshold is missed with a chance of about 7%,
+    one with one changed word in 20 with 1%.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -194,7 +209,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
             if len(rows) > 1:
                 part = np.array([r["part"] if r["low"] != r["high"] else 0 for r in rows])
                 yield from _links([r["id"] for r in rows], part, np.frombuffer(b"".join(r["sketches"] for r in rows), np.uint64).reshape(len(rows), -1), rows[0]["own"],
-                                  [np.frombuffer(r["runs"], "<u4") for r in rows], similarity)
+                                  [np.frombuffer(r["runs"], "<u4") for r in rows], similarity, width)
 
         for batch in batches:
             found = []

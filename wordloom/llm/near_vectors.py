@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.components import connected_components
-from wordloom.llm.vectors import cosine, matrix, usable
+from wordloom.llm.vectors import cosine, matrix, one_per_id, usable
 from wordloom.session import new_output_dir
 from wordloom.sources.tables import read_table
 
@@ -52,12 +52,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile: in
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks
     that vector. Vectors that are null, zero, or hold a null or a component that
     isn't finite link with nothing, nor do those without a label or of different
-    lengths. Of rows that share an id one is used; rows with a null id are left
+    lengths. Of rows that share an id, the one with the smallest label and vector is used; rows with a null id are left
     out. All pairs of a label are compared, ``tile`` vectors with as many others
     in each task, however large the label.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")).where(
-        "id is not null").dropDuplicates(["id"])
+    rows = one_per_id(vectors.select(
+        F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")))
     sound = rows.where(usable("vector") & F.col("label").isNotNull()).withColumn("size", F.size("vector"))
     parts = sound.groupBy("label", "size").agg(F.ceil(F.count("id") / tile).cast("int").alias("parts"))
     tiles = (sound.join(parts, ["label", "size"])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.vectors import cosine, matrix, usable, usual_length
+from wordloom.llm.vectors import cosine, matrix, one_per_id, usable, usual_length
 from wordloom.sources.tables import read_table
 
 
@@ -75,16 +75,17 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, bound: float = 2.5, bl
 
     All rows but the query's own are candidates; equal scores go by id. Vectors
     that are null, zero, hold a null or a component that isn't finite, or have
-    another length than most, take no part. All codes are searched; a neighbour
+    another length than most, take no part; of rows that share an id, the one with
+    the smallest vector does. All codes are searched; a neighbour
     is missed only if its estimate is off by more than ``bound`` standard
     errors. Queries are searched in blocks against blocks of vectors, so the
     work grows with the number of queries times that of vectors. Other columns
     are ignored; an empty table gives no rows.
     """
-    rows = vectors.where(usable(vector_col)).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.expr(queries).alias("asked"))
+    rows = one_per_id(vectors.where(usable(vector_col)).select(
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.expr(queries).alias("asked")))
     size = usual_length(rows, "vector")
-    rows = rows.where(F.size("vector") == size).where("id is not null")
+    rows = rows.where(F.size("vector") == size)
     turn = rotation(max(size, 1))
 
     def index(batches):

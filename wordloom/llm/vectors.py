@@ -30,3 +30,10 @@ def usual_length(vectors: DataFrame, vector: str) -> int:
     """The most common number of components, 0 without vectors."""
     found = vectors.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
     return found.n if found else 0
+
+
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """One row for each ``id``: of those that share one, the smallest by value,
+    so that every run uses the same."""
+    others = [c for c in rows.columns if c != "id"]
+    return rows.where("id is not null").groupBy("id").agg(F.min(F.struct(*others)).alias("least")).select("id", "least.*")
