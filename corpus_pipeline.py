@@ -7,6 +7,9 @@ Each stage works on all documents that the one before has kept:
 3. keep one document of each group of near copies;
 4. remove passages that repeat earlier ones;
 5. pack what is left into training sequences.
+
+Stages name documents by their ids. Rows without an id are dropped at the start,
+and rows that share an id are one document: if one of them is rejected, all go.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ from wordloom.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no known language: null texts, texts without a letter,
-    and those whose likeliest language scores under a half."""
+    """Drop documents without an id and those in no known language: null texts,
+    texts without a letter, and those whose likeliest language scores under a half."""
+    docs = docs.where("doc_id is not null")
     found = language.identify(docs, "true").where("lang_pred = 'und' or score < 0.5")
     return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
