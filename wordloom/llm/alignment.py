@@ -18,16 +18,17 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm import bpe, chunks
-from wordloom.llm.blocks import BLOCK, look_up, shards_for, values_of, with_blocks
+from wordloom.llm.blocks import BLOCK, look_up, pack, shards_for, unpack, values_of, with_blocks
 from wordloom.session import new_output_dir
 from wordloom.sources.tables import read_table
 
 #: Bytes of text aligned at once, merge steps in a piece, and distinct chunks that a task remembers.
-PART, WORK, MEMORY = 2 << 20, 1 << 16, 1 << 20
+PART, WORK, MEMORY = 1 << 18, 1 << 16, 1 << 17
 
 
 def byte_level(definition: str):
@@ -35,6 +36,7 @@ def byte_level(definition: str):
     can be cut without changing a token, and a function that encodes chunks."""
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     full = Tokenizer.from_str(definition)
     full.no_truncation()
     full.no_padding()
@@ -84,7 +86,7 @@ class _Encoder:
         starts = self.cut(data, offsets)
         index = self.number(data, starts, self.table, strip=False)
         new = list(islice(self.number.number, len(self.sound), None))
-        found = self.encode(new) if new else []
+        found = [x for i in range(0, len(new), 2048) for x in self.encode(new[i : i + 2048])]
         self.sound = np.append(self.sound, np.array([b"".join([self.words[i] for i in x]) == t.encode() for x, t in zip(found, new)], bool))
         self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in found], dtype=np.int64))
         self.ids = np.append(self.ids, np.array([i for x in found for i in x], np.int64))
@@ -131,6 +133,12 @@ def _texts_of_ids(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
 
 
+def _written(letters: np.ndarray, spots: np.ndarray, index: np.ndarray, step: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`chunks.expand`, a step at a time to save memory."""
+    out = [chunks.expand(letters, spots, index[i : i + step])[0] for i in range(0, len(index), step)]
+    return np.concatenate([letters[:0], *out]), np.concatenate([[0], np.cumsum(spots[index + 1] - spots[index])])
+
+
 def _aligned(batches, first: _Encoder, second: _Encoder):
     size = max(len(first.words), len(second.words))
     letters, spots = _texts_of_ids(size)
@@ -151,14 +159,14 @@ def _aligned(batches, first: _Encoder, second: _Encoder):
         mark[place_a[i]], mark[place_b[j]] = 1, 2
         ends = np.concatenate([[0], np.cumsum(n_a + n_b)])
         mark[ends[1:][sound] - 1] = 3
-        letters_, at = chunks.expand(letters, spots, order + size * mark)
-        groups = pa.Array.from_buffers(pa.large_string(), len(part), [None, pa.py_buffer(at[ends]), pa.py_buffer(letters_)])
+        written, at = _written(letters, spots, order + size * mark)
+        groups = pa.Array.from_buffers(pa.large_string(), len(part), [None, pa.py_buffer(at[ends]), pa.py_buffer(written)])
 
         links = np.stack([a[i], b[j]], axis=1).astype("<u4")
         upto = np.searchsorted(i, np.concatenate([[0], np.cumsum(n_a)]))
-        links_ = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(upto * 8), pa.py_buffer(links)])
+        packed = [pack(links[x:y].ravel()) for x, y in zip(upto.tolist(), upto[1:].tolist())]
         yield pa.RecordBatch.from_arrays(
-            [part.column("id"), pa.array(n_a), pa.array(n_b), pa.array(np.diff(upto)), groups.cast(pa.string()), links_.cast(pa.binary())],
+            [part.column("id"), pa.array(n_a), pa.array(n_b), pa.array(np.diff(upto)), groups.cast(pa.string()), pa.array(packed, pa.binary())],
             ["id", "n_a", "n_b", "n_groups", "groups", "links"])
 
 
@@ -168,7 +176,7 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: bytes, id_col:
 
     A blank is put before each text, as the second does anyway. ``groups`` lists
     the ids of each group, as in ``a1,a2|b1;a3|b2,b3``; ``links`` holds the pair of
-    ids that ends each group, as little-endian unsigned 32-bit integers. Special
+    ids that ends each group, as 32-bit integers that ``blocks.unpack`` reads. Special
     tokens count as ordinary text. Texts that are null or empty, or that either
     tokenizer doesn't restore byte by byte, have no tokens. Each row is aligned by
     itself, repeated ones and null ids too; other columns are left out.
@@ -186,8 +194,7 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: bytes, id_col:
 
 def _pairs(column) -> np.ndarray:
     """The links of all rows in a row, each as one number."""
-    data, _ = chunks.buffers_of(column)
-    ids = data.view("<u4").astype(np.uint64)
+    ids = np.concatenate([np.empty(0, np.uint32), *(unpack(x.as_buffer(), np.uint32) for x in column if len(x.as_buffer()))]).astype(np.uint64)
     return ids[::2] << np.uint64(32) | ids[1::2]
 
 
@@ -222,15 +229,14 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     rows, bits = with_blocks(aligned, "links")
     bits, copies = shards_for(counts.count(), 1 << bits)
-    answers = look_up(rows.select(BLOCK, "links"), bits, lambda t: np.unique(chunks.mix(_pairs(t.column("links")))),
+    answers = look_up(rows, bits, lambda t: np.unique(chunks.mix(_pairs(t.column("links")))),
                       counts.mapInArrow(keyed, "key long, value double"), copies, "float64")
     others = [c for c in aligned.columns if c != "links"]
 
     def add(table: pa.Table, answers: pa.Table) -> pa.Table:
         keys, index = np.unique(chunks.mix(_pairs(table.column("links"))), return_inverse=True)
         value = values_of(answers, "float64")[index].astype(np.int64) if len(keys) else np.empty(0, np.int64)
-        _, ends = chunks.buffers_of(table.column("links"))
-        ends = ends // 8
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(table.column("links")).to_numpy() // 8)])
         out = table.select(others).append_column("n_links", pa.array(np.diff(ends)))
         for name, x in (("n_best", value < 0), ("count_sum", np.abs(value))):
             out = out.append_column(name, pa.array(np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends])))
