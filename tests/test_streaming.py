@@ -1,8 +1,11 @@
+import pathlib
+import urllib.parse
 import uuid
 
 from pyspark.sql import functions as F
 
-from wordloom.operators import reviews
+from wordloom.operators import bayes, reviews
+from wordloom.plans import reviews as plans
 from wordloom.session import shared_dir
 from wordloom.streaming import reviews as streams
 
@@ -48,12 +51,38 @@ def test_hourly_counts_include_late_lines(spark):
     assert got == {("2026-01-01 01:00:00", "5"): 1, ("2026-01-01 01:00:00", "1"): 1, ("2026-01-01 00:00:00", "2"): 1}
 
 
-def test_replayed_batch_gives_the_same_first_arrivals(spark):
-    seen = f"{shared_dir(spark)}/test-seen-{uuid.uuid4().hex[:8]}"
-    # Made-up lines; one value makes up most of the second batch.
-    kind = "value string, line_id long, collected_at timestamp"
-    one = spark.createDataFrame([("5 好看", 1, None), (None, 2, None)], kind)
-    two = spark.createDataFrame([("1 难看", i, None) for i in range(9, 3, -1)] + [("5 好看", 3, None), (None, 10, None)], kind)
-    assert sorted(r.line_id for r in streams.first_arrivals(one, 0, seen).collect()) == [1, 2]
-    for _ in range(2):
-        assert [(r.value, r.line_id) for r in streams.first_arrivals(two, 1, seen).collect()] == [("1 难看", 4)]
+def test_replayed_batch_gives_the_same_rows(spark):
+    """The last batch is run again, as after a stop between its output and its commit."""
+    root = f"{shared_dir(spark)}/test-replay-{uuid.uuid4().hex[:8]}"
+    local = pathlib.Path(urllib.parse.urlparse(root).path)
+    for i in range(3):
+        land(spark, root, i)
+        before = streams.review_stream_ingest(spark, f"{root}/source", f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
+    rows = sorted(before.collect())
+    last = max(int(x.name) for x in (local / "ck/ingest/commits").iterdir() if x.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (local / "ck/ingest/commits" / name).unlink(missing_ok=True)
+    again = streams.review_stream_ingest(spark, f"{root}/source", f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
+    assert sorted(again.collect()) == rows
+
+
+def test_model_follows_the_stream(spark):
+    """After any number of batches and restarts, the model is that of all reviews at once."""
+    root = f"{shared_dir(spark)}/test-model-{uuid.uuid4().hex[:8]}"
+    words = spark.createDataFrame([("好看",), ("难看",), ("无聊",)], "word string")
+
+    def fitted(drops):
+        lines = spark.createDataFrame([(lid, v) for d in drops for lid, v, _ in d], "line_id long, value string")
+        f = plans.review_features(spark, reviews.clean_reviews(reviews.classify_distinct_lines(lines)), words)
+        return rows(bayes.nb_train(f.examples, f.weights).model_rows())
+
+    def rows(model):
+        return {(r.label, r.bucket): (round(r.log_prior, 9), round(r.log_theta, 9)) for r in model.collect()}
+
+    for i in range(3):
+        land(spark, root, i)
+        if i != 1:  # two drops arrive before the second start
+            model = streams.review_stream_model_update(spark, f"{root}/source", words, f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
+            assert rows(model) == fitted(DROPS[: i + 1])
+    model = streams.review_stream_model_update(spark, f"{root}/source", words, f"{root}/out", f"{root}/ck")
+    assert rows(model) == fitted(DROPS) and len({label for label, _ in rows(model)}) == 4

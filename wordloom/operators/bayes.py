@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.features import NUM_FEATURES
+from wordloom.operators.features import NUM_FEATURES, smoothed_idf
 
 
 @dataclass
@@ -51,11 +51,16 @@ def nb_train(examples: DataFrame, features: DataFrame, smoothing: float = 1.0,
     including those without features; ``features`` has
     (``id_col``, ``label``, ``bucket``, ``weight``).
     """
+    return nb_fit(examples.groupBy("label").agg(F.count(F.lit(1)).alias("n_c")),
+                  features.groupBy("label", "bucket").agg(F.sum("weight").alias("w_ct")), smoothing, num_features)
+
+
+def nb_fit(counts: DataFrame, w_ct: DataFrame, smoothing: float = 1.0, num_features: int = NUM_FEATURES) -> NaiveBayesModel:
+    """The model from sums alone: examples per label (label, n_c), and weights per
+    label and bucket (label, bucket, w_ct)."""
     lam = float(smoothing)
-    counts = examples.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
     labels = sorted(r.label for r in counts.select("label").collect())
     n_classes = len(labels)
-    w_ct = features.groupBy("label", "bucket").agg(F.sum("weight").alias("w_ct"))
     w_c = w_ct.groupBy("label").agg(F.sum("w_ct").alias("w_c"))
     n_total = counts.select(F.sum("n_c")).scalar()
     classes = (
@@ -73,7 +78,7 @@ def nb_train(examples: DataFrame, features: DataFrame, smoothing: float = 1.0,
     return NaiveBayesModel(classes=classes, theta=theta, labels=labels, num_features=num_features)
 
 
-def _argmax_label(scores: list[Column], labels: list[float]) -> Column:
+def argmax_label(scores: list[Column], labels: list[float]) -> Column:
     """Label with the highest score; ties go to the smaller label."""
     best_s, best_l = scores[0], F.lit(labels[0])
     for s, lab in zip(scores[1:], labels[1:]):
@@ -114,12 +119,41 @@ def nb_predict(model: NaiveBayesModel, examples: DataFrame, features: DataFrame,
         + F.coalesce(F.col(f"s{i}"), F.lit(0.0))
         for i, lab in enumerate(labels)
     ]
-    pred = _argmax_label(scores, labels)
+    pred = argmax_label(scores, labels)
     if "has_input" in examples.columns:
         pred = F.when(F.col("has_input"), pred)
     return scored.select(id_col, *keep, pred.alias("prediction"))
 
 
+# ---------------------------------------------------------------- models that grow
+
+
+def example_totals(examples: DataFrame, tf: DataFrame) -> DataFrame:
+    """What a model needs to know of some examples, in a form that can be added
+    up: per label and bucket, in how many examples the bucket occurs (``n``) and
+    how often in all (``total``). A null bucket counts the examples themselves.
+
+    Weights aren't part of it, as the IDF of a bucket changes with every example.
+    """
+    own = tf.groupBy("label", "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("total"))
+    return own.unionByName(examples.groupBy("label").agg(F.count(F.lit(1)).alias("n")).select(
+        "label", F.lit(None).cast("int").alias("bucket"), "n", F.lit(0).cast("long").alias("total")))
+
+
+def add_totals(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy("label", "bucket").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
+def nb_from_totals(totals: DataFrame, smoothing: float = 1.0, num_features: int = NUM_FEATURES) -> NaiveBayesModel:
+    """The model that :func:`nb_train` fits on the TF-IDF weights of all examples
+    in ``totals``, each weighted by the IDF of them all."""
+    counts = totals.where("bucket is null").select("label", F.col("n").alias("n_c"))
+    n_docs = counts.agg(F.sum("n_c")).first()[0] or 0
+    seen = totals.where("bucket is not null")
+    idf = seen.groupBy("bucket").agg(F.sum("n").alias("df")).select("bucket", smoothed_idf(F.lit(n_docs), F.col("df")).alias("idf"))
+    return nb_fit(counts, seen.join(idf, "bucket").select("label", "bucket", (F.col("total") * F.col("idf")).alias("w_ct")), smoothing, num_features)
+
+
 def nb_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: n, correct and correct / n (null when n is 0)."""
     return predictions.agg(

@@ -7,9 +7,10 @@ folder if the batch is replayed after a failure, so restarts neither lose
 nor duplicate rows.
 
 Of each value only its first arrival passes: the one with the smallest line id
-of the first batch that holds it. A batch is reduced to its distinct values by
-an ordinary aggregation, which collapses copies inside their tasks, and those
-of earlier batches are dropped by an anti-join on digests.
+of the first batch that holds it. Spark's state store remembers the values, split
+by their hash, so a batch costs the same however many lines came before. A copy
+is reduced inside its task. For histories that don't fit the executors' memory,
+choose the RocksDB state store (spark.sql.streaming.stateStore.providerClass).
 """
 
 from __future__ import annotations
@@ -19,23 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordloom.operators import reviews
+from wordloom.operators import bayes, features, reviews, segment
 
 LINE_SCHEMA = "line_id long, source_file string, line_no long, value string, collected_at timestamp"
 
 
-def first_arrivals(lines: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """The first arrivals (value, line_id, collected_at) of one micro-batch.
+def with_first_arrivals(lines: DataFrame) -> DataFrame:
+    """A stream of all values that occur in a batch, each with its first line.
 
-    They are kept as ``<seen_dir>/batch_id=<n>``. Only earlier batches are looked
-    at, so a replayed batch gives the same rows again.
+    The time of a batch is the same for all its lines, also when it is run again
+    after a failure. So a value is new if no line of another time had it.
     """
-    spark, path = lines.sparkSession, f"{seen_dir}/batch_id={batch_id}"
-    firsts = lines.groupBy("value").agg(F.min(F.struct("line_id", "collected_at")).alias("first")).select(
-        "value", "first.*", F.expr("coalesce(unhex(sha2(value, 256)), x'')").alias("digest"))
-    seen = read_batches(spark, seen_dir, "digest binary, batch_id int").where(F.col("batch_id") < batch_id)
-    firsts.join(seen.select("digest"), "digest", "left_anti").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("value", "line_id", "collected_at")
+    return lines.withColumn("at", F.current_timestamp()).groupBy("value").agg(
+        F.min(F.struct("line_id", "collected_at")).alias("first"), (F.min("at") == F.max("at")).alias("new"))
+
+
+def first_arrivals(values: DataFrame, batch_id: int, new_dir: str) -> DataFrame:
+    """The new values (value, line_id, collected_at) of one micro-batch of
+    :func:`with_first_arrivals`, written to ``<new_dir>/batch_id=<n>`` and read back."""
+    path = f"{new_dir}/batch_id={batch_id}"
+    values.where("new").select("value", "first.*").write.mode("overwrite").parquet(path)
+    return values.sparkSession.read.parquet(path)
 
 
 def utc_hour(ts):
@@ -64,14 +69,14 @@ def review_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, che
     ``<out_dir>/quarantine``. Returns the clean table so far."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        c = reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/seen"))
+        c = reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/new"))
         reviews.clean_reviews(c, extra=("collected_at",)).write.mode("overwrite").parquet(
             f"{out_dir}/clean/batch_id={batch_id}")
         reviews.review_rejects(c).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
 
     q = (
-        read_lines(spark, source_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(sink)
+        with_first_arrivals(read_lines(spark, source_dir, max_files_per_trigger))
+        .writeStream.outputMode("update").foreachBatch(sink)
         .option("checkpointLocation", f"{checkpoint_dir}/ingest")
         .trigger(availableNow=True)
         .start()
@@ -104,14 +109,14 @@ def review_stream_rating_counts(spark: SparkSession, source_dir: str, out_dir: s
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         kept = reviews.clean_reviews(
-            reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/seen")), extra=("collected_at",))
+            reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/new")), extra=("collected_at",))
         kept.where(F.col("collected_at").isNotNull()).groupBy(
             utc_hour(F.col("collected_at")).alias("window_start"), "rating_raw"
         ).agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
     q = (
-        read_lines(spark, source_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(sink)
+        with_first_arrivals(read_lines(spark, source_dir, max_files_per_trigger))
+        .writeStream.outputMode("update").foreachBatch(sink)
         .option("checkpointLocation", f"{checkpoint_dir}/rating_counts")
         .trigger(availableNow=True)
         .start()
@@ -121,6 +126,46 @@ def review_stream_rating_counts(spark: SparkSession, source_dir: str, out_dir: s
     return partials.groupBy("window_start", "rating_raw").agg(F.sum("n").cast("long").alias("n"))
 
 
+def latest_batch(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows that the last batch (before a given one) wrote."""
+    batches = read_batches(spark, path, f"{schema}, batch_id int")
+    if before is not None:
+        batches = batches.where(F.col("batch_id") < before)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    return batches.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+TOTALS_SCHEMA = "label double, bucket int, n long, total long"
+MODEL_SCHEMA = "label double, bucket int, log_prior double, log_theta double"
+
+
+def review_stream_model_update(spark: SparkSession, source_dir: str, seg_dictionary: DataFrame, out_dir: str, checkpoint_dir: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the rating model up to date with the reviews that arrive.
+
+    A batch adds its word counts to the totals of all earlier reviews, and the
+    model is published anew from these, so early reviews get today's IDF weights
+    too. Totals have one row per label and bucket, however many reviews there
+    are. They and the model are kept as ``<out_dir>/totals/batch_id=<n>`` and
+    ``<out_dir>/model/batch_id=<n>``. A batch that is run again starts from the
+    totals before it, so no review counts twice. Returns the latest model.
+    """
+    dictionary = segment.load_dictionary(seg_dictionary)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        kept = reviews.clean_reviews(reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/new"))).select(
+            "line_id", F.col("rating").alias("label"), "text")
+        tf = features.hashing_tf(segment.segment_words(kept, dictionary, keep=("label",)), keep=("label",))
+        before = latest_batch(spark, f"{out_dir}/totals", TOTALS_SCHEMA, batch_id)
+        path = f"{out_dir}/totals/batch_id={batch_id}"
+        bayes.add_totals(before, bayes.example_totals(kept, tf)).write.mode("overwrite").parquet(path)
+        bayes.nb_from_totals(spark.read.parquet(path)).model_rows().write.mode("overwrite").parquet(f"{out_dir}/model/batch_id={batch_id}")
+
+    _run(with_first_arrivals(read_lines(spark, source_dir, max_files_per_trigger)).writeStream.outputMode("update").foreachBatch(sink).option(
+        "checkpointLocation", f"{checkpoint_dir}/model").trigger(availableNow=True).start())
+    return latest_batch(spark, f"{out_dir}/model", MODEL_SCHEMA)
+
+
 REQUEST_SCHEMA = "request_id long, text string, channel string, submitted_at timestamp"
 
 
@@ -130,10 +175,10 @@ def review_stream_scoring(spark: SparkSession, source_dir: str, model_dir: str,
     :func:`wordloom.plans.reviews.save_scoring_model`), loaded once."""
     from wordloom.plans.reviews import load_scoring_model, score_texts
 
-    features, model = load_scoring_model(spark, model_dir)
+    known, model = load_scoring_model(spark, model_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        score_texts(batch, features, model, apply_idf=True).write.mode("overwrite").parquet(
+        score_texts(batch, known, model, apply_idf=True).write.mode("overwrite").parquet(
             f"{out_dir}/predictions/batch_id={batch_id}")
 
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("recursiveFileLookup", "true")
