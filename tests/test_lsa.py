@@ -226,3 +226,43 @@ def test_corpus_keeps_documents_with_two_terms(spark):
     m = W.build_matrix(spark, t, out, num_terms=1)  # 'cat' and 'chase' occur twice: the first by name stays
     assert [(r.term, r.cf, r.df) for r in m.vocab.collect()] == [("cat", 2, 1)]
     assert {r.doc_id: list(r.term_ids) for r in m.packed.collect()} == {1: [0], 4: []}
+
+
+def page(record_id, dump, page_id, revision_id, title, text):
+    """A made-up page record."""
+    return (record_id, dump, record_id * 100, f"<page><title>{title}</title><ns>0</ns><id>{page_id}</id><revision><id>{revision_id}</id>"
+            f"<timestamp>2026-01-{revision_id % 28 + 1:02d}T00:00:00Z</timestamp><text>{text}</text></revision></page>")
+
+
+RECORD = "record_id long, dump_name string, byte_offset long, page_xml string"
+
+
+def test_new_articles_fold_into_the_model(spark):
+    old = [page(i, "x-20260101-p.xml", i, i, "the", text) for i, text in DOCS.items()]
+    # A new page, one without known words, a new revision of a known page, one that was in the corpus of no model, and a known revision.
+    daily = [page(21, "x-20260102-p.xml", 21, 20, "the", "cat cat road zebra"), page(22, "x-20260102-p.xml", 22, 20, "the", "zebra"),
+             page(23, "x-20260102-p.xml", 1, 20, "the", "dog"), page(24, "x-20260102-p.xml", 7, 20, "the", "dog dog"), page(25, "x-20260102-p.xml", 7, 7, "the", "cat")]
+    stop_words = spark.createDataFrame([("the",)], "word string")
+    lexicon = spark.createDataFrame([], "form string, lemma string, pos string")
+    out = f"{shared_dir(spark)}/test-fold-{uuid.uuid4().hex[:8]}"
+    model, _ = W.wiki_lsa_build_from(spark, spark.createDataFrame(old, RECORD), stop_words, lexicon, f"{out}/model", k=2)
+    new = W.new_articles(spark, f"{out}/model", spark.createDataFrame(daily, RECORD), f"{out}/daily")
+    assert sorted((r.page_id, r.revision_id) for r in new.collect()) == [(1, 20), (7, 20), (21, 20), (22, 20)]
+    folded = {r.doc_id: r.vec for r in W.fold_in(spark, model, new.selectExpr("page_id as doc_id", "text"), stop_words, lexicon).collect()}
+    # Weights from the table of terms above: two cats and a road, nothing, one dog, two dogs.
+    v = {"cat": [0.234497, 0.688038], "road": [0.540613, -0.306823], "dog": [0.189429, 0.391013]}
+    want = {21: [0.847298 * (2 * c + r) for c, r in zip(v["cat"], v["road"])], 22: [0, 0],
+            1: [0.559616 * x for x in v["dog"]], 7: [2 * 0.559616 * x for x in v["dog"]]}
+    assert set(folded) == set(want)
+    for doc, vec in want.items():
+        assert folded[doc] == pytest.approx(vec, abs=1e-5)
+
+
+def test_topics_of_a_model(spark):
+    model = W.fit_lsa(spark, matrix(spark), 3)
+    out = f"{shared_dir(spark)}/test-topics-{uuid.uuid4().hex[:8]}"
+    found = {r.title: r.topic for r in W.model_topics(spark, model, out, num_topics=2).collect()}
+    assert len(found) == 6 and found["doc-4"] == found["doc-6"] != found["doc-1"] == found["doc-2"]
+    written = {r.topic: (r.n_docs, r.terms) for r in spark.read.parquet(f"{out}/topics").collect()}
+    assert sum(n for n, _ in written.values()) == 6
+    assert written[found["doc-6"]][1][0] in ("road", "engine") and written[found["doc-1"]][1][0] in ("cat", "pet")

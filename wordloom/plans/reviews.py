@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators import bayes, features, reviews, segment, split
+from wordloom.operators import bayes, features, reviews, segment, split, tuning
 from wordloom.session import new_output_dir
 from wordloom.sources.tables import read_table
 
@@ -253,6 +253,30 @@ def nb_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return bayes.nb_confusion_matrix(train_and_evaluate(spark, data_dir, "rating").predictions)
 
 
+def rating_model_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare settings of the rating model by five-fold cross-validation: one row
+    per smoothing and minimum document frequency. The model with the best setting
+    is fitted on all reviews and written."""
+    out_dir = out_dir or new_output_dir(spark, "review-tuning")
+    f = _features(spark, data_dir)
+    return tune_rating_model(spark, f, out_dir)
+
+
+def tune_rating_model(spark: SparkSession, f: ReviewFeatures, out_dir: str, **options) -> DataFrame:
+    """As :func:`rating_model_tuning`, from features. Writes ``model_classes``,
+    ``model_theta`` and ``idf`` below ``out_dir``; ``options`` go to
+    :func:`wordloom.operators.tuning.cross_validate`."""
+    found = tuning.cross_validate(f.examples, f.tf, f.idf, out_dir, **options)
+    best = tuning.best_setting(found)
+    if best:
+        idf = f.idf.withColumn("idf", F.when(F.col("df") >= best.min_df, F.col("idf")).otherwise(0.0))
+        model = bayes.nb_train(f.examples, features.tfidf_weights(f.tf, idf).where("weight != 0"), smoothing=best.smoothing)
+        for name, table in (("model_classes", model.classes), ("model_theta", model.theta), ("idf", idf)):
+            table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return spark.createDataFrame([(s.smoothing, s.min_df, s.n, s.correct, s.accuracy, s is best) for s in found],
+                                 "smoothing double, min_df int, n long, correct long, accuracy double, best boolean")
+
+
 # ------------------------------------------------------------------ scoring new text
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wordloom.operators import features, lsa, search, svd, terms, wiki
+from wordloom.operators import features, lsa, search, svd, terms, topics, wiki
 from wordloom.session import new_output_dir
 from wordloom.sources.tables import read_table
 
@@ -126,13 +126,6 @@ def upsert_dumps(spark: SparkSession, records: DataFrame, out_dir: str, one_by_o
     return spark.read.parquet(f"{out_dir}/current_articles")
 
 
-def wiki_dump_date(name: str) -> str:
-    import re
-
-    m = re.search(r"(\d{8})", name)
-    return m.group(1) if m else ""
-
-
 def wiki_article_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current articles, applying the dumps one by one in date order."""
     out_dir = out_dir or new_output_dir(spark, "wiki-upsert")
@@ -582,34 +575,64 @@ def saved_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lsa_fold_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project articles first seen in the newest dump into the concept space
-    of a model built from the older dumps: weight = (a·V)_concept."""
-    records = _records(spark, data_dir)
-    dates = sorted({wiki_dump_date(r.dump_name) for r in records.select("dump_name").distinct().collect()})
-    if not dates:
-        return spark.createDataFrame([], "doc_id long, concept int, weight double")
-    latest = dates[-1]
+    """Project the articles that the daily dump brings (``daily_pages``) into the
+    concept space of the model built from all full dumps."""
     stop_words, lexicon = _side(spark, data_dir)
     out_dir = new_output_dir(spark, "wiki-foldin")
-    older = records.where(wiki.dump_date(F.col("dump_name")) != latest)
-    model, _ = wiki_lsa_build_from(spark, older, stop_words, lexicon, f"{out_dir}/model")
-    all_arts = upsert_dumps(spark, records, f"{out_dir}/all", one_by_one=False)
-    new = (
-        all_arts.where(wiki.dump_date(F.col("first_seen_dump")) == latest)
-        .join(model.titles.select(F.col("doc_id").alias("page_id")), "page_id", "left_anti")
-    )
-    docs = new.select(F.col("page_id").alias("doc_id"), "title", "text")
+    model, _ = wiki_lsa_build_from(spark, _records(spark, data_dir), stop_words, lexicon, f"{out_dir}/model")
+    new = new_articles(spark, f"{out_dir}/model", read_table(spark, data_dir, "daily_pages"), f"{out_dir}/daily")
+    new = new.join(model.titles.select(F.col("doc_id").alias("page_id")), "page_id", "left_anti")
+    folded = fold_in(spark, model, new.select(F.col("page_id").alias("doc_id"), "text"), stop_words, lexicon)
+    return folded.select("doc_id", F.posexplode("vec").alias("concept", "weight")).select(
+        "doc_id", F.col("concept").cast("int").alias("concept"), "weight")
+
+
+def new_articles(spark: SparkSession, base_dir: str, records: DataFrame, out_dir: str) -> DataFrame:
+    """Merge later dump records into the page state that :func:`upsert_dumps`
+    wrote below ``base_dir``, and return the current articles whose revision none
+    of the earlier records had."""
+    wiki.valid_pages(wiki.parse_records(records)).write.mode("overwrite").parquet(f"{out_dir}/valid_pages")
+    state = apply_dump(spark, f"{base_dir}/state/v00000", spark.read.parquet(f"{out_dir}/valid_pages"), f"{out_dir}/state")
+    key = ["page_id", "revision_id"]
+    return wiki.current_articles(state).join(spark.read.parquet(f"{base_dir}/valid_pages").select(*key), key, "left_anti")
+
+
+def fold_in(spark: SparkSession, model: LsaModel, docs: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Vectors (doc_id, vec) of new documents (doc_id, text) in the concept space
+    of a fitted model: their TF-IDF weights times V, which for a document of the
+    model is its row of U·S. One without known terms gets zeros."""
     lem = terms.lemmatize(terms.sentence_tokens(docs), lexicon)
     rows = terms.term_filter(lem, terms.stopword_table(stop_words))
     counts = rows.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
-    m = model.matrix
-    weights = features.term_tfidf(features.term_counts(counts, m.vocab), m.idf)
+    weights = features.term_tfidf(features.term_counts(counts, model.matrix.vocab), model.matrix.idf)
     packed = features.pack_rows(docs.select("doc_id"), weights)
-    res = svd.SvdResult(np.array(model.sigma), _v_array(model), 0, True)
-    folded = svd.u_factor(spark, packed, svd.SvdResult(np.ones(len(model.sigma)), res.v, 0, True))
-    return folded.select("doc_id", F.posexplode("u").alias("concept", "weight")).select(
-        "doc_id", F.col("concept").cast("int").alias("concept"), "weight"
-    )
+    return svd.u_factor(spark, packed, svd.SvdResult(np.ones(model.k), _v_array(model), 0, True)).withColumnRenamed("u", "vec")
+
+
+# ------------------------------------------------------------------ topics
+
+
+def article_topics(spark: SparkSession, data_dir: str, num_topics: int = 20) -> DataFrame:
+    """Group all corpus articles by their direction in concept space. The size and
+    the leading terms of each topic are written beside the result."""
+    model = build_model(spark, data_dir)
+    return model_topics(spark, model, f"{model.matrix.out_dir}/topics", num_topics)
+
+
+def model_topics(spark: SparkSession, model: LsaModel, out_dir: str, num_topics: int = 20, num_terms: int = TOP_ITEMS) -> DataFrame:
+    """doc_id, title, topic and similarity of each document of a model. Writes
+    ``topics`` (topic, n_docs, terms): the terms with most TF-IDF weight in it."""
+    topics.group_by_direction(spark, search_model(spark, model).doc_units, num_topics).write.mode("overwrite").parquet(f"{out_dir}/documents")
+    found = spark.read.parquet(f"{out_dir}/documents")
+    heaviest = Window.partitionBy("topic").orderBy(F.desc("weight"), "term_id")
+    leading = (
+        model.matrix.tfidf.join(found.select("doc_id", "topic"), "doc_id").groupBy("topic", "term_id").agg(F.sum("weight").alias("weight"))
+        .withColumn("rank", F.row_number().over(heaviest)).where(F.col("rank") <= num_terms)
+        .join(model.matrix.vocab.select("term_id", "term"), "term_id")
+        .groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("terms")))
+    found.groupBy("topic").agg(F.count("doc_id").alias("n_docs")).join(leading, "topic", "left").withColumn(
+        "terms", F.transform("terms", lambda x: x["term"])).write.mode("overwrite").parquet(f"{out_dir}/topics")
+    return found.join(model.titles, "doc_id").select("doc_id", "title", "topic", "similarity")
 
 
 def _v_array(model: LsaModel) -> np.ndarray:

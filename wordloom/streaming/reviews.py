@@ -15,12 +15,12 @@ choose the RocksDB state store (spark.sql.streaming.stateStore.providerClass).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.operators import bayes, features, reviews, segment
+from wordloom.sources.tables import read_batches
 
 LINE_SCHEMA = "line_id long, source_file string, line_no long, value string, collected_at timestamp"
 
@@ -86,17 +86,6 @@ def review_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, che
                         "line_id long, rating_raw string, rating double, polarity string, text string, collected_at timestamp")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All micro-batch outputs under ``path`` (empty before the first batch)."""
-    cols = [c.split()[0] for c in schema.split(",")]
-    try:
-        return spark.read.parquet(path).select(*cols)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def review_stream_rating_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of kept reviews per rating by collection time.

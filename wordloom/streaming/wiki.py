@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import wiki
-from wordloom.streaming.reviews import _run, read_batches
+from wordloom.sources.tables import read_batches
+from wordloom.streaming.reviews import _run
 
 DUMP_SCHEMA = "record_id long, dump_name string, byte_offset long, page_xml string"
 SEARCH_SCHEMA = ("request_id long, kind string, term string, title string, terms array<string>, "
