@@ -41,7 +41,7 @@ def test_word_polarity(spark):
     # Made-up reviews.
     reviews = spark.createDataFrame([(1, "好好吃", "positive"), (2, "好", "positive"), (3, "坏", "negative"), (4, "!", "negative")],
                                     "line_id long, text string, polarity string")
-    got = {r.word: (r.n_positive, r.n_negative, r.score) for r in words.word_polarity(reviews, segment.SegDictionary({2: ["好吃"]})).collect()}
+    got = {r.word: (r.n_positive, r.n_negative, r.score) for r in words.word_polarity(reviews, segment.SegDictionary.of(["好吃"])).collect()}
     assert set(got) == {"好", "好吃", "坏"}
     assert got["好"] == (2, 0, pytest.approx(math.log(3 / 4) - math.log(1 / 4)))
     assert got["坏"] == (0, 1, pytest.approx(math.log(1 / 4) - math.log(2 / 4)))

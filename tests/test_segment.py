@@ -9,7 +9,7 @@ def fmm(text, words, max_len):
     import re
 
     out = []
-    for run in re.findall(r"[一-鿿]+|[A-Za-z0-9]+", text):
+    for run in re.findall(r"[一-鿿𠀀]+|[A-Za-z0-9]+", text):
         if re.match(r"[A-Za-z0-9]", run):
             out.append(run.lower())
             continue
@@ -57,17 +57,24 @@ def test_hash_buckets(spark):
     assert got == [58828, 165160, 149849]
 
 
-def test_join_path_matches_inline(spark):
+def test_a_million_words(spark):
+    """One method serves dictionaries of any size."""
     rng = random.Random(3)
-    alphabet = "甲乙丙丁戊己庚辛"
-    words = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(2, 6))) for _ in range(80)})
-    dict_df = spark.createDataFrame([(w,) for w in words] + [("ab",)], "word string")
-    texts = spark.createDataFrame(
-        [(i, "".join(rng.choice(alphabet + "，x1") for _ in range(rng.randint(0, 40)))) for i in range(150)]
-        + [(999, None)], "line_id long, text string")
-    inline = segment.load_dictionary(dict_df)
-    joined = segment.load_dictionary(dict_df, max_words=10)
-    assert joined.table is not None and inline.table is None
-    a = sorted(tuple(r) for r in segment.segment_words(texts, inline).collect())
-    b = sorted(tuple(r) for r in segment.segment_words(texts, joined).collect())
-    assert a == b
+    alphabet = "甲乙丙丁戊己庚辛壬癸𠀀"
+    words = {"".join(rng.choices(alphabet, k=rng.randint(*((7, 9) if i % 8 else (2, 6))))) for i in range(1_300_000)}
+    assert len(words) > 1_000_000
+    d = segment.SegDictionary.of(sorted(words))
+    texts = [(i, "".join(rng.choice(alphabet + "，x1") for _ in range(rng.randint(0, 60))), "kept") for i in range(300)] + [(999, None, "kept")]
+    got = {}
+    for r in segment.segment_words(spark.createDataFrame(texts, "line_id long, text string, tag string"), d, keep=("tag",)).collect():
+        assert r.tag == "kept"
+        got.setdefault(r.line_id, []).append((r.pos, r.word))
+    for i, text, _ in texts:
+        assert sorted(got.get(i, [])) == list(enumerate(fmm(text or "", words, 9))), text
+
+
+def test_no_dictionary_and_no_texts(spark):
+    d = segment.load_dictionary(spark.createDataFrame([("abc",), (" ",)], "word string"))
+    texts = spark.createDataFrame([(1, "长X"), (2, "")], "line_id long, text string")
+    assert sorted(tuple(r) for r in segment.segment_words(texts, d).collect()) == [(1, 0, "长"), (1, 1, "x")]
+    assert segment.segment_words(texts.limit(0), d).count() == 0

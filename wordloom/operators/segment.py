@@ -6,159 +6,130 @@ lower-cased word. A Han run is scanned from the left, taking at each position
 the longest dictionary word that starts there, or the single character when
 none does (forward maximum matching).
 
-The whole segmentation is one column expression: the dictionary becomes
-per-length ``IN`` sets (hash sets inside the JVM), the longest match at each
-position is an array ``transform`` and the greedy walk is an ``aggregate``.
-No shuffle, no Python on the row path. The dictionary is a fixed side table;
-its size is checked before it is inlined into the plan, and a larger one is
-matched through a join instead.
+The dictionary, of any size, is one trie in arrays, sent to the executors once.
+All positions of a batch of texts walk down it together, a character at a time,
+which gives the longest word at each. Then all runs are walked from word to word,
+also together. So there is no shuffle and no work per row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import ASCII_WS, HAN_OR_LATIN_RUN
 
-# Dictionaries up to this many words are inlined as hash sets in the plan.
-MAX_INLINE_WORDS = 500_000
+#: Characters of text segmented at once.
+PART = 1 << 20
 
 
 @dataclass(frozen=True)
 class SegDictionary:
-    """Dictionary words grouped by length (in code points), or, for a
-    dictionary too large to inline, the distributed word table."""
-
-    by_length: dict[int, list[str]]
-    table: DataFrame | None = None
-    longest: int = 1
-
-    @property
-    def max_len(self) -> int:
-        return max(self.by_length, default=self.longest)
-
-    @property
-    def size(self) -> int:
-        return sum(len(v) for v in self.by_length.values())
+    """A trie of Han words. Node 0 is its root; the edge from a node by a character
+    has the key node * 2**21 + character, and leads to the node one after its place
+    in ``edges``."""
+
+    edges: np.ndarray
+    is_word: np.ndarray
+
+    @classmethod
+    def of(cls, words: list[str]) -> SegDictionary:
+        """Built level by level, so the work is that of sorting the words' prefixes."""
+        data = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        length = np.array([len(w) for w in words], np.int64)
+        start = np.cumsum(length) - length
+        nodes, keys, ends, depth, first = np.zeros(len(words), np.int64), [], [], 0, 1
+        while len(nodes):
+            key, index = np.unique(nodes << 21 | data[start + depth], return_inverse=True)
+            depth += 1
+            nodes = first + index
+            end = np.zeros(len(key), bool)
+            end[index[length == depth]] = True
+            keys.append(key)
+            ends.append(end)
+            first += len(key)
+            more = length > depth
+            nodes, start, length = nodes[more], start[more], length[more]
+        # Nodes are numbered level by level and by key, so the keys are sorted as they are.
+        return cls(np.concatenate([np.empty(0, np.int64), *keys]), np.concatenate([[False], *ends]))
+
+    def longest(self, text: np.ndarray, run_end: np.ndarray) -> np.ndarray:
+        """The length of the longest word at each place of a text, 1 if none starts there."""
+        out = np.ones(len(text), np.int64)
+        at, node, depth = np.arange(len(text)), np.zeros(len(text), np.int64), 0
+        while len(at):
+            inside = at + depth < run_end[at]
+            at, node = at[inside], node[inside]
+            key = node << 21 | text[at + depth]
+            place = np.searchsorted(self.edges, key)
+            found = np.append(self.edges, -1)[place] == key
+            at, node, depth = at[found], place[found] + 1, depth + 1
+            words = at[self.is_word[node]]
+            out[words] = depth
+        return out
 
 
 def dictionary_words(seg_dictionary: DataFrame) -> DataFrame:
     """Trimmed, distinct dictionary words made wholly of Han characters."""
     w = F.regexp_replace(F.col("word"), "^" + ASCII_WS + "+|" + ASCII_WS + "+$", "")
-    return (
-        seg_dictionary.select(w.alias("word"))
-        .where(F.col("word").rlike("^\\p{IsHan}+$"))
-        .distinct()
-    )
-
-
-def load_dictionary(seg_dictionary: DataFrame, max_words: int = MAX_INLINE_WORDS) -> SegDictionary:
-    """Collect the dictionary (a bounded side table) after checking its size."""
-    words = dictionary_words(seg_dictionary).withColumn("len", F.length("word"))
-    n = words.count()
-    if n > max_words:
-        longest = words.agg(F.max("len")).first()[0] or 1
-        return SegDictionary({}, table=words.where(F.col("len") >= 2), longest=int(longest))
-    by_length: dict[int, list[str]] = {}
-    for row in words.collect():
-        if row.len >= 2:
-            by_length.setdefault(row.len, []).append(row.word)
-    for v in by_length.values():
-        v.sort()
-    return SegDictionary(by_length)
-
-
-def _sql_str(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _longest_match_sql(run: str, d: SegDictionary) -> str:
-    """SQL for the per-position longest-match lengths of the Han run ``run``
-    (a lambda variable name): for each 1-based position, the length of the
-    longest dictionary word starting there, else 1."""
-    arms = []
-    for length in sorted(d.by_length, reverse=True):
-        words = ", ".join(_sql_str(w) for w in d.by_length[length])
-        arms.append(
-            f"WHEN i + {length - 1} <= length({run}) AND substring({run}, i, {length}) IN ({words}) THEN {length}"
-        )
-    body = f"CASE {' '.join(arms)} ELSE 1 END" if arms else "1"
-    return f"transform(sequence(1, length({run})), i -> {body})"
-
-
-def segment_sql(text_sql: str, d: SegDictionary) -> str:
-    """SQL expression for the words of ``text_sql`` in order.
-
-    The text is written as SQL (rather than built through the Python column
-    API) so that a dictionary of many thousand words becomes one parsed
-    expression instead of one client call per word.
-    """
-    run_re = HAN_OR_LATIN_RUN.replace("\\", "\\\\")
-    info = (
-        f"transform(regexp_extract_all({text_sql}, '{run_re}', 1), r -> named_struct("
-        f"'run', r, 'latin', r RLIKE '^[A-Za-z0-9]', "
-        f"'lens', CASE WHEN r RLIKE '^[A-Za-z0-9]' THEN NULL ELSE {_longest_match_sql('r', d)} END))"
-    )
-    return f"flatten(transform({info}, x -> IF(x.latin, array(lower(x.run)), {_walk_sql('x.run', 'x.lens')})))"
-
-
-def _walk_sql(run: str, lens: str) -> str:
-    """SQL for the greedy left-to-right walk over a Han run given the
-    longest-match length at each position."""
-    return (
-        f"aggregate(sequence(1, length({run})), named_struct('nxt', 1, 'out', CAST(array() AS array<string>)), "
-        f"(acc, j) -> IF(j = acc.nxt, named_struct('nxt', j + element_at({lens}, j), "
-        f"'out', concat(acc.out, array(substring({run}, j, element_at({lens}, j))))), acc), acc -> acc.out)"
-    )
-
-
-def segment_column(text_col: str, d: SegDictionary) -> Column:
-    """The words of column ``text_col`` in order, as an array column (null for null text)."""
-    return F.expr(segment_sql(f"`{text_col}`", d))
-
-
-def _segment_by_join(texts: DataFrame, d: SegDictionary, id_col: str, text_col: str,
-                     keep: tuple[str, ...]) -> DataFrame:
-    """Segmentation for a dictionary too large to inline: every candidate
-    substring (position x length up to the longest word) is matched against
-    the word table by a join the planner sizes itself, and the longest match
-    per position is fed to the same greedy walk."""
-    runs = texts.select(
-        id_col, *keep,
-        F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(HAN_OR_LATIN_RUN), 1)).alias("run_idx", "run"),
-    )
-    han = runs.where(~F.col("run").rlike("^[A-Za-z0-9]"))
-    pos = han.select(id_col, "run_idx", "run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("i"))
-    room = F.least(F.lit(d.max_len), F.length("run") - F.col("i") + 1)
-    cand = pos.select(
-        id_col, "run_idx", "run", "i",
-        F.explode(F.when(room >= 2, F.sequence(F.lit(2), room)).otherwise(F.array().cast("array<int>"))).alias("len"),
-    ).select(id_col, "run_idx", "i", "len", F.col("run").substr(F.col("i"), F.col("len")).alias("word"))
-    matched = cand.join(d.table.select("word"), "word").groupBy(id_col, "run_idx", "i").agg(F.max("len").alias("len"))
-    longest = matched.groupBy(id_col, "run_idx").agg(
-        F.map_from_entries(F.collect_list(F.struct("i", "len"))).alias("m"))
-    han_words = han.join(longest, [id_col, "run_idx"], "left").select(
-        id_col, *keep, "run_idx",
-        F.expr(_walk_sql("run", "transform(sequence(1, length(run)), i -> coalesce(try_element_at(m, i), 1))"))
-        .alias("words"),
-    )
-    latin_words = runs.where(F.col("run").rlike("^[A-Za-z0-9]")).select(
-        id_col, *keep, "run_idx", F.array(F.lower("run")).alias("words"))
-    per_text = han_words.unionByName(latin_words).groupBy(id_col, *keep).agg(
-        F.array_sort(F.collect_list(F.struct("run_idx", "words"))).alias("runs"))
-    return per_text.select(
-        id_col, *keep, F.posexplode(F.flatten(F.transform("runs", lambda r: r["words"]))).alias("pos", "word")
-    ).select(id_col, *keep, F.col("pos").cast("int").alias("pos"), "word")
+    return seg_dictionary.select(w.alias("word")).where(F.col("word").rlike("^\\p{IsHan}+$")).distinct()
+
+
+def load_dictionary(seg_dictionary: DataFrame) -> SegDictionary:
+    """The dictionary as a trie: 9 bytes for each distinct prefix of its words."""
+    return SegDictionary.of(dictionary_words(seg_dictionary).toArrow().column("word").to_pylist())
+
+
+def _words(runs: pa.Array, d: SegDictionary) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row, the place in it and the text of each word, from lists of runs."""
+    flat = runs.flatten()
+    blob = "".join(flat.to_pylist())
+    text = np.frombuffer(blob.encode("utf-32-le"), np.uint32).astype(np.int64)
+    length = pc.utf8_length(flat).to_numpy(zero_copy_only=False).astype(np.int64)
+    end = np.cumsum(length)
+    start, run_end = end - length, np.repeat(end, length)
+    step = d.longest(text, run_end)
+    latin = text[start] < 128
+    step[start[latin]] = length[latin]
+
+    begins, at = np.zeros(len(text), bool), start
+    while len(at):
+        begins[at] = True
+        following = at + step[at]
+        at = following[following < run_end[at]]
+    begins = np.flatnonzero(begins)
+
+    # Words follow each other without gaps, so the bytes of all runs are those of all words.
+    data = np.frombuffer(blob.encode(), np.uint8)
+    data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    width = 1 + (text >= 0x80) + (text >= 0x800) + (text >= 0x10000)
+    offsets = np.append((np.cumsum(width) - width)[begins], len(data)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    bounds = np.append(0, end)[np.append(0, np.cumsum(pc.list_value_length(runs).to_numpy(zero_copy_only=False)))]
+    row = np.searchsorted(bounds, begins, side="right") - 1
+    return row, np.arange(len(begins)) - np.searchsorted(begins, bounds)[row], words
 
 
 def segment_words(texts: DataFrame, d: SegDictionary, id_col: str = "line_id", text_col: str = "text",
                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per word: id, 0-based position within the text and word."""
-    if d.table is not None:
-        return _segment_by_join(texts, d, id_col, text_col, keep)
-    return texts.select(
-        id_col, *keep, F.posexplode(segment_column(text_col, d)).alias("pos", "word")
-    ).select(id_col, *keep, F.col("pos").cast("int").alias("pos"), "word")
+    """One row per word: id, 0-based position within the text and word. Null texts
+    and those without words give no rows."""
+    shared, names = texts.sparkSession.sparkContext.broadcast(d), [id_col, *keep]
+
+    def run(batches):
+        for batch in batches:
+            part = np.cumsum(batch.column("_size").to_numpy(), dtype=np.int64) // PART
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for a, b in zip(cuts, cuts[1:]):
+                some = batch.slice(a, b - a)
+                row, pos, words = _words(some.column("_runs"), shared.value)
+                yield pa.RecordBatch.from_arrays([*(some.column(c).take(pa.array(row)) for c in names), pa.array(pos, pa.int32()), words], [*names, "pos", "word"])
+
+    schema = texts.select(*names, F.lit(0).alias("pos"), F.lit("").alias("word")).schema
+    runs = F.regexp_extract_all(F.col(text_col), F.lit(HAN_OR_LATIN_RUN), 1)
+    return texts.where(F.col(text_col).isNotNull()).select(*names, F.length(text_col).alias("_size"), runs.alias("_runs")).mapInArrow(run, schema)

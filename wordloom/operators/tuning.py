@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.bayes import argmax_label
 from wordloom.operators.features import NUM_FEATURES
 from wordloom.operators.split import uniform_draw
 
@@ -91,7 +90,9 @@ def cross_validate(examples: DataFrame, tf: DataFrame, idf: DataFrame, folder: s
             scores = [by_fold(lambda f: prior(f, label, lam)) + F.coalesce(F.col(f"s{m}_{k}_{i}"), F.lit(0.0))
                       - F.coalesce(F.col(f"x{m}"), F.lit(0.0)) * by_fold(lambda f: math.log(weight(f, m, i) + num_features * lam))
                       for i, label in enumerate(labels)]
-            right.append((lam, m, F.count_if(argmax_label(scores, labels) == F.col("label"))))
+            # The highest score, ties to the smaller label.
+            best = F.array_max(F.array(*(F.struct(s.alias("score"), F.lit(-label).alias("label")) for s, label in zip(scores, labels))))
+            right.append((lam, m, F.count_if(-best["label"] == F.col("label"))))
     found = examples.withColumn("fold", fold).join(sums, id_col, "left").agg(*(c.alias(f"c{j}") for j, (*_, c) in enumerate(right))).first()
     return [Setting(lam, m, n, found[j]) for j, (lam, m, _) in enumerate(right)]
 
