@@ -28,7 +28,7 @@ from wordloom.session import new_output_dir
 from wordloom.sources.tables import read_table
 
 #: Bytes of text aligned at once, merge steps in a piece, and distinct chunks that a task remembers.
-PART, WORK, MEMORY = 1 << 18, 1 << 16, 1 << 17
+PART, WORK, MEMORY = 1 << 18, 1 << 16, 1 << 18
 
 
 def byte_level(definition: str):
