@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import bayes, features, reviews, segment, split, tuning
 from wordloom.session import new_output_dir
+from wordloom.sources.files import read_review_files
 from wordloom.sources.tables import read_table
 
 SEED = 0
@@ -327,8 +328,12 @@ def save_scoring_model(spark: SparkSession, data_dir: str, model_dir: str) -> No
     """Fit on all clean reviews and persist what scoring needs: the
     dictionary, the IDF table with N, and the model tables."""
     f, model = fit_full_model(spark, data_dir)
-    segment.dictionary_words(read_table(spark, data_dir, "seg_dictionary")).write.mode("overwrite").parquet(
-        f"{model_dir}/dictionary")
+    write_scoring_model(f, model, read_table(spark, data_dir, "seg_dictionary"), model_dir)
+
+
+def write_scoring_model(f: ReviewFeatures, model: bayes.NaiveBayesModel, seg_dictionary: DataFrame, model_dir: str) -> None:
+    """Write a fitted model in the form that :func:`load_scoring_model` opens."""
+    segment.dictionary_words(seg_dictionary).write.mode("overwrite").parquet(f"{model_dir}/dictionary")
     f.idf.write.mode("overwrite").parquet(f"{model_dir}/idf")
     model.classes.write.mode("overwrite").parquet(f"{model_dir}/classes")
     model.theta.write.mode("overwrite").parquet(f"{model_dir}/theta")
@@ -346,6 +351,29 @@ def load_scoring_model(spark: SparkSession, model_dir: str) -> tuple[ReviewFeatu
     return f, model
 
 
+# ------------------------------------------------------------------ from files to predictions
+
+
+def rate_review_files(spark: SparkSession, path: str, seg_dictionary: DataFrame, out_dir: str) -> DataFrame:
+    """Train the rating model on the review files below a folder, and predict the
+    rating of each review: source_file, line_no, label and prediction.
+
+    A line that repeats counts once, where it stands first in the order of file
+    names. Writes below ``out_dir``: ``lines`` as found in the files, the tables of
+    :func:`ingest_review_lines`, ``model`` (which :func:`load_scoring_model` opens)
+    and ``predictions``.
+    """
+    read_review_files(spark, path).write.mode("overwrite").parquet(f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    f = review_features(spark, ingest_review_lines(spark, lines, out_dir).clean, seg_dictionary, out_dir=f"{out_dir}/features")
+    write_scoring_model(f, bayes.nb_train(f.examples, f.weights), seg_dictionary, f"{out_dir}/model")
+    _, model = load_scoring_model(spark, f"{out_dir}/model")
+    found = bayes.nb_predict(model, f.examples, f.weights, keep=("label",))
+    lines.select("line_id", "source_file", "line_no").join(found, "line_id").drop("line_id").write.mode("overwrite").parquet(
+        f"{out_dir}/predictions")
+    return spark.read.parquet(f"{out_dir}/predictions")
+
+
 # ------------------------------------------------------------------ SQL statements of the review rules
 # DuckDB statements over a view named review_lines; tests compare the jobs
 # above with them.

@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from wordloom.operators import features, lsa, search, svd, terms, topics, wiki
 from wordloom.session import new_output_dir
+from wordloom.sources.files import read_dump_files
 from wordloom.sources.tables import read_table
 
 NUM_TERMS = 20_000
@@ -39,13 +40,18 @@ def dump_record_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     """Verdict per record; invalid records are written to a quarantine table."""
     out_dir = out_dir or new_output_dir(spark, "dump-validation")
     parsed = wiki.parse_records(_records(spark, data_dir))
-    parsed.select("record_id", "dump_name", "byte_offset", "reason").write.mode("overwrite").parquet(f"{out_dir}/_verdicts")
+    parsed.select("record_id", "reason").write.mode("overwrite").parquet(f"{out_dir}/_verdicts")
     verdicts = spark.read.parquet(f"{out_dir}/_verdicts")
-    bad = verdicts.where(F.col("reason").isNotNull()).join(_records(spark, data_dir).select("record_id", "page_xml"), "record_id")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine(verdicts, _records(spark, data_dir), out_dir)
     return wiki.record_validation(verdicts)
 
 
+def quarantine(parsed: DataFrame, records: DataFrame, out_dir: str) -> None:
+    """Write the invalid records, each with its reason, to ``<out_dir>/quarantine``."""
+    bad = parsed.where(F.col("reason").isNotNull()).select("record_id", "reason")
+    records.join(bad, "record_id").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+
+
 def wiki_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki.valid_pages(wiki.parse_records(_records(spark, data_dir))).select(*wiki.PAGE_COLUMNS)
 
@@ -108,10 +114,11 @@ def upsert_dumps(spark: SparkSession, records: DataFrame, out_dir: str, one_by_o
     With ``one_by_one`` the dumps are applied in order of their date, all files
     of a date together, each date producing a new state version; otherwise all
     records are merged at once (the merge is order-independent, so both give the
-    same table). Records are parsed once.
+    same table). Records are parsed once, into ``<out_dir>/parsed``; the reason why
+    one is invalid stands there too.
     """
-    wiki.valid_pages(wiki.parse_records(records)).write.mode("overwrite").parquet(f"{out_dir}/valid_pages")
-    pages = spark.read.parquet(f"{out_dir}/valid_pages")
+    wiki.parse_records(records).write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    pages = wiki.valid_pages(spark.read.parquet(f"{out_dir}/parsed"))
     if one_by_one:
         date = wiki.dump_date(F.col("dump_name"))
         parts = [pages.where(date == r.d) for r in pages.select(date.alias("d")).distinct().orderBy("d").collect()]
@@ -562,6 +569,23 @@ def lsa_search_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out_dir}/results")
 
 
+def search_dump_files(spark: SparkSession, path: str, stop_words: DataFrame, lexicon: DataFrame, requests: DataFrame,
+                      out_dir: str, k: int = K, num_terms: int = NUM_TERMS) -> DataFrame:
+    """Build a model from the XML dump files below a folder, and answer all requests
+    with it (see :func:`answer_requests`).
+
+    Writes below ``out_dir``: ``records`` as found in the files, ``quarantine`` with
+    the invalid ones, the model (which :func:`load_search_model` opens) and
+    ``results``.
+    """
+    read_dump_files(spark, path).write.mode("overwrite").parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    wiki_lsa_build_from(spark, records, stop_words, lexicon, out_dir, k, num_terms)
+    quarantine(spark.read.parquet(f"{out_dir}/parsed"), records, out_dir)
+    answer_requests(spark, load_search_model(spark, out_dir), requests).write.mode("overwrite").parquet(f"{out_dir}/results")
+    return spark.read.parquet(f"{out_dir}/results")
+
+
 def saved_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a model, then answer every request from its tables alone in a new
     session, leaving the queried terms and titles out of their own results."""
@@ -594,7 +618,8 @@ def new_articles(spark: SparkSession, base_dir: str, records: DataFrame, out_dir
     wiki.valid_pages(wiki.parse_records(records)).write.mode("overwrite").parquet(f"{out_dir}/valid_pages")
     state = apply_dump(spark, f"{base_dir}/state/v00000", spark.read.parquet(f"{out_dir}/valid_pages"), f"{out_dir}/state")
     key = ["page_id", "revision_id"]
-    return wiki.current_articles(state).join(spark.read.parquet(f"{base_dir}/valid_pages").select(*key), key, "left_anti")
+    earlier = wiki.valid_pages(spark.read.parquet(f"{base_dir}/parsed"))
+    return wiki.current_articles(state).join(earlier.select(*key), key, "left_anti")
 
 
 def fold_in(spark: SparkSession, model: LsaModel, docs: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:

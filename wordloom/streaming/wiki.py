@@ -6,9 +6,9 @@ the batch is replayed), and the stream's progress lives in its checkpoint
 folder, so a stopped job resumes where it left off.
 
 The article merge is a commutative, idempotent reduction (newest revision
-per page, earliest dump per revision), so each batch stores its own reduced
-page records and the current table is the reduction of all batches: records
-may arrive in any order or twice and the result is the same.
+per page, earliest dump per revision): records may arrive in any order or
+twice and the result is the same. The page state is split into parts by page id,
+and a batch rewrites only the parts that its pages belong to.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import wiki
 from wordloom.sources.tables import read_batches
-from wordloom.streaming.reviews import _run
+from wordloom.streaming.reviews import _run, latest_batch
 
 DUMP_SCHEMA = "record_id long, dump_name string, byte_offset long, page_xml string"
 SEARCH_SCHEMA = ("request_id long, kind string, term string, title string, terms array<string>, "
@@ -27,11 +27,45 @@ STATE_SCHEMA = ("page_id long, revision_id long, rev_ts timestamp, first_seen_du
                 "ns int, title string, redirect_title string, body string")
 
 
+PART_SCHEMA = "part int, version int"
+
+
+def state_parts(spark: SparkSession, out_dir: str, before: int | None = None) -> dict[int, int]:
+    """Which batch last wrote each part of the page state (before a given batch)."""
+    return {r.part: r.version for r in latest_batch(spark, f"{out_dir}/parts", PART_SCHEMA, before).collect()}
+
+
+def read_state(spark: SparkSession, out_dir: str, parts: dict[int, int]) -> DataFrame:
+    """The page records of some parts, as :func:`state_parts` lists them."""
+    paths = [f"{out_dir}/pages/batch_id={version}/part={part}" for part, version in sorted(parts.items())]
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def merge_batch(spark: SparkSession, out_dir: str, batch_id: int, pages: DataFrame, num_parts: int) -> None:
+    """Merge valid page records into the parts of the state that hold their pages.
+
+    The batch writes new versions of these parts, then the list of all parts in
+    force. Earlier versions stay, so a batch that is run again starts from the
+    same state; those that the last list doesn't name can be deleted.
+    """
+    part = F.pmod(F.xxhash64("page_id"), F.lit(num_parts)).cast("int").alias("part")
+    known = state_parts(spark, out_dir, batch_id)
+    touched = [r.part for r in pages.select(part).distinct().collect()]
+    if touched:
+        before = read_state(spark, out_dir, {p: known[p] for p in touched if p in known})
+        merged = wiki.merge_current(before.unionByName(pages)).select("*", part)
+        merged.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/pages/batch_id={batch_id}")
+    spark.createDataFrame(sorted((known | dict.fromkeys(touched, batch_id)).items()), PART_SCHEMA).coalesce(1).write.mode(
+        "overwrite").parquet(f"{out_dir}/parts/batch_id={batch_id}")
+
+
 def dump_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, num_parts: int = 64) -> DataFrame:
     """Consume dump records available now and return the current articles.
 
-    Invalid records go to ``<out_dir>/quarantine`` with their reason.
+    Invalid records go to ``<out_dir>/quarantine`` with their reason. Choose
+    ``num_parts`` before the first run, and the same for all later ones: more parts
+    make small batches cheaper.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +77,7 @@ def dump_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str, check
             "page_id", "revision_id", "rev_ts", F.col("dump_name").alias("first_seen_dump"), "record_id", "ns",
             "title", "redirect_title", "body",
         )
-        wiki.merge_current(pages).write.mode("overwrite").parquet(f"{out_dir}/pages/batch_id={batch_id}")
+        merge_batch(spark, out_dir, batch_id, pages, num_parts)
         parsed.unpersist()
 
     reader = spark.readStream.schema(DUMP_SCHEMA).option("recursiveFileLookup", "true")
@@ -59,9 +93,8 @@ def dump_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str, check
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current articles from all batches' reduced page records."""
-    batches = read_batches(spark, f"{out_dir}/pages", STATE_SCHEMA)
-    return wiki.current_articles(wiki.merge_current(batches))
+    """Current articles, from the parts of the page state in force."""
+    return wiki.current_articles(read_state(spark, out_dir, state_parts(spark, out_dir)))
 
 
 def search_request_stream(spark: SparkSession, source_dir: str, model_dir: str, out_dir: str, checkpoint_dir: str,
