@@ -30,10 +30,8 @@ def test_term_filter_order(spark):
     assert got == ["the", "cats", "cats", "café", "𝒜𝒷𝒸".lower()]
 
 
-def test_contents_and_min_terms(spark):
+def test_contents_to_terms(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "doc_id long, title string")
     rows = spark.createDataFrame([(1, 5, "y"), (1, 2, "x"), (2, 0, "z"), (2, 1, "z")], "doc_id long, token_no int, term string")
     ct = {r.doc_id: r.terms for r in terms.contents_to_terms(docs, rows).collect()}
     assert ct == {1: ["x", "y"], 2: ["z", "z"], 3: []}
-    kept = {r.doc_id for r in terms.min_terms_filter(terms.contents_to_terms(docs, rows)).collect()}
-    assert kept == {1, 2}

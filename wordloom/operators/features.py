@@ -61,19 +61,6 @@ def tfidf_weights(tf: DataFrame, idf: DataFrame, default_idf: Column | None = No
 # ---------------------------------------------------------------- vocabulary features
 
 
-def corpus_term_stats(terms: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Total count (cf) and document frequency (df) of every term.
-
-    ``terms`` is long form (doc, term) with one row per occurrence. The
-    first aggregation is per (doc, term) and keeps partial sums map-side, so a
-    term that fills a third of the corpus still reduces to one row per task.
-    """
-    per_doc = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count"))
-    return per_doc.groupBy("term").agg(
-        F.sum("count").cast("long").alias("cf"), F.count(F.lit(1)).alias("df")
-    )
-
-
 def vocabulary(stats: DataFrame, num_terms: int = 20_000) -> DataFrame:
     """The ``num_terms`` terms with the highest cf, ranked by cf descending
     then term ascending (code point order); term_id is the 0-based rank.

@@ -97,10 +97,3 @@ def contents_to_terms(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id")
         id_col, "title",
         F.coalesce(F.transform("_t", lambda x: x["term"]), F.array().cast("array<string>")).alias("terms"),
     )
-
-
-def min_terms_filter(doc_terms: DataFrame, min_terms: int = 2, id_col: str = "doc_id") -> DataFrame:
-    """Documents with at least ``min_terms`` terms, counting repeats."""
-    return doc_terms.select(id_col, "title", F.size("terms").cast("int").alias("n_terms")).where(
-        F.col("n_terms") >= min_terms
-    )

@@ -295,8 +295,9 @@ def document_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_default_matrix(spark, data_dir).packed
 
 
-def empty_vector_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = build_default_matrix(spark, data_dir)
+def empty_vector_documents(spark: SparkSession, data_dir: str, num_terms: int = NUM_TERMS) -> DataFrame:
+    """Corpus documents without any of the ``num_terms`` vocabulary terms."""
+    m = build_default_matrix(spark, data_dir, num_terms)
     return m.packed.where(F.size("term_ids") == 0).join(m.terms.corpus.select("doc_id", "n_terms"), "doc_id").select(
         "doc_id", "title", "n_terms"
     )
@@ -672,9 +673,10 @@ def _v_array(model: LsaModel) -> np.ndarray:
 # ------------------------------------------------------------------ approximate statistics
 
 
-def _corpus_term_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _term_tables(spark, data_dir)
-    return t.term_rows.join(t.corpus.select("doc_id"), "doc_id", "left_semi")
+def _corpus_term_rows(spark: SparkSession, data_dir: str, min_terms: int = 2) -> DataFrame:
+    """Every term occurrence of the corpus, from one pass over the texts."""
+    docs = contents_to_terms(spark, data_dir).where(F.size("terms") >= min_terms)
+    return docs.select("doc_id", F.explode("terms").alias("term"))
 
 
 def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
