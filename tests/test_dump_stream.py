@@ -41,3 +41,13 @@ def test_batch_run_again_changes_nothing(spark):
         streams.merge_batch(spark, root, batch, rows, num_parts=4)
     assert list(streams.state_parts(spark, root).values()) == [1]
     assert [r.text for r in streams.current_table(spark, root).collect()] == ["P1\nb"]
+
+
+def test_texts_are_written_once(spark):
+    """Later batches rewrite the ids of pages, not their texts."""
+    root = f"{shared_dir(spark)}/test-once-{uuid.uuid4().hex[:8]}"
+    for batch in range(3):
+        page = spark.createDataFrame([(batch, 1, None, "d20260101", batch, 0, f"P{batch}", None, "made-up text")], streams.STATE_SCHEMA)
+        streams.merge_batch(spark, root, batch, page, num_parts=1)
+    bodies = [f for f in spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.parquet").collect() if "made-up" in f.value]
+    assert len(bodies) == 3 == streams.current_table(spark, root).count()

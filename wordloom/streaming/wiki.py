@@ -7,8 +7,9 @@ folder, so a stopped job resumes where it left off.
 
 The article merge is a commutative, idempotent reduction (newest revision
 per page, earliest dump per revision): records may arrive in any order or
-twice and the result is the same. The page state is split into parts by page id,
-and a batch rewrites only the parts that its pages belong to.
+twice and the result is the same. Texts are written once, by the batch that
+brings them. The page state only names each page's current record; it is split
+into parts by page id, and a batch rewrites only those that its pages belong to.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ SEARCH_SCHEMA = ("request_id long, kind string, term string, title string, terms
                  "top_n int, submitted_at timestamp")
 STATE_SCHEMA = ("page_id long, revision_id long, rev_ts timestamp, first_seen_dump string, record_id long, "
                 "ns int, title string, redirect_title string, body string")
-
-
+RECORD_SCHEMA = f"{STATE_SCHEMA}, reason string"
+CURRENT_SCHEMA = "page_id long, revision_id long, rev_ts timestamp, first_seen_dump string, record_id long"
 PART_SCHEMA = "part int, version int"
 
 
@@ -36,24 +37,34 @@ def state_parts(spark: SparkSession, out_dir: str, before: int | None = None) ->
 
 
 def read_state(spark: SparkSession, out_dir: str, parts: dict[int, int]) -> DataFrame:
-    """The page records of some parts, as :func:`state_parts` lists them."""
+    """The current records, without texts, of some parts, as :func:`state_parts` lists them."""
     paths = [f"{out_dir}/pages/batch_id={version}/part={part}" for part, version in sorted(parts.items())]
-    return spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(CURRENT_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CURRENT_SCHEMA)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Parsed records as batches wrote them, with the reason why one is invalid."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
 def merge_batch(spark: SparkSession, out_dir: str, batch_id: int, pages: DataFrame, num_parts: int) -> None:
-    """Merge valid page records into the parts of the state that hold their pages.
+    """Write parsed records, and merge the valid ones (without a ``reason``) into
+    the parts of the state that hold their pages.
 
-    The batch writes new versions of these parts, then the list of all parts in
+    The batch writes its records, new versions of these parts, then the list of all parts in
     force. Earlier versions stay, so a batch that is run again starts from the
     same state; those that the last list doesn't name can be deleted.
     """
+    written = f"{out_dir}/records/batch_id={batch_id}"
+    pages.write.mode("overwrite").parquet(written)
+    pages = wiki.valid_pages(read_records(spark, written)).select(
+        "page_id", "revision_id", "rev_ts", "first_seen_dump", "record_id")
     part = F.pmod(F.xxhash64("page_id"), F.lit(num_parts)).cast("int").alias("part")
     known = state_parts(spark, out_dir, batch_id)
     touched = [r.part for r in pages.select(part).distinct().collect()]
     if touched:
         before = read_state(spark, out_dir, {p: known[p] for p in touched if p in known})
-        merged = wiki.merge_current(before.unionByName(pages)).select("*", part)
+        merged = wiki.current_records(before.unionByName(pages)).select("*", part)
         merged.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/pages/batch_id={batch_id}")
     spark.createDataFrame(sorted((known | dict.fromkeys(touched, batch_id)).items()), PART_SCHEMA).coalesce(1).write.mode(
         "overwrite").parquet(f"{out_dir}/parts/batch_id={batch_id}")
@@ -69,16 +80,13 @@ def dump_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str, check
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = wiki.parse_records(batch)
-        parsed.persist()
-        parsed.where(F.col("reason").isNotNull()).select("record_id", "dump_name", "reason").write.mode(
-            "overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        pages = wiki.valid_pages(parsed).select(
+        merge_batch(spark, out_dir, batch_id, wiki.parse_records(batch).select(
             "page_id", "revision_id", "rev_ts", F.col("dump_name").alias("first_seen_dump"), "record_id", "ns",
-            "title", "redirect_title", "body",
-        )
-        merge_batch(spark, out_dir, batch_id, pages, num_parts)
-        parsed.unpersist()
+            "title", "redirect_title", "body", "reason",
+        ), num_parts)
+        read_records(spark, f"{out_dir}/records/batch_id={batch_id}").where(F.col("reason").isNotNull()).select(
+            "record_id", F.col("first_seen_dump").alias("dump_name"), "reason").write.mode(
+            "overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
 
     reader = spark.readStream.schema(DUMP_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -94,7 +102,11 @@ def dump_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str, check
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current articles, from the parts of the page state in force."""
-    return wiki.current_articles(read_state(spark, out_dir, state_parts(spark, out_dir)))
+    parts = state_parts(spark, out_dir)
+    if not parts:
+        return wiki.current_articles(spark.createDataFrame([], STATE_SCHEMA))
+    pages = wiki.valid_pages(read_records(spark, f"{out_dir}/records"))
+    return wiki.current_articles(wiki.with_texts(read_state(spark, out_dir, parts), pages))
 
 
 def search_request_stream(spark: SparkSession, source_dir: str, model_dir: str, out_dir: str, checkpoint_dir: str,
