@@ -131,3 +131,7 @@ def test_upsert_rules(spark):
     assert got[1].revision_id == 11 and got[1].text == "Lake\nnew text"
     assert got[1].first_seen_dump == "zzwiki-20260201-a.xml"
     assert got[3].first_seen_dump == "zzwiki-20260101-a.xml"
+
+
+def test_each_markup_rule_runs_once(spark):
+    assert str(wiki.render_markup(F.col("body"))).count("<!--") == 1
