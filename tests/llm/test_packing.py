@@ -1,7 +1,9 @@
 import os
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,3 +51,15 @@ def test_piece_lengths():
     for n in range(1, 5000):
         pieces = packing.piece_lengths(n, 2048)
         assert sum(pieces) == n and min(pieces) > 0 and len(pieces) <= n // 2048 + 5
+
+
+def test_memory_does_not_grow_with_the_batch(definition):
+    texts = ["some words of a longer text " * 400] * 1500  # 17 MB in one batch
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1500)), "text": texts})
+    packing.WordTokenizer(definition)
+    tracemalloc.start()
+    tokens = sum(len(p[2]) for group in packing._sequences(packing.tokenized([batch], "doc_id", "text", definition, 1), 2048) for p in group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens == 1500 * (6 * 400 + 1)
+    assert peak < 100 << 20

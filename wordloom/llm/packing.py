@@ -28,6 +28,9 @@ SCHEMA = "doc_id long, start long, length long, tokens binary, doc_tokens long,
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+|\n")
 
+#: Bytes of text hashed at once; hashing takes several times as much memory.
+PART = 2 << 20
+
 #: The printable characters by which byte-level tokenizers write the other bytes.
 BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -77,9 +80,9 @@ class WordTokenizer:
         return flat, ends
 
 
-def tokenized(batches, id_col: str, text_col: str, definition: str, end_id: int, block: int = 32 << 20):
+def tokenized(batches, id_col: str, text_col: str, definition: str, end_id: int, block: int = 16 << 20):
     """(id, token ids with ``end_id`` last) of every document. Distinct chunks
-    are tokenized once for each block of about 32 MB of text."""
+    are tokenized once for each block of about 16 MB of text."""
     encode, table = WordTokenizer(definition), chunks.byte_table()
 
     def block_ids(number, held):
@@ -94,7 +97,7 @@ def tokenized(batches, id_col: str, text_col: str, definition: str, end_id: int,
                 yield name, tokens[a:b]
 
     number, held, size = chunks.Interner(), [], 0
-    for part in chunks.slices(batches, text_col):
+    for part in chunks.slices(batches, text_col, PART):
         data, offsets = chunks.buffers(part.column(text_col))
         starts = chunks.word_starts(data, offsets)
         held.append((part.column(id_col).to_pylist(), number(data, starts, table, strip=True), np.searchsorted(starts, offsets[1:])))
@@ -123,7 +126,8 @@ def _sequences(documents, capacity: int):
         start = 0
         for n in piece_lengths(len(tokens), capacity):
             group = unfilled[capacity // n]
-            group.append((name, start, tokens[start : start + n], len(tokens)))
+            # a copy, as a piece that waits would keep the tokens of a whole part of the text
+            group.append((name, start, tokens[start : start + n].copy(), len(tokens)))
             start += n
             if len(group) == capacity // n:
                 yield group
