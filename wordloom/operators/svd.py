@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 
 # Target size of one partial-product chunk sent through the shuffle.
 CHUNK_BYTES = 1 << 20
-# Matrix rows multiplied at once inside a task.
-STEP_ROWS = 128
+# Matrix rows multiplied at once inside a task; more rows share fewer of their columns.
+STEP_ROWS = 32
 RANK_TOL = 1e-9
 
 log = logging.getLogger(__name__)
