@@ -1,3 +1,5 @@
+import re
+
 from wordloom.operators import terms
 
 
@@ -35,3 +37,19 @@ def test_contents_to_terms(spark):
     rows = spark.createDataFrame([(1, 5, "y"), (1, 2, "x"), (2, 0, "z"), (2, 1, "z")], "doc_id long, token_no int, term string")
     ct = {r.doc_id: r.terms for r in terms.contents_to_terms(docs, rows).collect()}
     assert ct == {1: ["x", "y"], 2: ["z", "z"], 3: []}
+
+
+def test_terms_are_counted_without_a_shuffle_of_their_own(spark, tmp_path, capsys):
+    from wordloom.plans import wiki
+
+    articles = spark.createDataFrame([(1, "A", "The cat's hats. Cats sat."), (2, "B", "Dogs sat")], "page_id long, title string, text string")
+    stops, lexicon = spark.createDataFrame([("The",)], "word string"), spark.createDataFrame([("Cats", "cat", "n")], "form string, lemma string, pos string")
+    for name, table in (("stops", stops), ("lexicon", lexicon)):  # Spark knows the size of files
+        table.write.parquet(f"{tmp_path}/{name}")
+    found = wiki.article_terms(spark, articles, spark.read.parquet(f"{tmp_path}/stops"), spark.read.parquet(f"{tmp_path}/lexicon"), f"{tmp_path}/out")
+    assert {(r.doc_id, r.term, r["count"]) for r in found.doc_term_counts.collect()} == {
+        (1, "cat", 2), (1, "the", 1), (1, "hats", 1), (1, "sat", 1), (2, "dogs", 1), (2, "sat", 1)}
+    capsys.readouterr()
+    found.term_rows.groupBy("doc_id", "term").count().explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(doc_id" in plan and not re.search(r"hashpartitioning\(doc_id#\w+, term", plan)

@@ -98,7 +98,7 @@ def pack_rows(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id") -> Da
     """One packed sparse row per document: term_ids ascending and weights in
     the same order. Documents without terms get empty arrays."""
     packed = weights.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("entries")
+        F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("entries")
     )
     return docs.join(packed, id_col, "left").select(
         "*",
