@@ -4,6 +4,7 @@ import uuid
 import numpy as np
 import pytest
 
+from wordloom.operators import search
 from wordloom.plans import wiki as W
 from wordloom.session import shared_dir
 
@@ -100,6 +101,18 @@ def test_equal_scores_keep_the_smallest_ids(spark, monkeypatch):
     assert sorted((r.qkey, r.rank, r.id, r.score) for r in got) == [(q, i, i, 0.5) for q in range(50) for i in (1, 2, 3)]
 
 
+def test_few_scores_are_ranked_for_the_best(monkeypatch):
+    monkeypatch.setattr(search, "GROUPS", 50)
+    rng = np.random.default_rng(3)
+    scores = np.round(rng.standard_normal((20, 1_017)), 2) + rng.uniform(-4e-7, 4e-7, (20, 1_017))
+    for row, largest in zip(scores, search._largest_of_groups(scores)):
+        near = search._may_be_best(row, largest, 5)
+        assert len(near) < 300
+        rounded = np.round(row, 6)
+        assert set(np.flatnonzero(rounded >= np.sort(rounded)[-5])) <= set(near)
+        assert len(search._may_be_best(row, largest, 51)) == 1_017
+
+
 def test_randomized_close_to_exact(spark):
     m = matrix(spark)
     exact = W.fit_lsa(spark, m, 4)
