@@ -66,6 +66,22 @@ def test_replayed_batch_gives_the_same_rows(spark):
     assert sorted(again.collect()) == rows
 
 
+def test_state_has_no_more_parts_than_asked_for(spark):
+    root = f"{shared_dir(spark)}/test-parts-{uuid.uuid4().hex[:8]}"
+    local = pathlib.Path(urllib.parse.urlparse(root).path)
+    land(spark, root, 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        streams.review_stream_ingest(spark, f"{root}/source", f"{root}/out", f"{root}/ck")
+        streams.review_stream_rating_counts(spark, f"{root}/source", f"{root}/out", f"{root}/ck", num_parts=3)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = {job: sum(x.name.isdigit() for x in (local / f"ck/{job}/state/0").iterdir()) for job in ("ingest", "rating_counts")}
+    assert parts == {"ingest": 32, "rating_counts": 3}
+
+
 def test_model_follows_the_stream(spark):
     """After any number of batches and restarts, the model is that of all reviews at once."""
     root = f"{shared_dir(spark)}/test-model-{uuid.uuid4().hex[:8]}"

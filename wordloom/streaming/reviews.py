@@ -9,7 +9,9 @@ nor duplicate rows.
 Of each value only its first arrival passes: the one with the smallest line id
 of the first batch that holds it. Spark's state store remembers the values, split
 by their hash, so a batch costs the same however many lines came before. A copy
-is reduced inside its task. For histories that don't fit the executors' memory,
+is reduced inside its task. Every part of the state adds files to each batch, so
+jobs take ``num_parts``, the most parts it may have. Choose it before the first run:
+the state keeps its number of parts. For histories that don't fit the executors' memory,
 choose the RocksDB state store (spark.sql.streaming.stateStore.providerClass).
 """
 
@@ -22,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wordloom.operators import bayes, features, reviews, segment
 from wordloom.sources.tables import read_batches
 
+# Parts of the state, which is split by value.
+STATE_PARTS = 32
 LINE_SCHEMA = "line_id long, source_file string, line_no long, value string, collected_at timestamp"
 
 
@@ -35,12 +39,15 @@ def with_first_arrivals(lines: DataFrame) -> DataFrame:
         F.min(F.struct("line_id", "collected_at")).alias("first"), (F.min("at") == F.max("at")).alias("new"))
 
 
-def first_arrivals(values: DataFrame, batch_id: int, new_dir: str) -> DataFrame:
+def first_arrivals(spark: SparkSession, values: DataFrame, batch_id: int, new_dir: str) -> DataFrame:
     """The new values (value, line_id, collected_at) of one micro-batch of
-    :func:`with_first_arrivals`, written to ``<new_dir>/batch_id=<n>`` and read back."""
+    :func:`with_first_arrivals`, written to ``<new_dir>/batch_id=<n>`` and read back.
+
+    They are read in the caller's session, as Spark doesn't fit the number of tasks to
+    the data in a stream's own."""
     path = f"{new_dir}/batch_id={batch_id}"
     values.where("new").select("value", "first.*").write.mode("overwrite").parquet(path)
-    return values.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def utc_hour(ts):
@@ -62,32 +69,41 @@ def _run(query: StreamingQuery) -> None:
         raise exc
 
 
+def _run_on_first_arrivals(spark: SparkSession, lines: DataFrame, sink, checkpoint: str, num_parts: int) -> None:
+    """Give ``sink`` the batches of :func:`with_first_arrivals` of all lines available now."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    writer = with_first_arrivals(lines).writeStream.outputMode("update").foreachBatch(sink).option(
+        "checkpointLocation", checkpoint).trigger(availableNow=True)
+    # The stream takes over the settings that hold when it starts.
+    spark.conf.set(setting, str(min(int(before), num_parts)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(setting, before)
+    _run(query)
+
+
 def review_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, num_parts: int = STATE_PARTS) -> DataFrame:
     """Consume all lines available now; append first arrivals that pass the
     ingest rules to ``<out_dir>/clean`` and the rejected ones to
     ``<out_dir>/quarantine``. Returns the clean table so far."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        c = reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/new"))
+        c = reviews.classify_values(first_arrivals(spark, batch, batch_id, f"{out_dir}/new"))
         reviews.clean_reviews(c, extra=("collected_at",)).write.mode("overwrite").parquet(
             f"{out_dir}/clean/batch_id={batch_id}")
         reviews.review_rejects(c).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
 
-    q = (
-        with_first_arrivals(read_lines(spark, source_dir, max_files_per_trigger))
-        .writeStream.outputMode("update").foreachBatch(sink)
-        .option("checkpointLocation", f"{checkpoint_dir}/ingest")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    _run_on_first_arrivals(
+        spark, read_lines(spark, source_dir, max_files_per_trigger), sink, f"{checkpoint_dir}/ingest", num_parts)
     return read_batches(spark, f"{out_dir}/clean",
                         "line_id long, rating_raw string, rating double, polarity string, text string, collected_at timestamp")
 
 
 def review_stream_rating_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None, num_parts: int = STATE_PARTS) -> DataFrame:
     """Hourly counts of kept reviews per rating by collection time.
 
     Each micro-batch writes its own partial counts as ``batch_id=<n>`` (a
@@ -98,19 +114,13 @@ def review_stream_rating_counts(spark: SparkSession, source_dir: str, out_dir: s
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         kept = reviews.clean_reviews(
-            reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/new")), extra=("collected_at",))
+            reviews.classify_values(first_arrivals(spark, batch, batch_id, f"{out_dir}/new")), extra=("collected_at",))
         kept.where(F.col("collected_at").isNotNull()).groupBy(
             utc_hour(F.col("collected_at")).alias("window_start"), "rating_raw"
         ).agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
-    q = (
-        with_first_arrivals(read_lines(spark, source_dir, max_files_per_trigger))
-        .writeStream.outputMode("update").foreachBatch(sink)
-        .option("checkpointLocation", f"{checkpoint_dir}/rating_counts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    _run_on_first_arrivals(
+        spark, read_lines(spark, source_dir, max_files_per_trigger), sink, f"{checkpoint_dir}/rating_counts", num_parts)
     partials = read_batches(spark, f"{out_dir}/counts", "window_start timestamp, rating_raw string, n long")
     return partials.groupBy("window_start", "rating_raw").agg(F.sum("n").cast("long").alias("n"))
 
@@ -129,7 +139,7 @@ MODEL_SCHEMA = "label double, bucket int, log_prior double, log_theta double"
 
 
 def review_stream_model_update(spark: SparkSession, source_dir: str, seg_dictionary: DataFrame, out_dir: str, checkpoint_dir: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, num_parts: int = STATE_PARTS) -> DataFrame:
     """Keep the rating model up to date with the reviews that arrive.
 
     A batch adds its word counts to the totals of all earlier reviews, and the
@@ -142,7 +152,7 @@ def review_stream_model_update(spark: SparkSession, source_dir: str, seg_diction
     dictionary = segment.load_dictionary(seg_dictionary)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        kept = reviews.clean_reviews(reviews.classify_values(first_arrivals(batch, batch_id, f"{out_dir}/new"))).select(
+        kept = reviews.clean_reviews(reviews.classify_values(first_arrivals(spark, batch, batch_id, f"{out_dir}/new"))).select(
             "line_id", F.col("rating").alias("label"), "text")
         tf = features.hashing_tf(segment.segment_words(kept, dictionary, keep=("label",)), keep=("label",))
         before = latest_batch(spark, f"{out_dir}/totals", TOTALS_SCHEMA, batch_id)
@@ -150,8 +160,8 @@ def review_stream_model_update(spark: SparkSession, source_dir: str, seg_diction
         bayes.add_totals(before, bayes.example_totals(kept, tf)).write.mode("overwrite").parquet(path)
         bayes.nb_from_totals(spark.read.parquet(path)).model_rows().write.mode("overwrite").parquet(f"{out_dir}/model/batch_id={batch_id}")
 
-    _run(with_first_arrivals(read_lines(spark, source_dir, max_files_per_trigger)).writeStream.outputMode("update").foreachBatch(sink).option(
-        "checkpointLocation", f"{checkpoint_dir}/model").trigger(availableNow=True).start())
+    _run_on_first_arrivals(
+        spark, read_lines(spark, source_dir, max_files_per_trigger), sink, f"{checkpoint_dir}/model", num_parts)
     return latest_batch(spark, f"{out_dir}/model", MODEL_SCHEMA)
 
 
