@@ -2,9 +2,10 @@ import math
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from wordloom.operators import search
+from wordloom.operators import search, svd
 from wordloom.plans import wiki as W
 from wordloom.session import shared_dir
 
@@ -113,6 +114,19 @@ def test_few_scores_are_ranked_for_the_best(monkeypatch):
         assert len(search._may_be_best(row, largest, 51)) == 1_017
 
 
+def test_rare_and_frequent_terms_are_multiplied_alike(monkeypatch):
+    for name, value in (("HEAD_TERMS", 6), ("HEAD_ROWS", 10), ("STEP_ROWS", 4)):
+        monkeypatch.setattr(svd, name, value)
+    rng = np.random.default_rng(4)
+    a = rng.standard_normal((33, 40)) * (rng.random((33, 40)) < 0.2)
+    a[7] = 0
+    x, z = rng.standard_normal((40, 3)), np.zeros((40, 3))
+    rows = [(i, [int(c) for c in np.flatnonzero(r)], r[r != 0].tolist()) for i, r in enumerate(a)]
+    ids, cols, weights = zip(*rows)
+    svd._add_gram(z, pa.RecordBatch.from_pydict({"doc_id": ids, "term_ids": pa.array(cols, pa.list_(pa.int32())), "weights": weights}), x)
+    assert np.allclose(z, a.T @ (a @ x), atol=1e-12)
+
+
 def test_randomized_close_to_exact(spark):
     m = matrix(spark)
     exact = W.fit_lsa(spark, m, 4)

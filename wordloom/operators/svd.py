@@ -35,11 +35,34 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 20
 # Matrix rows multiplied at once inside a task; more rows share fewer of their columns.
 STEP_ROWS = 32
+# Terms with the smallest ids, the most frequent ones, are in most documents: their
+# columns are multiplied as they stand, for more rows at once.
+HEAD_TERMS = 2048
+HEAD_ROWS = 256
 RANK_TOL = 1e-9
 
 log = logging.getLogger(__name__)
 
 
+def _entries(batch: pa.RecordBatch):
+    """Document ids of a batch of packed rows, where each row begins, and all columns and values."""
+    ids = batch.column(batch.schema.get_field_index("term_ids"))
+    ws = batch.column(batch.schema.get_field_index("weights"))
+    docs = batch.column(batch.schema.get_field_index("doc_id")).to_numpy(zero_copy_only=False)
+    lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cols = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    vals = ws.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return docs, np.concatenate([[0], np.cumsum(lengths)]), cols, vals
+
+
+def _dense(n_rows: int, rows: np.ndarray, cols: np.ndarray, vals: np.ndarray):
+    """The columns that occur, and dense rows of these alone."""
+    used, place = np.unique(cols, return_inverse=True)
+    block = np.zeros((n_rows, len(used)))
+    block[rows, place] = vals
+    return used, block
+
+
 def _dense_blocks(batch: pa.RecordBatch):
     """Yield (doc_ids, columns, dense rows) for slices of a batch of packed rows.
 
@@ -47,20 +70,38 @@ def _dense_blocks(batch: pa.RecordBatch):
     run as BLAS matrix multiplications over far fewer columns than there are
     terms.
     """
-    ids = batch.column(batch.schema.get_field_index("term_ids"))
-    ws = batch.column(batch.schema.get_field_index("weights"))
-    docs = batch.column(batch.schema.get_field_index("doc_id")).to_numpy(zero_copy_only=False)
-    lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    cols = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    vals = ws.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    for s in range(0, len(lengths), STEP_ROWS):
-        e = min(len(lengths), s + STEP_ROWS)
+    docs, offsets, cols, vals = _entries(batch)
+    for s in range(0, len(docs), STEP_ROWS):
+        e = min(len(docs), s + STEP_ROWS)
         lo, hi = offsets[s], offsets[e]
-        used, place = np.unique(cols[lo:hi], return_inverse=True)
-        block = np.zeros((e - s, len(used)))
-        block[np.repeat(np.arange(e - s), lengths[s:e]), place] = vals[lo:hi]
-        yield docs[s:e], used, block
+        yield docs[s:e], *_dense(e - s, np.repeat(np.arange(e - s), np.diff(offsets[s:e + 1])), cols[lo:hi], vals[lo:hi])
+
+
+def _add_gram(z: np.ndarray, batch: pa.RecordBatch, x: np.ndarray) -> None:
+    """Add ``AᵀA·x`` for the rows of a batch to ``z``.
+
+    Only rare terms have their rows of x and z fetched for each few documents, which
+    would otherwise take most of the time.
+    """
+    docs, offsets, cols, vals = _entries(batch)
+    head = min(HEAD_TERMS, len(x))
+    for s in range(0, len(docs), HEAD_ROWS):
+        e = min(len(docs), s + HEAD_ROWS)
+        rows = np.repeat(np.arange(e - s), np.diff(offsets[s:e + 1]))
+        c, v = cols[offsets[s]:offsets[e]], vals[offsets[s]:offsets[e]]
+        common = c < head
+        a = np.zeros((e - s, head))
+        a[rows[common], c[common]] = v[common]
+        y = a @ x[:head]
+        rows, c, v = rows[~common], c[~common], v[~common]
+        for p in range(0, e - s, STEP_ROWS):
+            q = min(e - s, p + STEP_ROWS)
+            lo, hi = np.searchsorted(rows, [p, q])
+            used, rare = _dense(q - p, rows[lo:hi] - p, c[lo:hi], v[lo:hi])
+            y[p:q] += rare @ x[used]
+            # These rows are complete now.
+            z[used] += rare.T @ y[p:q]
+        z[:head] += a.T @ y
 
 
 def _gram_partials(bx, n: int, chunk_rows: int):
@@ -68,10 +109,9 @@ def _gram_partials(bx, n: int, chunk_rows: int):
         x = bx.value
         z = None
         for batch in batches:
-            for _, used, a in _dense_blocks(batch):
-                if z is None:
-                    z = np.zeros((n, x.shape[1]))
-                z[used] += a.T @ (a @ x[used])
+            if z is None and batch.num_rows:
+                z = np.zeros((n, x.shape[1]))
+            _add_gram(z, batch, x)
         if z is None:
             return
         for c in range(0, n, chunk_rows):
