@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from wordloom.operators import terms
 
 
@@ -32,6 +34,14 @@ def test_term_filter_order(spark):
     assert got == ["the", "cats", "cats", "café", "𝒜𝒷𝒸".lower()]
 
 
+def test_token_counts_are_those_of_the_tokens(spark):
+    texts = ["The cat's hat. The cat's 3rd hat!\n \nIt’s it's a well-known rock 'n' roll.Then s's", "", None, "Cats cats Cats. 's"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = terms.token_counts(docs).groupBy("doc_id", "token").agg(F.sum("count").alias("count"))
+    expected = terms.sentence_tokens(docs).groupBy("doc_id", "token").count()
+    assert sorted(rows.collect()) == sorted(expected.collect()) and rows.where("token = 'cat' and count = 2").count() == 1
+
+
 def test_contents_to_terms(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "doc_id long, title string")
     rows = spark.createDataFrame([(1, 5, "y"), (1, 2, "x"), (2, 0, "z"), (2, 1, "z")], "doc_id long, token_no int, term string")
