@@ -82,6 +82,20 @@ def test_state_has_no_more_parts_than_asked_for(spark):
     assert parts == {"ingest": 32, "rating_counts": 3}
 
 
+def test_state_of_counts_has_a_part_for_each_core(spark):
+    root = f"{shared_dir(spark)}/test-cores-{uuid.uuid4().hex[:8]}"
+    local = pathlib.Path(urllib.parse.urlparse(root).path)
+    land(spark, root, 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        streams.review_stream_rating_counts(spark, f"{root}/source", f"{root}/counts", f"{root}/ck")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = {sum(x.name.isdigit() for x in (local / f"ck/{job}/state/0").iterdir()) for job in ("rating_counts",)}
+    assert parts == {spark.sparkContext.defaultParallelism}
+
+
 def test_model_follows_the_stream(spark):
     """After any number of batches and restarts, the model is that of all reviews at once."""
     root = f"{shared_dir(spark)}/test-model-{uuid.uuid4().hex[:8]}"

@@ -9,10 +9,11 @@ nor duplicate rows.
 Of each value only its first arrival passes: the one with the smallest line id
 of the first batch that holds it. Spark's state store remembers the values, split
 by their hash, so a batch costs the same however many lines came before. A copy
-is reduced inside its task. Every part of the state adds files to each batch, so
-jobs take ``num_parts``, the most parts it may have. Choose it before the first run:
-the state keeps its number of parts. For histories that don't fit the executors' memory,
-choose the RocksDB state store (spark.sql.streaming.stateStore.providerClass).
+is reduced inside its task. Every part of the state adds files to each batch, and a
+task mostly waits for these. So jobs take ``num_parts``, the most parts it may have, and
+without it the rating counts have one for each core. Choose it before the first run if
+the cluster is to grow: the state keeps its number of parts. For histories that don't fit the
+executors' memory, choose the RocksDB state store (spark.sql.streaming.stateStore.providerClass).
 """
 
 from __future__ import annotations
@@ -69,14 +70,14 @@ def _run(query: StreamingQuery) -> None:
         raise exc
 
 
-def _run_on_first_arrivals(spark: SparkSession, lines: DataFrame, sink, checkpoint: str, num_parts: int) -> None:
+def _run_on_first_arrivals(spark: SparkSession, lines: DataFrame, sink, checkpoint: str, num_parts: int | None) -> None:
     """Give ``sink`` the batches of :func:`with_first_arrivals` of all lines available now."""
     setting = "spark.sql.shuffle.partitions"
     before = spark.conf.get(setting)
     writer = with_first_arrivals(lines).writeStream.outputMode("update").foreachBatch(sink).option(
         "checkpointLocation", checkpoint).trigger(availableNow=True)
     # The stream takes over the settings that hold when it starts.
-    spark.conf.set(setting, str(min(int(before), num_parts)))
+    spark.conf.set(setting, str(min(int(before), num_parts or spark.sparkContext.defaultParallelism)))
     try:
         query = writer.start()
     finally:
@@ -103,7 +104,7 @@ def review_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, che
 
 
 def review_stream_rating_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                                max_files_per_trigger: int | None = None, num_parts: int = STATE_PARTS) -> DataFrame:
+                                max_files_per_trigger: int | None = None, num_parts: int | None = None) -> DataFrame:
     """Hourly counts of kept reviews per rating by collection time.
 
     Each micro-batch writes its own partial counts as ``batch_id=<n>`` (a
