@@ -86,13 +86,15 @@ def test_state_of_counts_has_a_part_for_each_core(spark):
     root = f"{shared_dir(spark)}/test-cores-{uuid.uuid4().hex[:8]}"
     local = pathlib.Path(urllib.parse.urlparse(root).path)
     land(spark, root, 0)
+    words = spark.createDataFrame([("好看",)], "word string")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
         streams.review_stream_rating_counts(spark, f"{root}/source", f"{root}/counts", f"{root}/ck")
+        streams.review_stream_model_update(spark, f"{root}/source", words, f"{root}/model", f"{root}/ck")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    parts = {sum(x.name.isdigit() for x in (local / f"ck/{job}/state/0").iterdir()) for job in ("rating_counts",)}
+    parts = {sum(x.name.isdigit() for x in (local / f"ck/{job}/state/0").iterdir()) for job in ("rating_counts", "model")}
     assert parts == {spark.sparkContext.defaultParallelism}
 
 

@@ -11,7 +11,7 @@ of the first batch that holds it. Spark's state store remembers the values, spli
 by their hash, so a batch costs the same however many lines came before. A copy
 is reduced inside its task. Every part of the state adds files to each batch, and a
 task mostly waits for these. So jobs take ``num_parts``, the most parts it may have, and
-without it the rating counts have one for each core. Choose it before the first run if
+without it those that count have one for each core. Choose it before the first run if
 the cluster is to grow: the state keeps its number of parts. For histories that don't fit the
 executors' memory, choose the RocksDB state store (spark.sql.streaming.stateStore.providerClass).
 """
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordloom.operators import bayes, features, reviews, segment
 from wordloom.sources.tables import read_batches
 
-# Parts of the state, which is split by value.
+# Parts of the state of an ingest, which is split by value.
 STATE_PARTS = 32
 LINE_SCHEMA = "line_id long, source_file string, line_no long, value string, collected_at timestamp"
 
@@ -140,7 +140,7 @@ MODEL_SCHEMA = "label double, bucket int, log_prior double, log_theta double"
 
 
 def review_stream_model_update(spark: SparkSession, source_dir: str, seg_dictionary: DataFrame, out_dir: str, checkpoint_dir: str,
-                               max_files_per_trigger: int | None = None, num_parts: int = STATE_PARTS) -> DataFrame:
+                               max_files_per_trigger: int | None = None, num_parts: int | None = None) -> DataFrame:
     """Keep the rating model up to date with the reviews that arrive.
 
     A batch adds its word counts to the totals of all earlier reviews, and the
