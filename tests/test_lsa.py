@@ -4,10 +4,11 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from wordloom.operators import search, svd
 from wordloom.plans import wiki as W
-from wordloom.session import shared_dir
+from wordloom.session import even_tasks, shared_dir
 
 DOCS = {1: "cat cat dog", 2: "cat dog pet", 3: "dog pet pet pet", 4: "car road road",
         5: "car engine road pet", 6: "engine engine car", 7: "cat"}
@@ -293,3 +294,22 @@ def test_topics_of_a_model(spark):
     written = {r.topic: (r.n_docs, r.terms) for r in spark.read.parquet(f"{out}/topics").collect()}
     assert sum(n for n, _ in written.values()) == 6
     assert written[found["doc-6"]][1][0] in ("road", "engine") and written[found["doc-1"]][1][0] in ("cat", "pet")
+
+
+def test_matrix_rows_are_dealt_out_evenly(spark):
+    """All cores get about as many rows of the matrix, which each pass over it reads."""
+    # Made-up articles of three words.
+    articles = spark.range(2100).select(
+        F.col("id").alias("page_id"), F.concat(F.lit("T"), "id").alias("title"), F.lit("cat dog bird").alias("text"))
+    stops, lexicon = spark.createDataFrame([], "word string"), spark.createDataFrame([], "form string, lemma string")
+    out = f"{shared_dir(spark)}/test-even-{uuid.uuid4().hex[:8]}"
+    m = W.build_matrix(spark, W.article_terms(spark, articles, stops, lexicon, out), out)
+    sizes = [r["count"] for r in m.packed.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 2100 and len(sizes) == spark.sparkContext.defaultParallelism
+    assert max(sizes) < 1.2 * min(sizes)
+
+
+def test_number_of_even_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    found = [even_tasks(spark, rows, 10, 1000) for rows in (0, 5, 11, 900 * cores, 1001 * cores)]
+    assert found == [1, 1, 2, cores, 2 * cores]
